@@ -287,12 +287,12 @@ def make_pairs_cogroup_kernel(dims: int):
     return kernel
 
 
-def make_nearest_centroid_kernel(dims: int, centroid_ids, centroids):
+def make_nearest_centroid_kernel(dims: int, centroid_ids, centroids, keep_features: bool = False):
     """``mapInArrow`` kernel: label each profile with its nearest centroid.
 
     ``centroids`` is a K × dims array (a bounded table shipped with the
     closure); ties go to the smaller cluster id.  Emits node_id, cluster_id and
-    the exact Euclidean distance.
+    the exact Euclidean distance, plus the features when ``keep_features``.
     """
     import numpy as np
 
@@ -339,9 +339,11 @@ def make_nearest_centroid_kernel(dims: int, centroid_ids, centroids):
                 best_c[r0 + ii[first]] = cids[jj[first]]
                 best_d[r0 + ii[first]] = d[first]
             nid = batch.column(batch.schema.get_field_index("node_id"))
-            yield pa.RecordBatch.from_arrays(
-                [nid, pa.array(best_c.astype(np.int32), pa.int32()), pa.array(best_d, pa.float64())],
-                names=["node_id", "cluster_id", "distance"],
-            )
+            arrays = [nid, pa.array(best_c.astype(np.int32), pa.int32()), pa.array(best_d, pa.float64())]
+            names = ["node_id", "cluster_id", "distance"]
+            if keep_features:
+                arrays.append(col)
+                names.append("features")
+            yield pa.RecordBatch.from_arrays(arrays, names=names)
 
     return kernel

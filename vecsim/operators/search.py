@@ -157,13 +157,20 @@ def unweighted_radius_search(profiles: DataFrame, raw_queries: DataFrame, *, dim
 
 
 # ---------------------------------------------------------------------------
-# Single-query operators.  The query is a one-row frame; its vectors enter the
-# profile scan as scalar subqueries, evaluated once, so nothing is collected by
-# user code and the profile side stays a plain projection.
+# Single-query operators.  The query is a one-row frame; its fields enter the
+# profile scan as scalar subqueries, evaluated once and projected as columns,
+# so nothing is collected by user code and the profile side stays a plain
+# projection with no join.
 
 
-def _one_query(parsed_query: DataFrame, name: str) -> Column:
-    return parsed_query.select(name).limit(1).scalar()
+def _with_query(profiles: DataFrame, parsed_query: DataFrame, names: list[str]) -> DataFrame:
+    """Attach one query's fields to every profile row as ``_q_<name>`` columns."""
+    cols = [parsed_query.select(n).limit(1).scalar().alias(f"_q_{n}") for n in names]
+    return profiles.select("*", *cols)
+
+
+def _usable(col: str = "features") -> Column:
+    return F.forall(col, lambda x: x.isNotNull() & ~F.isnan(x))
 
 
 def weighted_distances(profiles: DataFrame, parsed_query: DataFrame) -> DataFrame:
@@ -172,19 +179,16 @@ def weighted_distances(profiles: DataFrame, parsed_query: DataFrame) -> DataFram
     ``profiles`` carries ``features`` and may hold unusable rows (their
     distance is null).  ``parsed_query`` is one parsed query row.
     """
-    a = _one_query(parsed_query, "center")
-    w = _one_query(parsed_query, "weights")
-    usable = F.forall("features", lambda x: x.isNotNull() & ~F.isnan(x))
-    return profiles.select(
-        "node_id", F.when(usable, weighted_distance(F.col("features"), a, w)).alias("distance"))
+    p = _with_query(profiles, parsed_query, ["center", "weights"])
+    d = weighted_distance(F.col("features"), F.col("_q_center"), F.col("_q_weights"))
+    return p.select("node_id", F.when(_usable(), d).alias("distance"))
 
 
 def euclidean_distances(profiles: DataFrame, parsed_query: DataFrame) -> DataFrame:
     """Plain Euclidean distance of every profile to one query's centre."""
-    a = _one_query(parsed_query, "center")
-    usable = F.forall("features", lambda x: x.isNotNull() & ~F.isnan(x))
-    return profiles.select(
-        "node_id", F.when(usable, euclidean_distance(F.col("features"), a)).alias("distance"))
+    p = _with_query(profiles, parsed_query, ["center"])
+    d = euclidean_distance(F.col("features"), F.col("_q_center"))
+    return p.select("node_id", F.when(_usable(), d).alias("distance"))
 
 
 def radius_filter(profiles: DataFrame, parsed_query: DataFrame) -> DataFrame:
@@ -192,12 +196,13 @@ def radius_filter(profiles: DataFrame, parsed_query: DataFrame) -> DataFrame:
 
     An invalid query (null radius) or a negative radius gives no rows.
     """
-    r = _one_query(parsed_query, "radius")
-    scored = weighted_distances(profiles, parsed_query)
-    return scored.where(F.col("distance") <= r)
+    p = _with_query(profiles, parsed_query, ["center", "weights", "radius"])
+    d = weighted_distance(F.col("features"), F.col("_q_center"), F.col("_q_weights"))
+    return p.select("node_id", F.when(_usable(), d).alias("distance"), "_q_radius").where(
+        F.col("distance") <= F.col("_q_radius")).drop("_q_radius")
 
 
 def scale_profiles(profiles: DataFrame, parsed_query: DataFrame) -> DataFrame:
     """Rescale usable profiles by ``sqrt(w)`` of one query: node_id, scaled."""
-    w = _one_query(parsed_query, "weights")
-    return profiles.select("node_id", scale_by_weights(F.col("features"), w).alias("scaled"))
+    p = _with_query(profiles, parsed_query, ["weights"])
+    return p.select("node_id", scale_by_weights(F.col("features"), F.col("_q_weights")).alias("scaled"))

@@ -90,32 +90,12 @@ def centre_only_queries(raw: DataFrame, dims: int = DIMS) -> DataFrame:
 def index_queries(raw: DataFrame, key: str = "query_id", n_buckets: int | None = None) -> DataFrame:
     """Number rows 0..n-1 by ascending ``key`` (batch order): adds ``query_idx``.
 
-    A single global ``row_number`` would run in one task.  Instead the key range
-    is cut at approximate quantiles into balanced buckets, each bucket is
-    numbered in parallel, and a prefix sum over the (few) bucket sizes gives
-    each bucket's offset.  The result is exact and does not depend on the
-    quantile estimate, only the balance does.
+    Numbered in parallel over balanced key ranges (see :mod:`vecsim.operators.ordered`)
+    rather than by one global window.
     """
-    spark = raw.sparkSession
-    if n_buckets is None:
-        n_buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    cuts = sorted(set(raw.approxQuantile(key, probs, 0.001))) if probs else []
-    bucket = F.lit(0)
-    for i, c in enumerate(cuts):
-        bucket = F.when(F.col(key) > F.lit(c), F.lit(i + 1)).otherwise(bucket)
-    tagged = raw.withColumn("_bucket", bucket)
-    sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_bucket",
-        (F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    ).fillna(0, subset=["_off"])
-    within = Window.partitionBy("_bucket").orderBy(key)
-    return (
-        tagged.join(F.broadcast(offsets), "_bucket")
-        .withColumn("query_idx", (F.col("_off") + F.row_number().over(within) - 1).cast("bigint"))
-        .drop("_bucket", "_off")
-    )
+    from vecsim.operators.ordered import dense_index
+
+    return dense_index(raw, key, "query_idx", n_buckets)
 
 
 def number_rows_in_file_order(df: DataFrame, name: str) -> DataFrame:
