@@ -91,10 +91,11 @@ def radius_join(profiles: DataFrame, queries: DataFrame, *, dims: int = DIMS, we
         raise ValueError(f"unknown strategy {strategy!r}")
     t_n = node_tiles or default_parallelism(spark)
     t_q = max(1, math.ceil(n_q / max(1, query_tile_rows)))
-    nodes_t = (p.withColumn("ntile", F.pmod(F.xxhash64(node_key), F.lit(t_n)))
-               .withColumn("qtile", F.explode(F.sequence(F.lit(0), F.lit(t_q - 1)))))
-    queries_t = (q.withColumn("qtile", F.pmod(F.xxhash64(query_key), F.lit(t_q)))
-                 .withColumn("ntile", F.explode(F.sequence(F.lit(0), F.lit(t_n - 1)))))
+    # Tile keys are ints on both sides so equal keys meet in one partition.
+    nodes_t = (p.withColumn("ntile", F.pmod(F.xxhash64(node_key), F.lit(t_n)).cast("int"))
+               .withColumn("qtile", F.explode(F.sequence(F.lit(0), F.lit(t_q - 1))).cast("int")))
+    queries_t = (q.withColumn("qtile", F.pmod(F.xxhash64(query_key), F.lit(t_q)).cast("int"))
+                 .withColumn("ntile", F.explode(F.sequence(F.lit(0), F.lit(t_n - 1))).cast("int")))
     kernel = make_radius_cogroup_kernel(dims, weighted, node_key, query_key)
     return (nodes_t.groupBy("ntile", "qtile")
             .cogroup(queries_t.groupBy("ntile", "qtile"))
