@@ -139,37 +139,36 @@ def method_recall_summary(exact: DataFrame, methods: dict[str, DataFrame]) -> Da
     """One row per method: n_found, n_exact, n_common, recall, precision, n_queries_missing.
 
     ``n_queries_missing`` counts queries where the method shares fewer pairs
-    with the exact search than the exact search has.
+    with the exact search than the exact search has.  All methods are tagged
+    and unioned, so each pair is looked up in the exact result by one join and
+    every count comes from aggregations over it; nothing is recomputed per
+    method or per figure.
     """
+    names = list(methods)
     e = exact.select("query_id", "node_id")
-    e_counts = counts_per_query(e, "e")
-    frames = []
+    tagged = None
     for name, m in methods.items():
-        o = m.select("query_id", "node_id")
-        common = e.join(o, ["query_id", "node_id"], "left_semi")
-        per_q = e_counts.join(counts_per_query(common, "c"), "query_id", "left").fillna(0, subset=["c"])
-        totals = per_q.agg(
-            F.sum("e").alias("n_exact"),
-            F.sum("c").alias("n_common"),
-            F.sum(F.when(F.col("c") < F.col("e"), 1).otherwise(0)).alias("n_queries_missing"),
-        )
-        found = o.agg(F.count(F.lit(1)).alias("n_found"))
-        frames.append(
-            found.select(
-                F.lit(name).alias("method"),
-                F.col("n_found").cast("bigint").alias("n_found"),
-                F.coalesce(totals.select("n_exact").scalar(), F.lit(0)).cast("bigint").alias("n_exact"),
-                F.coalesce(totals.select("n_common").scalar(), F.lit(0)).cast("bigint").alias("n_common"),
-                F.coalesce(totals.select("n_queries_missing").scalar(), F.lit(0)).cast("bigint")
-                .alias("n_queries_missing"),
-            )
-        )
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
+        part = m.select(F.lit(name).alias("method"), "query_id", "node_id")
+        tagged = part if tagged is None else tagged.unionByName(part)
+    flagged = tagged.join(e.withColumn("hit", F.lit(1)), ["query_id", "node_id"], "left")
+    per_mq = flagged.groupBy("method", "query_id").agg(
+        F.count(F.lit(1)).alias("found"), F.count("hit").alias("c"))
+    name_list = F.array(*[F.lit(n) for n in names])
+    grid = counts_per_query(e, "e").select(F.explode(name_list).alias("method"), "query_id", "e")
+    per_exact = (grid.join(per_mq.select("method", "query_id", "c"), ["method", "query_id"], "left")
+                 .groupBy("method").agg(
+                     F.sum("e").alias("n_exact"),
+                     F.sum(F.coalesce("c", F.lit(0))).alias("n_common"),
+                     F.sum(F.when(F.coalesce("c", F.lit(0)) < F.col("e"), 1).otherwise(0)).alias("n_queries_missing")))
+    found = per_mq.groupBy("method").agg(F.sum("found").alias("n_found"))
+    all_names = exact.sparkSession.range(1).select(F.explode(name_list).alias("method"))
+    out = all_names.join(found, "method", "left").join(per_exact, "method", "left")
+    n_found = F.coalesce("n_found", F.lit(0)).cast("bigint")
+    n_common = F.coalesce("n_common", F.lit(0)).cast("bigint")
+    n_exact = F.coalesce("n_exact", F.lit(0))
     return out.select(
-        "method", "n_found", "n_exact", "n_common",
-        F.try_divide(F.col("n_common").cast("double"), F.col("n_exact")).alias("recall"),
-        F.try_divide(F.col("n_common").cast("double"), F.col("n_found")).alias("precision"),
-        "n_queries_missing",
+        "method", n_found.alias("n_found"), n_exact.cast("bigint").alias("n_exact"), n_common.alias("n_common"),
+        F.try_divide(n_common.cast("double"), n_exact).alias("recall"),
+        F.try_divide(n_common.cast("double"), n_found).alias("precision"),
+        F.coalesce("n_queries_missing", F.lit(0)).cast("bigint").alias("n_queries_missing"),
     )
