@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vecsim.operators import blocks, cluster, graph, pca, results, search
-from vecsim.plans.common import raw_profiles, raw_queries, small_usable
+from vecsim.plans.common import EXACT_MATCH_CTE, PROFILE_CTES, QUERY_CTES, raw_profiles, raw_queries, small_usable
+from vecsim.plans.graph_queries import KNN_GRAPH_SQL
 from vecsim.session import run_folder
 from vecsim.sources import current_profiles, write_table
 from vecsim.sources.queries import with_validation
@@ -185,3 +186,16 @@ def run_knn_graph_build(spark: SparkSession, data_dir: str, out_dir: str, k: int
 def knn_graph_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_knn_graph_build(spark, data_dir, run_folder(spark, "knn_graph_build"))
 
+
+
+PROFILE_INGEST_JOB_SQL = f"WITH {PROFILE_CTES} SELECT p.node_id, p.f AS features, p.updated_at FROM profiles p " \
+    "JOIN usable u USING (node_id)"
+
+QUERY_INGEST_JOB_SQL = f"""WITH {QUERY_CTES}
+SELECT query_id, point_A AS query, a AS center, w AS weights, D AS radius FROM valid"""
+
+KNN_GRAPH_BUILD_JOB_SQL = KNN_GRAPH_SQL
+
+EXACT_VS_INDEXED_JOB_SQL = f"""WITH {PROFILE_CTES}, {QUERY_CTES}, {EXACT_MATCH_CTE},
+n AS (SELECT query_id, count(*) AS n FROM exact GROUP BY query_id)
+SELECT v.query_id, coalesce(n.n, 0) AS n_exact, coalesce(n.n, 0) AS n_indexed FROM valid v LEFT JOIN n USING (query_id)"""
