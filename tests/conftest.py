@@ -3,14 +3,13 @@ import tempfile
 
 import pytest
 
-from vecsim.session import build_session
+from vecsim.session import build_session, ensure_checkpoint_dir
 
 
 @pytest.fixture(scope="session")
 def spark():
     s = build_session("local[4]", "vecsim-tests", shuffle_partitions=4)
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="vecsim-ckpt-"))
+    ensure_checkpoint_dir(s, tempfile.mkdtemp(prefix="vecsim-ckpt-"))
     s.sparkContext.setLogLevel("ERROR")
     yield s
 

@@ -44,11 +44,30 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise ValueError("spark.checkpoint.dir is not set; name a shared folder for job outputs")
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
+    """Use the cluster's ``spark.checkpoint.dir``; only when it is unset, use ``fallback``.
+
+    The setting is fixed once the session runs, so the fallback goes through
+    ``SparkContext.setCheckpointDir``, which :func:`checkpoint_root` also reads.
+    """
+    configured = (spark.conf.get("spark.checkpoint.dir", None)
+                  or spark.sparkContext.getConf().get("spark.checkpoint.dir", None))
+    if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(fallback)
+    return checkpoint_root(spark)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh output folder for one run of ``job`` below the checkpoint root."""
     return f"{checkpoint_root(spark)}/vecsim/{job}/{uuid.uuid4().hex}"
