@@ -17,7 +17,9 @@ def build_session(master: str = "local[*]", app_name: str = "vecsim",
     """A session with the settings the operators are tuned for.
 
     AQE stays on (runtime coalescing and skew-join splitting); Arrow is used
-    for the vectorised kernels; timestamps are pinned to UTC.
+    for the vectorised kernels; timestamps are pinned to UTC.  Streaming
+    state (the de-duplication of profile versions) lives in RocksDB, on
+    local disk with checkpointed snapshots, so it can outgrow executor memory.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -27,6 +29,8 @@ def build_session(master: str = "local[*]", app_name: str = "vecsim",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )

@@ -2,10 +2,12 @@
 
 Every stream reads Parquet files as they land in a folder and writes through
 ``foreachBatch``.  Each micro-batch's output goes to its own
-``batch_id=<n>`` folder with overwrite, so a batch replayed after a failure
-replaces exactly what it wrote before: together with the checkpoint (which
-records which files each batch read) a restart neither loses nor repeats
-rows.  Readers see the union of batch folders.
+``batch_id=<n>`` folder.  The checkpoint records which files each batch
+read, so a batch replayed after a restart sees the same input; a replay whose
+folder was already committed (it holds ``_SUCCESS``) is skipped, so a restart
+neither loses nor repeats rows.  Nothing is overwritten: a folder left
+without ``_SUCCESS`` by a crash during commit stops the stream with an error
+instead of being deleted.  Readers see the union of batch folders.
 
 * :func:`validate_queries` — typed valid queries and a quarantine with the
   first failing reason.
@@ -48,8 +50,11 @@ def read_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to ``<folder>/batch_id=<n>``, replacing a replay."""
-    df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/batch_id={batch_id}")
+    """Write one micro-batch's rows to ``<folder>/batch_id=<n>``; a committed replay is skipped."""
+    target = f"{folder.rstrip('/')}/batch_id={batch_id}"
+    if path_exists(df.sparkSession, f"{target}/_SUCCESS"):
+        return
+    df.write.mode("errorifexists").parquet(target)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
