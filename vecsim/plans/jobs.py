@@ -20,7 +20,7 @@ from vecsim.operators import blocks, cluster, graph, pca, results, search
 from vecsim.plans.common import EXACT_MATCH_CTE, PROFILE_CTES, QUERY_CTES, raw_profiles, raw_queries, small_usable
 from vecsim.plans.graph_queries import KNN_GRAPH_SQL
 from vecsim.session import run_folder
-from vecsim.sources import current_profiles, write_table
+from vecsim.sources import current_profiles, read_nodes, read_queries, usable_distinct_nodes, write_table
 from vecsim.sources.queries import with_validation
 
 K_NEIGHBOURS = 5
@@ -173,6 +173,26 @@ def small_file_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_small_file_comparison(spark, data_dir, run_folder(spark, "small_file_comparison"))
 
 
+def run_csv_search(spark: SparkSession, nodes_path: str, queries_path: str, out_dir: str) -> DataFrame:
+    """Exact weighted search over a node CSV and a query CSV, both with a header.
+
+    This is the exchange format of spreadsheet and export tools.  Columns are
+    bound by name, so their order is free and extra columns are ignored;
+    everything is read as text and cast per column (an explicit CSV schema
+    would bind by position).  The node file has no versions: repeated ids are
+    copies.  A query file without ``query_id`` is numbered in file order.
+    Writes clean profiles, typed queries, the query quarantine, the matches
+    and a per-query count report; returns the matches.
+    """
+    nodes = read_nodes(spark, nodes_path, fmt="csv")
+    prof = _stored(usable_distinct_nodes(nodes), out_dir, "profiles")
+    rq = read_queries(spark, queries_path, fmt="csv")
+    queries = _ingest_queries(rq, out_dir)
+    matches = _stored(search.radius_join(prof, queries), out_dir, "matches")
+    write_table(results.match_counts(rq, matches), out_dir, "report")
+    return matches
+
+
 def run_knn_graph_build(spark: SparkSession, data_dir: str, out_dir: str, k: int = K_NEIGHBOURS) -> DataFrame:
     """Store the similarity graph: vertices, undirected kNN edges and one summary row."""
     prof = _ingest_profiles(raw_profiles(spark, data_dir), out_dir)

@@ -32,7 +32,10 @@ def _load(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     if fmt == "parquet":
         return spark.read.parquet(path)
     if fmt == "csv":
-        return spark.read.option("header", True).csv(path)
+        # Text as stored: keep surrounding white space in ids and vector texts.
+        return (spark.read.option("header", True)
+                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+                .csv(path))
     raise ValueError(f"unsupported format {fmt!r}")
 
 
