@@ -5,8 +5,20 @@ search (blocks with per-dimension bounds).  Given probes ``(query_id,
 block_id)``, only members of probed blocks are scored, by the same exact kernel
 as the full search.
 
-Skew: one block may hold a third of all profiles, and one block may be probed
-by most queries.  Each block is therefore cut into ``ns`` member slices
+Two physical strategies, chosen after counting the probes:
+
+``broadcast``
+    When the probing queries and the probes fit the broadcast bounds, they
+    are shipped once to every executor and members are scanned where they
+    lie: a semi-join on the probed block ids (a file skip when members are
+    stored partitioned by block) drops unprobed blocks, and each remaining
+    member is scored only against the queries probing its block.  No profile
+    is shuffled, and a block holding a third of all profiles is simply many
+    scan tasks.
+``tiled``
+    For probe sets of any size.  One block may hold a third of all profiles,
+    and one block may be probed by most queries.  Each block is therefore cut
+    into ``ns`` member slices
 (``ceil(members / tile_rows)``, by id hash) and ``nq`` probe slices
 (``ceil(probes / query_tile_rows)``); members are replicated over probe slices
 and probes over member slices, and each (block, member slice, probe slice) is
@@ -20,11 +32,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vecsim import DIMS
-from vecsim.operators.kernels import make_radius_cogroup_kernel
+from vecsim.operators.kernels import make_probed_block_kernel, make_radius_cogroup_kernel
 
 # Profiles per member slice and probes per probe slice.
 TILE_ROWS = 20_000
 QUERY_TILE_ROWS = 5_000
+# Broadcast bounds: probing queries (≈ 0.8 kB each) and (query, block) probes (≈ 12 B each).
+BROADCAST_MAX_QUERIES = 20_000
+BROADCAST_MAX_PROBES = 4_000_000
 
 
 def _block_kernel(dims: int):
@@ -45,7 +60,8 @@ def _block_kernel(dims: int):
 
 
 def blocked_search(tagged: DataFrame, probes: DataFrame, queries: DataFrame, *, dims: int = DIMS,
-                   tile_rows: int = TILE_ROWS, query_tile_rows: int = QUERY_TILE_ROWS) -> DataFrame:
+                   strategy: str = "auto", tile_rows: int = TILE_ROWS,
+                   query_tile_rows: int = QUERY_TILE_ROWS) -> DataFrame:
     """Score members of probed blocks: query_id, node_id, distance, block_id.
 
     ``tagged(node_id, features, block_id)`` are usable profiles with their
@@ -54,6 +70,16 @@ def blocked_search(tagged: DataFrame, probes: DataFrame, queries: DataFrame, *,
     """
     tagged = tagged.select("node_id", "features", F.col("block_id").cast("int").alias("block_id"))
     probes = probes.select("query_id", F.col("block_id").cast("int").alias("block_id"))
+    if strategy not in ("auto", "broadcast", "tiled"):
+        raise ValueError(f"unknown strategy {strategy!r}")
+    # Probes are computed once (their lineage may hold an aggregation over all
+    # profiles) and stored in the checkpoint folder for the count and the plan.
+    probes = probes.checkpoint()
+    if strategy != "tiled":
+        if _fits(probes):
+            return _broadcast_blocked(tagged, probes.toArrow(), queries, dims)
+        if strategy == "broadcast":
+            raise ValueError("probes exceed the broadcast bounds")
     n_nodes = tagged.groupBy("block_id").agg(F.count(F.lit(1)).alias("n_nodes"))
     n_probes = probes.groupBy("block_id").agg(F.count(F.lit(1)).alias("n_probes"))
     plan = n_nodes.join(n_probes, "block_id").select(
@@ -76,3 +102,52 @@ def blocked_search(tagged: DataFrame, probes: DataFrame, queries: DataFrame, *,
     return (nodes.groupBy("block_id", "s", "t")
             .cogroup(pq.groupBy("block_id", "s", "t"))
             .applyInArrow(_block_kernel(dims), schema))
+
+
+def _fits(probes: DataFrame) -> bool:
+    """Whether the probes and the probing queries are within the broadcast bounds.
+
+    One distributed count each; nothing is collected unless both fit.
+    """
+    counts = probes.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("query_id").alias("q")).first()
+    return counts["n"] <= BROADCAST_MAX_PROBES and counts["q"] <= BROADCAST_MAX_QUERIES
+
+
+def _broadcast_blocked(tagged: DataFrame, probe_table, queries: DataFrame, dims: int) -> DataFrame:
+    import numpy as np
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    spark = tagged.sparkSession
+    pq_ids = pc.unique(probe_table.column("query_id").combine_chunks())
+    q = (queries.select("query_id", "center", "weights", "radius")
+         .join(spark.createDataFrame(pa.table({"query_id": pq_ids}).to_pandas()), "query_id", "left_semi")
+         .toArrow())
+    n = q.num_rows
+    q_ids = q.column("query_id").combine_chunks()
+
+    def matrix(name):
+        if n == 0:
+            return np.empty((0, dims))
+        vals = q.column(name).combine_chunks().flatten().to_numpy(zero_copy_only=False)
+        if vals.size != n * dims:
+            raise ValueError(f"query vectors must have {dims} elements")
+        return vals.astype(np.float64).reshape(n, dims)
+
+    A, W = matrix("center"), matrix("weights")
+    R = q.column("radius").to_numpy(zero_copy_only=False).astype(np.float64)
+    # Row of each probe's query in A; probes of queries missing from ``queries`` are dropped.
+    prow = pc.index_in(probe_table.column("query_id").combine_chunks(), value_set=q_ids).to_numpy(
+        zero_copy_only=False)
+    pb = probe_table.column("block_id").to_numpy(zero_copy_only=False)
+    keep = ~np.isnan(prow.astype(np.float64))
+    prow = prow[keep].astype(np.int64)
+    pb = pb[keep].astype(np.int64)
+    bc = spark.sparkContext.broadcast((q_ids.to_numpy(zero_copy_only=False), A, W, R, pb, prow))
+    probed = spark.createDataFrame([(int(b),) for b in np.unique(pb)], "block_id int")
+    members = tagged.join(F.broadcast(probed), "block_id", "left_semi")
+    q_type = queries.schema["query_id"].dataType.simpleString()
+    n_type = tagged.schema["node_id"].dataType.simpleString()
+    schema = f"query_id {q_type}, node_id {n_type}, distance double, block_id int"
+    return members.select("node_id", "features", "block_id").mapInArrow(
+        make_probed_block_kernel(dims, bc), schema)

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -121,10 +120,15 @@ def clustered_search(profiles: DataFrame, labels: DataFrame, queries: DataFrame,
 
     ``labels(node_id, cluster_id)`` is the index's assignment; ``queries`` are
     parsed valid queries.  Members of probed clusters are scored exactly.
+    When the labels carry ``features`` (a stored member table) they are
+    scanned directly and ``profiles`` is not read.
     """
     probes = probe_clusters(queries, centroids, dims).select("query_id", F.col("cluster_id").alias("block_id"))
-    tagged = profiles.select("node_id", "features").join(
-        labels.select("node_id", F.col("cluster_id").alias("block_id")), "node_id")
+    if "features" in labels.columns:
+        tagged = labels.select("node_id", "features", F.col("cluster_id").alias("block_id"))
+    else:
+        tagged = profiles.select("node_id", "features").join(
+            labels.select("node_id", F.col("cluster_id").alias("block_id")), "node_id")
     out = blocked_search(tagged, probes, queries, dims=dims)
     return out.withColumnRenamed("block_id", "cluster_id")
 
@@ -133,6 +137,27 @@ def cluster_sizes(labels: DataFrame) -> DataFrame:
     return labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("n"))
 
 
+def _update_centroids(base: DataFrame, ids, C, dims: int):
+    """One k-means round: assign every profile, then move each non-empty cluster to its mean.
+
+    Each task sums its members per cluster in the kernel, so the shuffle
+    carries K rows per batch and only the K new centroids reach the driver.
+    """
+    import numpy as np
+
+    kernel = make_nearest_centroid_kernel(dims, ids, C, emit="sums")
+    sums = (base.select("node_id", "features")
+            .mapInArrow(kernel, "cluster_id int, n bigint, sums array<double>")
+            .groupBy("cluster_id")
+            .agg(F.sum("n").alias("n"), F.array(*[F.sum(F.col("sums")[i]) for i in range(dims)]).alias("s"))
+            .collect())
+    C = C.copy()
+    pos = {int(c): i for i, c in enumerate(ids)}
+    for r in sums:
+        C[pos[int(r["cluster_id"])]] = np.asarray(r["s"], dtype=np.float64) / float(r["n"])
+    return C
+
+
 def repeatable_index(profiles: DataFrame, k: int | None = None, rounds: int = 3,
                      dims: int = DIMS) -> tuple[DataFrame, DataFrame]:
     """Deterministic k-means: returns ``(labels, centroids)``.
@@ -142,24 +167,23 @@ def repeatable_index(profiles: DataFrame, k: int | None = None, rounds: int = 3,
     (ties to the lower id) and moves each non-empty cluster to its members'
     mean; an empty cluster keeps its centroid.  After ``rounds`` rounds every
     profile is assigned once more.  Labels are ``(node_id, cluster_id,
-    distance)``.  Each round is one distributed pass; only the K centroids
-    return to the driver, as in any k-means.
+    distance, features)``, lazy over ``profiles``; store them (as the plans
+    do) when they feed several searches.  Each round is one distributed pass;
+    only the K centroids return to the driver, as in any k-means.
     """
+    import numpy as np
+
     spark = profiles.sparkSession
-    base = profiles.select("node_id", "features").persist(StorageLevel.MEMORY_AND_DISK)
+    base = profiles.select("node_id", "features")
     if k is None:
         k = cluster_count(base.count())
+    if k > MAX_CENTROIDS:
+        raise ValueError(f"{k} centroids exceed the shipped-table bound {MAX_CENTROIDS}")
     seeds = base.orderBy("node_id").limit(k).collect()
-    cents = {i: [float(x) for x in r["features"]] for i, r in enumerate(seeds)}
+    ids = np.arange(len(seeds), dtype=np.int64)
+    C = np.asarray([[float(x) for x in r["features"]] for r in seeds], dtype=np.float64).reshape(-1, dims)
     for _ in range(rounds):
-        c_df = spark.createDataFrame(sorted(cents.items()), CENTROID_SCHEMA)
-        labelled = assign_clusters(base, c_df, dims, keep_features=True)
-        means = (labelled.groupBy("cluster_id")
-                 .agg(F.array(*[F.avg(F.col("features")[i]) for i in range(dims)]).alias("m"))
-                 .collect())
-        for r in means:
-            cents[int(r["cluster_id"])] = [float(x) for x in r["m"]]
-    centroids = spark.createDataFrame(sorted(cents.items()), CENTROID_SCHEMA)
-    labels = assign_clusters(base, centroids, dims)
-    base.unpersist()
+        C = _update_centroids(base, ids, C, dims)
+    centroids = spark.createDataFrame([(int(i), [float(x) for x in c]) for i, c in zip(ids, C)], CENTROID_SCHEMA)
+    labels = assign_clusters(base, centroids, dims, keep_features=True)
     return labels, centroids

@@ -287,12 +287,17 @@ def make_pairs_cogroup_kernel(dims: int):
     return kernel
 
 
-def make_nearest_centroid_kernel(dims: int, centroid_ids, centroids, keep_features: bool = False):
+def make_nearest_centroid_kernel(dims: int, centroid_ids, centroids, keep_features: bool = False,
+                                 emit: str = "labels"):
     """``mapInArrow`` kernel: label each profile with its nearest centroid.
 
     ``centroids`` is a K × dims array (a bounded table shipped with the
-    closure); ties go to the smaller cluster id.  Emits node_id, cluster_id and
-    the exact Euclidean distance, plus the features when ``keep_features``.
+    closure); ties go to the smaller cluster id.  With ``emit="labels"`` it
+    yields node_id, cluster_id and the exact Euclidean distance, plus the
+    features when ``keep_features``.  With ``emit="sums"`` it yields one row
+    per cluster present in a batch: cluster_id, n (members) and sums (the
+    per-dimension sum of their features), so a k-means update step ships
+    K rows per batch instead of every profile.
     """
     import numpy as np
 
@@ -318,7 +323,7 @@ def make_nearest_centroid_kernel(dims: int, centroid_ids, centroids, keep_featur
                 raise ValueError(f"vectors must have {dims} elements")
             X = vals.reshape(n, dims)
             n2x = np.einsum("ij,ij->i", X, X)
-            best_c = np.empty(n, np.int64)
+            best_j = np.empty(n, np.int64)
             best_d = np.empty(n, np.float64)
             rc = max(1, min(n, block_entries // kc))
             for r0 in range(0, n, rc):
@@ -336,10 +341,22 @@ def make_nearest_centroid_kernel(dims: int, centroid_ids, centroids, keep_featur
                 o = np.lexsort((jj, d, ii))
                 ii, jj, d = ii[o], jj[o], d[o]
                 first = np.r_[True, ii[1:] != ii[:-1]]
-                best_c[r0 + ii[first]] = cids[jj[first]]
+                best_j[r0 + ii[first]] = jj[first]
                 best_d[r0 + ii[first]] = d[first]
+            if emit == "sums":
+                present = np.unique(best_j)
+                counts = np.bincount(best_j, minlength=kc)[present]
+                sums = np.zeros((kc, dims))
+                np.add.at(sums, best_j, X)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(cids[present].astype(np.int32), pa.int32()),
+                     pa.array(counts.astype(np.int64), pa.int64()),
+                     pa.FixedSizeListArray.from_arrays(pa.array(sums[present].ravel(), pa.float64()), dims)
+                     .cast(pa.list_(pa.float64()))],
+                    names=["cluster_id", "n", "sums"])
+                continue
             nid = batch.column(batch.schema.get_field_index("node_id"))
-            arrays = [nid, pa.array(best_c.astype(np.int32), pa.int32()), pa.array(best_d, pa.float64())]
+            arrays = [nid, pa.array(cids[best_j].astype(np.int32), pa.int32()), pa.array(best_d, pa.float64())]
             names = ["node_id", "cluster_id", "distance"]
             if keep_features:
                 arrays.append(col)
@@ -347,3 +364,61 @@ def make_nearest_centroid_kernel(dims: int, centroid_ids, centroids, keep_featur
             yield pa.RecordBatch.from_arrays(arrays, names=names)
 
     return kernel
+
+
+def make_probed_block_kernel(dims: int, probes_broadcast, node_key: str = "node_id",
+                             query_key: str = "query_id"):
+    """``mapInArrow`` kernel: score members against the queries that probe their block.
+
+    ``probes_broadcast.value`` is ``(query_ids, A, W, R, probe_blocks,
+    probe_rows)``: the probing queries' vectors and, per probe, its block id
+    and the query's row in ``A``.  Each batch row carries ``block_id``; a
+    member is scored only against the queries probing its block, with the
+    same exact kernel as the full search.  Emits query_key, node_key,
+    distance, block_id.
+    """
+    score = make_radius_scorer(dims, True)
+
+    def kernel(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        qids, A, W, R, pb, prow = probes_broadcast.value
+        qid_arr = pa.array(qids)
+        order = np.argsort(pb, kind="stable")
+        pb_sorted, prow_sorted = pb[order], prow[order]
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
+                continue
+            col = batch.column(batch.schema.get_field_index("features"))
+            vals = col.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
+            if vals.size != n * dims:
+                raise ValueError(f"vectors must have {dims} elements")
+            X = vals.reshape(n, dims)
+            blk = batch.column(batch.schema.get_field_index("block_id")).to_numpy(zero_copy_only=False)
+            nid = batch.column(batch.schema.get_field_index(node_key))
+            out_i, out_q, out_d, out_b = [], [], [], []
+            for b in np.unique(blk):
+                lo, hi = np.searchsorted(pb_sorted, b, "left"), np.searchsorted(pb_sorted, b, "right")
+                if lo == hi:
+                    continue
+                rows = np.nonzero(blk == b)[0]
+                qrows = prow_sorted[lo:hi]
+                ii, jj, dd = score(X[rows], A[qrows], W[qrows], R[qrows])
+                out_i.append(rows[ii])
+                out_q.append(qrows[jj])
+                out_d.append(dd)
+                out_b.append(np.full(ii.size, b, np.int32))
+            if not out_i:
+                continue
+            ii, qq = np.concatenate(out_i), np.concatenate(out_q)
+            if ii.size == 0:
+                continue
+            yield pa.RecordBatch.from_arrays(
+                [qid_arr.take(pa.array(qq, pa.int64())), nid.take(pa.array(ii, pa.int64())),
+                 pa.array(np.concatenate(out_d), pa.float64()),
+                 pa.array(np.concatenate(out_b), pa.int32())],
+                names=[query_key, node_key, "distance", "block_id"])
+
+    return kernel

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from vecsim.operators import blocks, cluster
 from vecsim.plans.cluster_queries import REPEATABLE_INDEX_CTES, deterministic_index
 from vecsim.plans.common import EXACT_MATCH_CTE, PROFILE_CTES, QUERY_CTES, raw_queries, usable
-from vecsim.sources import valid_queries
+from vecsim.session import run_folder
+from vecsim.sources import valid_queries, write_table
 
 
 def _tagged(spark: SparkSession, data_dir: str):
-    prof, labels, _ = deterministic_index(spark, data_dir)
-    return prof.join(labels.select("node_id", F.col("cluster_id").alias("block_id")), "node_id")
+    _, members, _ = deterministic_index(spark, data_dir)
+    return members.select("node_id", "features", F.col("cluster_id").alias("block_id"))
 
 
 def block_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,10 +58,13 @@ def indexed_radius_search(spark: SparkSession, data_dir: str) -> DataFrame:
     Blocks come from one pass: each profile joins the nearest of K seed
     profiles (K as for the cluster index).
     """
-    prof = usable(spark, data_dir)
+    folder = run_folder(spark, "indexed_radius_search")
+    prof = spark.read.parquet(write_table(usable(spark, data_dir), folder, "profiles"))
     k = cluster.cluster_count(prof.count())
+    members = blocks.seed_blocks(prof, k, keep_features=True).hint("rebalance", "block_id")
+    members = spark.read.parquet(write_table(members, folder, "members", ["block_id"]))
     q = valid_queries(raw_queries(spark, data_dir))
-    return blocks.indexed_search(prof, blocks.seed_blocks(prof, k), q)
+    return blocks.indexed_search(prof, members, q)
 
 
 INDEXED_RADIUS_SEARCH_SQL = f"""WITH {PROFILE_CTES}, {QUERY_CTES}, {EXACT_MATCH_CTE}

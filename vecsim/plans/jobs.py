@@ -73,13 +73,16 @@ def query_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def _write_cluster_index(profiles: DataFrame, centroids: DataFrame, out_dir: str):
     """Write centroids, labels partitioned by cluster, and per-cluster sizes.
 
-    Members are stored as flat ``(node_id, cluster_id)`` rows partitioned by
-    cluster, so a cluster holding a third of the profiles is many files, not
-    one giant list; ``clusters`` lists every cluster, empty ones with 0.
+    Members are stored as flat ``(node_id, cluster_id, features)`` rows
+    partitioned by cluster, rebalanced first so a cluster holding a third of
+    the profiles is many files, not one task or one giant list.  A pruned
+    search reads only the probed clusters' folders.  ``clusters`` lists every
+    cluster, empty ones with 0.
     """
     centroids = _stored(centroids, out_dir, "centroids")
-    labels = cluster.assign_clusters(profiles, centroids).select("node_id", "cluster_id")
-    labels = _stored(labels, out_dir, "members", ["cluster_id"])
+    labels = cluster.assign_clusters(profiles, centroids, keep_features=True).select(
+        "node_id", "cluster_id", "features")
+    labels = _stored(labels.hint("rebalance", "cluster_id"), out_dir, "members", ["cluster_id"])
     sizes = centroids.select("cluster_id").join(cluster.cluster_sizes(labels), "cluster_id", "left").select(
         "cluster_id", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_members"))
     write_table(sizes, out_dir, "clusters")
@@ -147,10 +150,9 @@ def run_exact_vs_indexed(spark: SparkSession, data_dir: str, out_dir: str) -> Da
     rq = raw_queries(spark, data_dir)
     prof = _ingest_profiles(raw_profiles(spark, data_dir), out_dir)
     queries = _ingest_queries(rq, out_dir)
-    assignment = _stored(blocks.seed_blocks(prof, cluster.cluster_count(prof.count())), out_dir, "blocks",
-                         ["block_id"])
-    tagged = prof.select("node_id", "features").join(assignment, "node_id")
-    bounds = _stored(blocks.block_bounds(tagged), out_dir, "block_index")
+    assignment = blocks.seed_blocks(prof, cluster.cluster_count(prof.count()), keep_features=True)
+    assignment = _stored(assignment.hint("rebalance", "block_id"), out_dir, "blocks", ["block_id"])
+    bounds = _stored(blocks.block_bounds(assignment), out_dir, "block_index")
     exact = _stored(search.radius_join(prof, queries), out_dir, "exact_matches")
     indexed = _stored(blocks.indexed_search(prof, assignment, queries, bounds=bounds), out_dir, "indexed_matches")
     return _count_pair(queries, exact, indexed, "n_exact", "n_indexed")
