@@ -146,15 +146,20 @@ def _update_centroids(base: DataFrame, ids, C, dims: int):
     import numpy as np
 
     kernel = make_nearest_centroid_kernel(dims, ids, C, emit="sums")
-    sums = (base.select("node_id", "features")
-            .mapInArrow(kernel, "cluster_id int, n bigint, sums array<double>")
-            .groupBy("cluster_id")
-            .agg(F.sum("n").alias("n"), F.array(*[F.sum(F.col("sums")[i]) for i in range(dims)]).alias("s"))
-            .collect())
+    # Dimension i of the member count is carried as an extra element, so one
+    # (cluster_id, i) sum gives the counts and the coordinate sums together.
+    parts = (base.select("node_id", "features")
+             .mapInArrow(kernel, "cluster_id int, n bigint, sums array<double>")
+             .select("cluster_id", F.posexplode(F.concat("sums", F.array(F.col("n").cast("double"))))))
+    rows = parts.groupBy("cluster_id", "pos").agg(F.sum("col").alias("s")).collect()
+    totals: dict[int, np.ndarray] = {}
+    for r in rows:
+        totals.setdefault(int(r["cluster_id"]), np.zeros(dims + 1))[int(r["pos"])] = float(r["s"])
     C = C.copy()
     pos = {int(c): i for i, c in enumerate(ids)}
-    for r in sums:
-        C[pos[int(r["cluster_id"])]] = np.asarray(r["s"], dtype=np.float64) / float(r["n"])
+    for cid, v in totals.items():
+        if v[dims] > 0:
+            C[pos[cid]] = v[:dims] / v[dims]
     return C
 
 
