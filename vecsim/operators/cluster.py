@@ -55,16 +55,22 @@ def fit_clusters(profiles: DataFrame, k: int | None = None, seed: int = 42, max_
 
 
 def _centroid_arrays(centroids: DataFrame, dims: int):
+    """The centroid table as driver-side arrays, collected once after a bounded take.
+
+    Taking ``MAX_CENTROIDS + 1`` rows both proves the size bound and collects
+    the table in one job, so a lazily computed centroid frame is evaluated once.
+    """
     import numpy as np
 
-    n = centroids.count()
-    if n > MAX_CENTROIDS:
-        raise ValueError(f"{n} centroids exceed the shipped-table bound {MAX_CENTROIDS}")
-    table = centroids.select("cluster_id", "centroid").toArrow()
+    table = centroids.select("cluster_id", "centroid").limit(MAX_CENTROIDS + 1).toArrow()
+    if table.num_rows > MAX_CENTROIDS:
+        raise ValueError(f"more than {MAX_CENTROIDS} centroids exceed the shipped-table bound")
     ids = table.column("cluster_id").to_numpy(zero_copy_only=False).astype(np.int64)
     if table.num_rows == 0:
         return ids, np.empty((0, dims))
     vals = table.column("centroid").combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    if vals.size != table.num_rows * dims:
+        raise ValueError(f"centroids must have {dims} elements")
     return ids, vals.astype(np.float64).reshape(table.num_rows, dims)
 
 
