@@ -68,3 +68,11 @@ def test_stream_restart_neither_loses_nor_repeats(spark, data_root):
     want = rows_of_spark(search.exact_matches(prof, rq))
     assert first <= len(want)
     assert_same_rows(got, want, rel=0, abs_=0)
+
+
+def test_exact_search_strategies_agree(inputs):
+    prof, rq, _ = inputs
+    want = rows_of_spark(search.exact_matches(prof, rq, strategy="broadcast"))
+    for strategy, kw in (("tiled", {"node_tiles": 3, "query_tile_rows": 4}), ("sql", {})):
+        got = rows_of_spark(search.exact_matches(prof, rq, strategy=strategy, **kw))
+        assert_same_rows(got, want, rel=0, abs_=0)

@@ -10,7 +10,7 @@ Two physical strategies, chosen after counting the probes:
 ``broadcast``
     When the probing queries and the probes fit the broadcast bounds, they
     are shipped once to every executor and members are scanned where they
-    lie: a semi-join on the probed block ids (a file skip when members are
+    lie: a filter on the probed block ids (a folder skip when members are
     stored partitioned by block) drops unprobed blocks, and each remaining
     member is scored only against the queries probing its block.  No profile
     is shuffled, and a block holding a third of all profiles is simply many
@@ -144,8 +144,10 @@ def _broadcast_blocked(tagged: DataFrame, probe_table, queries: DataFrame, dims:
     prow = prow[keep].astype(np.int64)
     pb = pb[keep].astype(np.int64)
     bc = spark.sparkContext.broadcast((q_ids.to_numpy(zero_copy_only=False), A, W, R, pb, prow))
-    probed = spark.createDataFrame([(int(b),) for b in np.unique(pb)], "block_id int")
-    members = tagged.join(F.broadcast(probed), "block_id", "left_semi")
+    # The probed block ids (at most one per block) become a literal set: on a
+    # member table partitioned by block it is a partition filter, so the scan
+    # skips the folders of unprobed blocks.
+    members = tagged.where(F.col("block_id").isin([int(b) for b in np.unique(pb)]))
     q_type = queries.schema["query_id"].dataType.simpleString()
     n_type = tagged.schema["node_id"].dataType.simpleString()
     schema = f"query_id {q_type}, node_id {n_type}, distance double, block_id int"
