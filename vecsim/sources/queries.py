@@ -99,10 +99,14 @@ def index_queries(raw: DataFrame, key: str = "query_id", n_buckets: int | None =
 
 
 def number_rows_in_file_order(df: DataFrame, name: str) -> DataFrame:
-    """Number rows of a file-backed frame in file order (for inputs without ids).
-
-    The order key is taken at the scan: file path, block start and the
-    monotonically increasing id, so it survives later shuffles.
+    """Number rows of a file-backed frame 0..n-1 in file order (for inputs without ids).
+
+    Order is file path, then block start, then position.  Each split (a file
+    block) is read by one task in order, so ``monotonically_increasing_id``
+    taken at the scan is consecutive within a split.  Rows are counted per
+    split, each split's offset is a running sum over the split summaries (one
+    row per split), and each row adds its position within its split: every
+    row is numbered in parallel, with no window over the rows themselves.
     """
     keyed = df.select(
         "*",
@@ -110,5 +114,9 @@ def number_rows_in_file_order(df: DataFrame, name: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("_fb"),
         F.monotonically_increasing_id().alias("_mono"),
     )
-    w = Window.orderBy("_fp", "_fb", "_mono")
-    return keyed.withColumn(name, (F.row_number().over(w) - 1).cast("bigint")).drop("_fp", "_fb", "_mono")
+    splits = keyed.groupBy("_fp", "_fb").agg(F.min("_mono").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_fp", "_fb").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("_fp", "_fb", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return (keyed.join(offsets, ["_fp", "_fb"])
+            .withColumn(name, (F.col("_off") + F.col("_mono") - F.col("_first")).cast("bigint"))
+            .drop("_fp", "_fb", "_mono", "_first", "_off"))
