@@ -85,6 +85,21 @@ def top_matches(matches: DataFrame, k: int = 10) -> DataFrame:
             .select("query_id", F.col("rank").cast("int").alias("rank"), "node_id", "distance"))
 
 
+def _overlap_counts(a: DataFrame, b: DataFrame, name_a: str, name_b: str) -> DataFrame:
+    """Per query: distinct pairs in ``a``, in ``b`` and in both.
+
+    Both match sets are tagged and unioned, grouped once by pair (which
+    de-duplicates and marks membership) and once by query, each with
+    map-side partial aggregation: two shuffles, however many matches a
+    query has.
+    """
+    tagged = (a.select("query_id", "node_id", F.lit(1).alias("_a"), F.lit(0).alias("_b"))
+              .unionByName(b.select("query_id", "node_id", F.lit(0).alias("_a"), F.lit(1).alias("_b"))))
+    pairs = tagged.groupBy("query_id", "node_id").agg(F.max("_a").alias("_a"), F.max("_b").alias("_b"))
+    return pairs.groupBy("query_id").agg(
+        F.sum("_a").alias(name_a), F.sum("_b").alias(name_b), F.sum(F.col("_a") * F.col("_b")).alias("n_common"))
+
+
 def compare_searches(raw_queries: DataFrame, a: DataFrame, b: DataFrame) -> DataFrame:
     """Line up two searches per query by batch position.
 
@@ -92,13 +107,7 @@ def compare_searches(raw_queries: DataFrame, a: DataFrame, b: DataFrame) -> Data
     precision = n_common/n_b (null when the divisor is 0).
     """
     q = index_queries(raw_queries.select("query_id"))
-    pa_ = a.select("query_id", "node_id").distinct()
-    pb_ = b.select("query_id", "node_id").distinct()
-    common = pa_.join(pb_, ["query_id", "node_id"], "left_semi")
-    out = (q.join(counts_per_query(pa_, "n_a"), "query_id", "left")
-           .join(counts_per_query(pb_, "n_b"), "query_id", "left")
-           .join(counts_per_query(common, "n_common"), "query_id", "left")
-           .fillna(0, subset=["n_a", "n_b", "n_common"]))
+    out = q.join(_overlap_counts(a, b, "n_a", "n_b"), "query_id", "left").fillna(0, subset=["n_a", "n_b", "n_common"])
     return out.select(
         "query_idx", "query_id",
         F.col("n_a").cast("bigint").alias("n_a"),
@@ -116,15 +125,9 @@ def per_query_recall(exact: DataFrame, other: DataFrame, exact_name: str = "n_ex
     ``queries`` (query_id) lists the queries to report; by default those in
     either input.
     """
-    e = exact.select("query_id", "node_id")
-    o = other.select("query_id", "node_id")
-    common = e.join(o, ["query_id", "node_id"], "left_semi")
-    if queries is None:
-        queries = e.select("query_id").union(o.select("query_id")).distinct()
-    out = (queries.join(counts_per_query(e, exact_name), "query_id", "left")
-           .join(counts_per_query(o, other_name), "query_id", "left")
-           .join(counts_per_query(common, "n_common"), "query_id", "left")
-           .fillna(0, subset=[exact_name, other_name, "n_common"]))
+    counts = _overlap_counts(exact, other, exact_name, other_name)
+    out = counts if queries is None else queries.join(counts, "query_id", "left")
+    out = out.fillna(0, subset=[exact_name, other_name, "n_common"])
     return out.select(
         "query_id",
         F.col(exact_name).cast("bigint").alias(exact_name),
