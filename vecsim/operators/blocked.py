@@ -77,7 +77,7 @@ def blocked_search(tagged: DataFrame, probes: DataFrame, queries: DataFrame, *,
     probes = probes.checkpoint()
     if strategy != "tiled":
         if _fits(probes):
-            return _broadcast_blocked(tagged, probes.toArrow(), queries, dims)
+            return _broadcast_blocked(tagged, probes, queries, dims)
         if strategy == "broadcast":
             raise ValueError("probes exceed the broadcast bounds")
     n_nodes = tagged.groupBy("block_id").agg(F.count(F.lit(1)).alias("n_nodes"))
@@ -113,15 +113,20 @@ def _fits(probes: DataFrame) -> bool:
     return counts["n"] <= BROADCAST_MAX_PROBES and counts["q"] <= BROADCAST_MAX_QUERIES
 
 
-def _broadcast_blocked(tagged: DataFrame, probe_table, queries: DataFrame, dims: int) -> DataFrame:
+def _broadcast_blocked(tagged: DataFrame, probes: DataFrame, queries: DataFrame, dims: int) -> DataFrame:
     import numpy as np
-    import pyarrow as pa
     import pyarrow.compute as pc
 
     spark = tagged.sparkSession
-    pq_ids = pc.unique(probe_table.column("query_id").combine_chunks())
+    q_type = queries.schema["query_id"].dataType.simpleString()
+    n_type = tagged.schema["node_id"].dataType.simpleString()
+    schema = f"query_id {q_type}, node_id {n_type}, distance double, block_id int"
+    probe_table = probes.toArrow()
+    if probe_table.num_rows == 0:
+        return spark.createDataFrame([], schema)
+    # Only the queries that probe some block are shipped (their count was checked).
     q = (queries.select("query_id", "center", "weights", "radius")
-         .join(spark.createDataFrame(pa.table({"query_id": pq_ids}).to_pandas()), "query_id", "left_semi")
+         .join(probes.select("query_id").distinct(), "query_id", "left_semi")
          .toArrow())
     n = q.num_rows
     q_ids = q.column("query_id").combine_chunks()
@@ -148,8 +153,5 @@ def _broadcast_blocked(tagged: DataFrame, probe_table, queries: DataFrame, dims:
     # member table partitioned by block it is a partition filter, so the scan
     # skips the folders of unprobed blocks.
     members = tagged.where(F.col("block_id").isin([int(b) for b in np.unique(pb)]))
-    q_type = queries.schema["query_id"].dataType.simpleString()
-    n_type = tagged.schema["node_id"].dataType.simpleString()
-    schema = f"query_id {q_type}, node_id {n_type}, distance double, block_id int"
     return members.select("node_id", "features", "block_id").mapInArrow(
         make_probed_block_kernel(dims, bc), schema)
