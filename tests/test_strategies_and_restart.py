@@ -76,3 +76,45 @@ def test_exact_search_strategies_agree(inputs):
     for strategy, kw in (("tiled", {"node_tiles": 3, "query_tile_rows": 4}), ("sql", {})):
         got = rows_of_spark(search.exact_matches(prof, rq, strategy=strategy, **kw))
         assert_same_rows(got, want, rel=0, abs_=0)
+
+
+def _split_deliveries(spark, data_root, inbox):
+    raw = spark.read.parquet(f"{data_root}/odd/ad_profiles.parquet")
+    cut = raw.agg(F.percentile_approx(F.unix_micros("loaded_at"), 0.5)).first()[0]
+    early = raw.where(F.unix_micros("loaded_at") <= cut)
+    late = raw.where(F.unix_micros("loaded_at") > cut)
+    early.write.parquet(f"{inbox}/part1")
+    return raw, late
+
+
+def test_profile_upsert_restart_keeps_latest_versions(spark, data_root):
+    work = tempfile.mkdtemp(prefix="vecsim-upsert-")
+    inbox, out, ckpt = f"{work}/inbox", f"{work}/out", f"{work}/checkpoint"
+    raw, late = _split_deliveries(spark, data_root, inbox)
+    streams.upsert_profiles(streams.read_stream(spark, f"{inbox}/*"), out, ckpt).awaitTermination()
+    late.write.parquet(f"{inbox}/part2")
+    for _ in range(2):
+        streams.upsert_profiles(streams.read_stream(spark, f"{inbox}/*"), out, ckpt).awaitTermination()
+    got = rows_of_spark(streams.current_table(spark, out).select("node_id", "updated_at", "loaded_at"))
+    want = rows_of_spark(streams.latest_per_node(raw.select(
+        "node_id", F.array(*[F.col(f"feature_{i}") for i in range(1, 51)]).alias("features"),
+        "updated_at", "loaded_at")).select("node_id", "updated_at", "loaded_at"))
+    assert_same_rows(got, want, rel=0, abs_=0)
+
+
+def test_profile_assignment_restart_labels_each_version_once(spark, data_root):
+    work = tempfile.mkdtemp(prefix="vecsim-assign-")
+    inbox, out, ckpt = f"{work}/inbox", f"{work}/out", f"{work}/checkpoint"
+    raw, late = _split_deliveries(spark, data_root, inbox)
+    centroids = spark.createDataFrame([(0, [0.0] * 50), (1, [1.0] * 50)], cluster.CENTROID_SCHEMA)
+    streams.assign_profiles(streams.read_stream(spark, f"{inbox}/*"), centroids, out, ckpt).awaitTermination()
+    late.write.parquet(f"{inbox}/part2")
+    for _ in range(2):
+        streams.assign_profiles(streams.read_stream(spark, f"{inbox}/*"), centroids, out, ckpt).awaitTermination()
+    labels = streams.read_batches(spark, f"{out}/labels", streams.LABEL_SCHEMA)
+    keys = labels.select("node_id", "updated_at")
+    assert keys.count() == keys.distinct().count()
+    feats = F.array(*[F.col(f"feature_{i}") for i in range(1, 51)])
+    usable_versions = (raw.where(F.forall(feats, lambda x: x.isNotNull() & ~F.isnan(x)))
+                       .select("node_id", "updated_at").distinct())
+    assert_same_rows(rows_of_spark(keys), rows_of_spark(usable_versions), rel=0, abs_=0)
