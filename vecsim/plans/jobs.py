@@ -32,14 +32,24 @@ def _stored(df: DataFrame, folder: str, name: str, partition_by: list[str] | Non
 
 
 def _ingest_profiles(raw: DataFrame, out_dir: str) -> DataFrame:
-    """Write clean current profiles and the quarantine; return the clean table."""
+    """Write clean current profiles and the quarantine in one pass; return the clean table.
+
+    The latest-version merge shuffles every profile, so it runs once: the
+    current profiles are written as one table partitioned by ``status``
+    (``clean``, or ``quarantine`` with the reason: a null or NaN feature).
+    The clean table is the ``status=clean`` folder, read back by partition
+    pruning; the quarantine is the ``status=quarantine`` folder.
+    """
     cur = current_profiles(raw)
-    quarantine = cur.where(~F.col("usable")).select(
-        "node_id", "features", "updated_at",
-        F.when(F.exists("features", lambda x: x.isNull()), F.lit("null_feature"))
-        .otherwise(F.lit("nan_feature")).alias("reason"))
-    write_table(quarantine, out_dir, "profile_quarantine")
-    return _stored(cur.where("usable").select("node_id", "features", "updated_at"), out_dir, "profiles")
+    reason = (F.when(F.col("usable"), F.lit(None).cast("string"))
+              .when(F.exists("features", lambda x: x.isNull()), F.lit("null_feature"))
+              .otherwise(F.lit("nan_feature")))
+    status = F.when(F.col("usable"), F.lit("clean")).otherwise(F.lit("quarantine"))
+    table = cur.select("node_id", "features", "updated_at", reason.alias("reason"), status.alias("status"))
+    path = write_table(table, out_dir, "profiles", ["status"])
+    # The written schema is given, so an input without rows reads back empty.
+    return (raw.sparkSession.read.schema(table.schema).parquet(path).where(F.col("status") == "clean")
+            .select("node_id", "features", "updated_at"))
 
 
 def _ingest_queries(raw: DataFrame, out_dir: str) -> DataFrame:
