@@ -118,3 +118,12 @@ def test_profile_assignment_restart_labels_each_version_once(spark, data_root):
     usable_versions = (raw.where(F.forall(feats, lambda x: x.isNotNull() & ~F.isnan(x)))
                        .select("node_id", "updated_at").distinct())
     assert_same_rows(rows_of_spark(keys), rows_of_spark(usable_versions), rel=0, abs_=0)
+
+
+def test_chunked_and_bounded_tiled_search_agree(inputs):
+    prof, rq, _ = inputs
+    want = rows_of_spark(search.exact_matches(prof, rq, strategy="broadcast"))
+    chunked = rows_of_spark(search.exact_matches(prof, rq, strategy="chunked", broadcast_max_queries=3))
+    assert_same_rows(chunked, want, rel=0, abs_=0)
+    auto = rows_of_spark(search.exact_matches(prof, rq, broadcast_max_queries=2))
+    assert_same_rows(auto, want, rel=0, abs_=0)

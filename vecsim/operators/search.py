@@ -12,6 +12,12 @@ Physical strategies for the query × profile theta join (:func:`radius_join`):
     ``broadcast_max_queries`` queries it is shipped once to every executor as a
     broadcast variable and profiles are scored where they lie
     (``mapInArrow``): one scan, no shuffle of the large side.
+``chunked``
+    For batches up to ``MAX_QUERY_CHUNKS`` times the broadcast bound.  The
+    batch is cut into chunks of consecutive batch positions, each within the
+    broadcast bound, and each chunk is one broadcast scan of the profiles;
+    the scans are unioned.  Profiles are read once per chunk and never
+    shuffled, which costs less than shuffling them once per query tile.
 ``tiled``
     For query batches of any size.  Profiles are hashed into node tiles and
     queries into query tiles; each (node tile, query tile) pair is one cogroup
@@ -45,6 +51,10 @@ from vecsim.sources.queries import centre_only_queries, valid_queries
 BROADCAST_MAX_QUERIES = 20_000
 # Queries per query tile in the tiled strategy.
 QUERY_TILE_ROWS = 20_000
+# Query chunks scanned one broadcast at a time before the tiled strategy is used.
+MAX_QUERY_CHUNKS = 16
+# Profiles per node tile in the tiled strategy (≈ 8 MB of features at 50 dimensions).
+NODE_TILE_ROWS = 20_000
 
 MATCH_COLUMNS = ["query_id", "node_id", "distance"]
 
@@ -82,14 +92,19 @@ def radius_join(profiles: DataFrame, queries: DataFrame, *, dims: int = DIMS, we
         return joined.select(F.col(f"q.{query_key}").alias(query_key), F.col(f"p.{node_key}").alias(node_key),
                              dist.alias("distance"))
 
-    n_q = q.count() if strategy in ("auto", "broadcast", "tiled") else 0
+    if strategy not in ("auto", "broadcast", "chunked", "tiled"):
+        raise ValueError(f"unknown strategy {strategy!r}")
+    n_q = q.count()
     if strategy == "broadcast" or (strategy == "auto" and n_q <= broadcast_max_queries):
         if n_q > broadcast_max_queries:
             raise ValueError(f"{n_q} queries exceed the broadcast bound {broadcast_max_queries}")
         return _broadcast_join(spark, p, q, dims, weighted, schema, node_key, query_key)
-    if strategy not in ("auto", "tiled"):
-        raise ValueError(f"unknown strategy {strategy!r}")
-    t_n = node_tiles or default_parallelism(spark)
+    n_chunks = math.ceil(n_q / max(1, broadcast_max_queries))
+    if strategy == "chunked" or (strategy == "auto" and n_chunks <= MAX_QUERY_CHUNKS):
+        size = math.ceil(n_q / n_chunks)
+        return _chunked_join(spark, p, q, n_chunks, size, dims, weighted, schema, node_key, query_key)
+    # Node tiles are bounded by rows, so a group's profiles fit in task memory.
+    t_n = node_tiles or max(default_parallelism(spark), math.ceil(p.count() / NODE_TILE_ROWS))
     t_q = max(1, math.ceil(n_q / max(1, query_tile_rows)))
     # Tile keys are ints on both sides so equal keys meet in one partition.
     nodes_t = (p.withColumn("ntile", F.pmod(F.xxhash64(node_key), F.lit(t_n)).cast("int"))
@@ -102,6 +117,27 @@ def radius_join(profiles: DataFrame, queries: DataFrame, *, dims: int = DIMS, we
             .applyInArrow(kernel, schema))
 
 
+def _chunked_join(spark, p, q, n_chunks, size, dims, weighted, schema, node_key, query_key):
+    """One broadcast scan of the profiles per chunk of ``size`` queries, unioned.
+
+    Chunks are exact ranges of batch position (numbered in parallel), each
+    within the broadcast bound, so the broadcasts together hold at most
+    ``MAX_QUERY_CHUNKS`` times the bound (about 256 MB at 50 dimensions).
+    Profiles are read once per chunk and never shuffled.
+    """
+    from vecsim.operators.ordered import dense_index
+
+    numbered = dense_index(q, query_key, "_pos")
+    parts = []
+    for c in range(n_chunks):
+        chunk = numbered.where((F.col("_pos") >= c * size) & (F.col("_pos") < (c + 1) * size)).drop("_pos")
+        parts.append(_broadcast_join(spark, p, chunk, dims, weighted, schema, node_key, query_key))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def _broadcast_join(spark, p, q, dims, weighted, schema, node_key, query_key):
     import numpy as np
 
