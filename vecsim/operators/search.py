@@ -127,7 +127,8 @@ def _chunked_join(spark, p, q, n_chunks, size, dims, weighted, schema, node_key,
     """
     from vecsim.operators.ordered import dense_index
 
-    numbered = dense_index(q, query_key, "_pos")
+    # Numbered once and stored, so each chunk's collect reads the stored batch.
+    numbered = dense_index(q, query_key, "_pos").checkpoint()
     parts = []
     for c in range(n_chunks):
         chunk = numbered.where((F.col("_pos") >= c * size) & (F.col("_pos") < (c + 1) * size)).drop("_pos")
