@@ -18,12 +18,12 @@ Two physical strategies, chosen after counting the probes:
 ``tiled``
     For probe sets of any size.  One block may hold a third of all profiles,
     and one block may be probed by most queries.  Each block is therefore cut
-    into ``ns`` member slices
-(``ceil(members / tile_rows)``, by id hash) and ``nq`` probe slices
-(``ceil(probes / query_tile_rows)``); members are replicated over probe slices
-and probes over member slices, and each (block, member slice, probe slice) is
-one cogroup group of bounded size.  Blocks nobody probes drop out in the join
-with the slice plan, before any profile is shuffled.
+    into ``ns`` member slices (``ceil(members / tile_rows)``, by id hash) and
+    ``nq`` probe slices (``ceil(probes / query_tile_rows)``); members are
+    replicated over probe slices and probes over member slices, and each
+    (block, member slice, probe slice) is one cogroup group of bounded size.
+    Blocks nobody probes drop out in the join with the slice plan, before
+    any profile is shuffled.
 """
 
 from __future__ import annotations
