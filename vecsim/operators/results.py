@@ -57,19 +57,26 @@ def match_report(raw_queries: DataFrame, matches: DataFrame, include_empty: bool
     One row per valid query and match.  With ``include_empty`` a valid query
     with no match gives one row whose node_id and distance_text are null.
     """
+    from vecsim.operators.search import query_side
+
     q = parse_queries(raw_queries, dims).where("valid").select("query_id", "query")
     q = q.join(raw_queries.select("query_id", F.col("D").alias("radius")), "query_id")
     c = counts_per_query(matches, "n_found")
     rows = matches.select("query_id", "node_id",
                           F.format_string("%.4f", F.col("distance")).alias("distance_text"))
-    how = "left" if include_empty else "inner"
-    return (
-        q.join(c, "query_id", how)
-        .join(rows, "query_id", how)
-        .select("query_id", "query", "radius",
-                F.coalesce("n_found", F.lit(0)).cast("bigint").alias("n_found"),
-                "node_id", "distance_text")
-    )
+    cols = ["query_id", "query", "radius", F.col("n_found").cast("bigint").alias("n_found"), "node_id",
+            "distance_text"]
+    # Matches join the per-query side broadcast (an inner join), so they are
+    # not shuffled; queries without matches are a separate branch, because
+    # the preserved side of an outer join cannot be the broadcast one.
+    report = query_side(q.join(c, "query_id")).join(rows, "query_id").select(*cols)
+    if include_empty:
+        empty = (q.join(c, "query_id", "left_anti")
+                 .select("query_id", "query", "radius", F.lit(0).alias("n_found"),
+                         F.lit(None).cast(rows.schema["node_id"].dataType).alias("node_id"),
+                         F.lit(None).cast("string").alias("distance_text")))
+        report = report.unionByName(empty.select(*cols))
+    return report
 
 
 def top_matches(matches: DataFrame, k: int = 10) -> DataFrame:

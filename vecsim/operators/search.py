@@ -172,10 +172,20 @@ def radius_search(profiles: DataFrame, raw_queries: DataFrame, *, dims: int = DI
     """
     q = valid_queries(raw_queries, dims)
     m = radius_join(profiles, q, dims=dims, weighted=True, strategy=strategy, **kw)
-    labels = q.select("query_id", "query", "radius")
+    labels = query_side(q.select("query_id", "query", "radius"))
     return m.join(labels, "query_id").select("query_id", "query", "radius", "node_id", "distance")
 
 
+def query_side(df: DataFrame, bound: int = BROADCAST_MAX_QUERIES) -> DataFrame:
+    """Mark a per-query table for broadcast when its counted size is within ``bound``.
+
+    Joining matches with per-query labels or counts then needs no shuffle of
+    the matches, which a query matching a third of all profiles would skew.
+    Beyond the bound the join is left to Spark (with AQE skew splitting).
+    """
+    return F.broadcast(df) if df.count() <= bound else df
+
+
 def exact_matches(profiles: DataFrame, raw_queries: DataFrame, *, dims: int = DIMS,
                   strategy: str = "auto", **kw) -> DataFrame:
     """Exact weighted matches in the flat layout (query_id, node_id, distance)."""
