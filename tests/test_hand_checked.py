@@ -136,3 +136,13 @@ def test_broken_queries_are_refused(spark, profiles):
     got = _pairs(search.exact_matches(profiles, bad))
     assert set(got) == {15}
     assert set(got[15]) == {"n1", "n3", "n6"}
+
+
+def test_report_lists_empty_queries_when_asked(profiles, raw):
+    m = search.exact_matches(profiles, raw)
+    plain = results.match_report(raw, m).collect()
+    assert len(plain) == 12 and all(r["node_id"] is not None for r in plain)
+    full = results.match_report(raw, m, include_empty=True).collect()
+    empty = [r for r in full if r["node_id"] is None]
+    assert [(r["query_id"], r["n_found"], r["distance_text"]) for r in empty] == [(3, 0, None)]
+    assert {r["distance_text"] for r in full if r["query_id"] == 0} == {"0.0000", "5.0000", "1.0000", "2.0000"}
