@@ -127,3 +127,21 @@ def test_chunked_and_bounded_tiled_search_agree(inputs):
     assert_same_rows(chunked, want, rel=0, abs_=0)
     auto = rows_of_spark(search.exact_matches(prof, rq, broadcast_max_queries=2))
     assert_same_rows(auto, want, rel=0, abs_=0)
+
+
+def test_profile_upsert_snapshots_then_newer_batches(spark, data_root):
+    work = tempfile.mkdtemp(prefix="vecsim-snapshot-")
+    inbox, out, ckpt = f"{work}/inbox", f"{work}/out", f"{work}/checkpoint"
+    raw, late = _split_deliveries(spark, data_root, inbox)
+    streams.upsert_profiles(streams.read_stream(spark, f"{inbox}/*"), out, ckpt).awaitTermination()
+    first = streams.compact(spark, out).count()
+    assert streams.compact(spark, out).count() == first
+    late.write.parquet(f"{inbox}/part2")
+    streams.upsert_profiles(streams.read_stream(spark, f"{inbox}/*"), out, ckpt).awaitTermination()
+    got = rows_of_spark(streams.current_table(spark, out).select("node_id", "updated_at", "loaded_at"))
+    again = rows_of_spark(streams.compact(spark, out).select("node_id", "updated_at", "loaded_at"))
+    want = rows_of_spark(streams.latest_per_node(raw.select(
+        "node_id", F.array(*[F.col(f"feature_{i}") for i in range(1, 51)]).alias("features"),
+        "updated_at", "loaded_at")).select("node_id", "updated_at", "loaded_at"))
+    assert_same_rows(got, want, rel=0, abs_=0)
+    assert_same_rows(again, want, rel=0, abs_=0)

@@ -17,8 +17,9 @@ instead of being deleted.  Readers see the union of batch folders.
   unmatched).  Counts are final per query, so nothing is added across batches
   and a replay cannot double count.
 * :func:`upsert_profiles` — deliveries appended to a change log; the current
-  table is the latest version per node_id over the log
-  (:func:`current_table`), whatever the arrival order.
+  table is the latest version per node_id over the newest snapshot and the
+  batches after it (:func:`current_table`, :func:`compact`), whatever the
+  arrival order.
 * :func:`assign_profiles` — usable deliveries labelled with the nearest
   centroid of a fixed index; exact repeats are dropped by the stream's
   state store, keyed by (node_id, updated_at).
@@ -162,16 +163,62 @@ def latest_per_node(rows: DataFrame) -> DataFrame:
         F.col("m.loaded_at").alias("loaded_at"))
 
 
-def current_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current profile table: latest version per node_id over the change log."""
-    return latest_per_node(read_batches(spark, f"{out_dir}/changes", CHANGE_SCHEMA))
+def _numbered_folders(spark: SparkSession, folder: str, key: str) -> list[int]:
+    """The ``n`` of every committed ``<key>=<n>`` sub-folder (one listing of folder names)."""
+    if not path_exists(spark, folder):
+        return []
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(f"{key}=") and fs.exists(
+                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
 
 
-def compact(spark: SparkSession, out_dir: str, name: str = "current") -> DataFrame:
-    """Write the current table once to ``<out_dir>/<name>`` and return it read back."""
-    path = f"{out_dir.rstrip('/')}/{name}"
-    current_table(spark, out_dir).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+def current_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current profile table: latest version per node_id.
+
+    Reads the newest snapshot written by :func:`compact` plus only the change
+    batches after it (a partition filter on ``batch_id``), so the cost
+    follows the changes since the last compaction, not the whole history.
+    """
+    cols = [c.strip().split(" ")[0] for c in CHANGE_SCHEMA.split(",")]
+    snapshots = _numbered_folders(spark, f"{out_dir}/snapshots", "upto")
+    changes_dir = f"{out_dir}/changes"
+    if not path_exists(spark, changes_dir):
+        changes = spark.createDataFrame([], CHANGE_SCHEMA)
+    else:
+        changes = spark.read.parquet(changes_dir)
+        if snapshots:
+            changes = changes.where(F.col("batch_id") > snapshots[-1])
+        changes = changes.select(*cols)
+    if snapshots:
+        snap = spark.read.parquet(f"{out_dir}/snapshots/upto={snapshots[-1]}").select(*cols)
+        changes = snap.unionByName(changes)
+    return latest_per_node(changes)
+
+
+def compact(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Write a snapshot of the current table and return it read back.
+
+    The snapshot covers every committed change batch so far and is written to
+    ``snapshots/upto=<last batch id>``; earlier snapshots and batches are
+    kept (nothing is deleted).  With no new batch since the last snapshot,
+    that snapshot is returned.
+    """
+    batches = _numbered_folders(spark, f"{out_dir}/changes", "batch_id")
+    snapshots = _numbered_folders(spark, f"{out_dir}/snapshots", "upto")
+    upto = batches[-1] if batches else -1
+    path = f"{out_dir.rstrip('/')}/snapshots/upto={upto}"
+    if upto not in snapshots:
+        # A batch committed after the listing may be included too; taking the
+        # latest version is idempotent, so reading it again later is harmless.
+        current_table(spark, out_dir).write.mode("errorifexists").parquet(path)
+    return spark.read.schema(CHANGE_SCHEMA).parquet(path)
 
 
 LABEL_SCHEMA = "node_id string, updated_at timestamp, cluster_id int"
