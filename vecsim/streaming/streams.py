@@ -30,6 +30,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from vecsim import DIMS
 from vecsim.functions.vectors import all_finite_present, features_array
@@ -38,12 +39,14 @@ from vecsim.sources.queries import with_validation
 
 
 def read_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = None, schema: StructType | str | None = None) -> DataFrame:
     """Stream the Parquet files in ``folder`` whose names match ``pattern``.
 
-    The schema is taken from the files present when the stream starts.
+    Without ``schema`` it is taken from the files present when the stream
+    starts; pass it to start on a folder that is still empty.
     """
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+    if schema is None:
+        schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
