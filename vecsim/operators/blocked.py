@@ -72,14 +72,15 @@ def blocked_search(tagged: DataFrame, probes: DataFrame, queries: DataFrame, *,
     probes = probes.select("query_id", F.col("block_id").cast("int").alias("block_id"))
     if strategy not in ("auto", "broadcast", "tiled"):
         raise ValueError(f"unknown strategy {strategy!r}")
-    # Probes are computed once (their lineage may hold an aggregation over all
-    # profiles) and stored in the checkpoint folder for the count and the plan.
-    probes = probes.checkpoint()
     if strategy != "tiled":
-        if _fits(probes):
-            return _broadcast_blocked(tagged, probes, queries, dims)
+        probe_table = _collect_within_bounds(probes)
+        if probe_table is not None:
+            return _broadcast_blocked(tagged, probe_table, queries, dims)
         if strategy == "broadcast":
             raise ValueError("probes exceed the broadcast bounds")
+    # Probes are computed once (their lineage may hold an aggregation over all
+    # profiles) and stored in the checkpoint folder for the slice plan and the join.
+    probes = probes.checkpoint()
     n_nodes = tagged.groupBy("block_id").agg(F.count(F.lit(1)).alias("n_nodes"))
     n_probes = probes.groupBy("block_id").agg(F.count(F.lit(1)).alias("n_probes"))
     plan = n_nodes.join(n_probes, "block_id").select(
@@ -104,16 +105,23 @@ def blocked_search(tagged: DataFrame, probes: DataFrame, queries: DataFrame, *,
             .applyInArrow(_block_kernel(dims), schema))
 
 
-def _fits(probes: DataFrame) -> bool:
-    """Whether the probes and the probing queries are within the broadcast bounds.
+def _collect_within_bounds(probes: DataFrame):
+    """The probes as an Arrow table when they fit the broadcast bounds, else None.
 
-    One distributed count each; nothing is collected unless both fit.
+    One job: taking ``BROADCAST_MAX_PROBES + 1`` rows both proves the size
+    bound and collects the probes, which are small (query id, block id).
     """
-    counts = probes.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("query_id").alias("q")).first()
-    return counts["n"] <= BROADCAST_MAX_PROBES and counts["q"] <= BROADCAST_MAX_QUERIES
+    import pyarrow.compute as pc
+
+    table = probes.limit(BROADCAST_MAX_PROBES + 1).toArrow()
+    if table.num_rows > BROADCAST_MAX_PROBES:
+        return None
+    if table.num_rows and pc.count_distinct(table.column("query_id")).as_py() > BROADCAST_MAX_QUERIES:
+        return None
+    return table
 
 
-def _broadcast_blocked(tagged: DataFrame, probes: DataFrame, queries: DataFrame, dims: int) -> DataFrame:
+def _broadcast_blocked(tagged: DataFrame, probe_table, queries: DataFrame, dims: int) -> DataFrame:
     import numpy as np
     import pyarrow.compute as pc
 
@@ -121,12 +129,12 @@ def _broadcast_blocked(tagged: DataFrame, probes: DataFrame, queries: DataFrame,
     q_type = queries.schema["query_id"].dataType.simpleString()
     n_type = tagged.schema["node_id"].dataType.simpleString()
     schema = f"query_id {q_type}, node_id {n_type}, distance double, block_id int"
-    probe_table = probes.toArrow()
     if probe_table.num_rows == 0:
         return spark.createDataFrame([], schema)
-    # Only the queries that probe some block are shipped (their count was checked).
+    # Only the queries that probe some block are shipped (at most BROADCAST_MAX_QUERIES ids).
+    probing = pc.unique(probe_table.column("query_id").combine_chunks()).to_pylist()
     q = (queries.select("query_id", "center", "weights", "radius")
-         .join(probes.select("query_id").distinct(), "query_id", "left_semi")
+         .where(F.col("query_id").isin(probing))
          .toArrow())
     n = q.num_rows
     q_ids = q.column("query_id").combine_chunks()
