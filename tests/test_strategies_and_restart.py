@@ -145,3 +145,14 @@ def test_profile_upsert_snapshots_then_newer_batches(spark, data_root):
         "updated_at", "loaded_at")).select("node_id", "updated_at", "loaded_at"))
     assert_same_rows(got, want, rel=0, abs_=0)
     assert_same_rows(again, want, rel=0, abs_=0)
+
+
+def test_block_probing_kernel_equals_column_expressions(inputs, monkeypatch):
+    prof, _, q = inputs
+    members = blocks.seed_blocks(prof, 12, keep_features=True)
+    bounds = blocks.block_bounds(members)
+    kernel = rows_of_spark(blocks.probe_blocks(q, bounds))
+    monkeypatch.setattr(blocks, "BROADCAST_MAX_QUERIES", -1)
+    expressions = rows_of_spark(blocks.probe_blocks(q, bounds))
+    assert kernel and len(kernel) == len(expressions)
+    assert_same_rows(kernel, expressions, rel=0, abs_=0)
