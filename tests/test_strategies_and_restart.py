@@ -156,3 +156,14 @@ def test_block_probing_kernel_equals_column_expressions(inputs, monkeypatch):
     expressions = rows_of_spark(blocks.probe_blocks(q, bounds))
     assert kernel and len(kernel) == len(expressions)
     assert_same_rows(kernel, expressions, rel=0, abs_=0)
+
+
+def test_pruned_search_falls_back_to_tiles_beyond_the_probe_bound(inputs, monkeypatch):
+    prof, _, q = inputs
+    labels, centroids = cluster.repeatable_index(prof)
+    tagged = labels.select("node_id", "features", F.col("cluster_id").alias("block_id"))
+    probes = cluster.probe_clusters(q, centroids).select("query_id", F.col("cluster_id").alias("block_id"))
+    want = rows_of_spark(blocked.blocked_search(tagged, probes, q, strategy="broadcast"))
+    monkeypatch.setattr(blocked, "BROADCAST_MAX_PROBES", 0)
+    got = rows_of_spark(blocked.blocked_search(tagged, probes, q))
+    assert_same_rows(got, want, rel=0, abs_=0)
