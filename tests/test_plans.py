@@ -66,3 +66,10 @@ def test_pruned_search_reads_only_probed_blocks(spark, stored_profiles, data_dir
     assert "Exchange" not in plan
     filters = [line for line in plan.splitlines() if line.startswith("PartitionFilters")]
     assert filters and any("cluster_id" in f and ("IN" in f or "=" in f) for f in filters)
+
+
+def test_chunked_search_scans_profiles_in_place(spark, stored_profiles, data_dir):
+    rq = raw_queries(spark, data_dir)
+    plan = plan_of(spark, search.exact_matches(stored_profiles, rq, broadcast_max_queries=5))
+    assert "Exchange" not in plan
+    assert plan.count("MapInArrow") >= 2 and "Union" in plan
