@@ -16,6 +16,7 @@ import codecs
 import functools
 import json
 import os
+import re
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -25,6 +26,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from vecsim.llm.latin import is_latin, latin_pattern
+
 #: Distinct words whose tokens are remembered.
 CACHE_WORDS = 400_000
 #: Longer words are encoded as a stream and not remembered.
@@ -104,22 +107,23 @@ class BpeTransducer:
         self._skip = 0 if byte_level else 1
 
     @staticmethod
-    def _word_pattern(parsed: dict) -> regex.Pattern | None:
-        """The file's word pattern, if it lower-cases and splits by one pattern; otherwise the library splits all texts."""
+    def _word_pattern(parsed: dict) -> re.Pattern | None:
+        """The file's word pattern for Latin-1 text, if the file lower-cases and splits by one pattern.
+
+        Without it the library splits all texts, as it does those beyond Latin-1.
+        """
         kinds = [n["type"] for n in (parsed.get("normalizer") or {}).get("normalizers", [])]
         steps = (parsed.get("pre_tokenizer") or {}).get("pretokenizers", [])
         if kinds != ["NFC", "Replace", "Lowercase"] or [s["type"] for s in steps] != ["Split", "ByteLevel"]:
             return None
-        return regex.compile(steps[0]["pattern"]["Regex"]) if steps[0]["invert"] and steps[0]["behavior"] == "Removed" else None
+        if not steps[0]["invert"] or steps[0]["behavior"] != "Removed":
+            return None
+        return latin_pattern(steps[0]["pattern"]["Regex"])
 
     def words(self, text: str) -> list[str]:
         """The words of a text without added tokens, normalised and split as the tokenizer file says."""
-        if self._pattern:
-            try:
-                text.encode("latin-1")  # Latin-1 text is already in composed form
-                return self._pattern.findall(text.lower())
-            except UnicodeEncodeError:
-                pass
+        if self._pattern and is_latin(text):
+            return self._pattern.findall(text.lower())
         if self._normalizer:
             text = self._normalizer.normalize_str(text)
         return [bytes(map(self._byte_of.__getitem__, w)).decode() for w, _ in self._splitter.pre_tokenize_str(text)]
