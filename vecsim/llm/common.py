@@ -46,34 +46,38 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, trainin
     return [r.text for r in rows], [r.label for r in rows]
 
 
-def id_ranges(df: DataFrame, id_column: str, size: Column, target: int) -> list[int]:
-    """Upper bounds (inclusive) that cut the ids into ranges of about ``target`` summed ``size`` each.
+def in_id_order(df: DataFrame, id_column: str, size: Column, target: int = 32_000_000, borrow_next: bool = False) -> DataFrame:
+    """Deal ``df`` out by id ranges of about ``target`` summed ``size`` each, sorted within each range.
 
-    Only a histogram of at most 20,000 equal-width id intervals reaches the
-    driver, whatever the number of rows.
+    Adds ``range``, which ascends with the ids.  With ``borrow_next`` the last row of
+    each range is followed by a copy of the next range's first row (after the last
+    range: the first range's), marked by ``borrowed``.  Rows without an id come first.
+    Only a histogram of at most 20,000 equal-width id intervals reaches the driver.
     """
+    spark = df.sparkSession
     low, high = df.agg(F.min(id_column), F.max(id_column)).first()
-    if low is None:
-        return []
-    width = max(1, -(-(high - low + 1) // 20_000))
-    slot = F.floor((F.col(id_column) - F.lit(low)) / width)
-    sizes = df.where(F.col(id_column).isNotNull()).groupBy(slot.alias("slot")).agg(F.sum(size).alias("n")).collect()
-    bounds, filled = [], 0
+    low, high = (0, 0) if low is None else (low, high)
+    width = -(-(high - low + 1) // 20_000)
+    slot = F.coalesce(F.floor((F.col(id_column) - F.lit(low)) / width), F.lit(-1))
+    sizes = df.groupBy(slot.alias("slot")).agg(F.sum(size).alias("size"), F.min(id_column).alias("first")).collect()
+    slots, firsts, filled = [], [], target
     for row in sorted(sizes, key=lambda r: r.slot):
-        filled += row.n or 0
         if filled >= target:
-            bounds.append(low + (row.slot + 1) * width - 1)
+            firsts.append(row.first)
             filled = 0
-    return bounds
-
-
-def range_number(id_column: str, bounds: list[int]) -> Column:
-    """Number of the id range that a row falls in; null ids join the first range."""
-    if not bounds:
-        return F.lit(0)
-    cuts = F.array(*[F.lit(b) for b in bounds]) if len(bounds) < 50 else F.from_json(F.lit(str(bounds)), "array<bigint>")
-    # Bounds ascend, so the position of the first bound at or above the id is its range.
-    return F.coalesce(F.size(F.filter(cuts, lambda b: b < F.col(id_column))), F.lit(0))
+        slots.append((row.slot, len(firsts) - 1))
+        filled += row.size
+    numbered = spark.createDataFrame(
+        [(s, r, firsts[r], (r - 1) % len(firsts)) for s, r in slots], "slot long, range int, first long, previous int")
+    placed = df.withColumn("slot", slot).join(F.broadcast(numbered), "slot").drop("slot")
+    if borrow_next:
+        own = F.struct("range", F.lit(False).alias("borrowed"))
+        lent = F.struct(F.col("previous").alias("range"), F.lit(True).alias("borrowed"))
+        is_first = F.col(id_column).eqNullSafe(F.col("first"))
+        placed = placed.select(*df.columns, F.explode(F.when(is_first, F.array(own, lent)).otherwise(F.array(own))).alias("to"))
+        placed = placed.select(*df.columns, "to.range", "to.borrowed")
+        return placed.repartition(max(len(firsts), 1), "range").sortWithinPartitions("range", "borrowed", *df.columns)
+    return placed.select(*df.columns, "range").repartition(max(len(firsts), 1), "range").sortWithinPartitions("range", *df.columns)
 
 
 def batches_of_text(texts: list[str], max_chars: int) -> Iterator[slice]:

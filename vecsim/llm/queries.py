@@ -12,9 +12,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vecsim.llm import bpe, decontaminate, quality, simhash, toxicity
+from vecsim.llm import bpe, decontaminate, language_id, lz_fingerprint, maxent_lm, packed_tokens, quality, simhash, toxicity, warc
 from vecsim.llm.common import fold
 
+#: Closes each document in packed id files.
+END_ID = 2
 TOXIC_FROM = 0.3
 GOOD_FROM = 0.5
 
@@ -23,6 +25,27 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every page, from its text, markup, host and address suffix."""
+    return language_id.identify_languages(_table(spark, data_dir, "pages"), _table(spark, data_dir, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phrase fingerprint of every document, compared with an edited copy and with the next document."""
+    return lz_fingerprint.fingerprint_documents(_table(spark, data_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position, length and checksum of every document's ids, read back from the packed files written here."""
+    files = packed_tokens.write_packed(_table(spark, data_dir, "documents"), packed_tokens.read_definition(), END_ID)
+    return packed_tokens.read_summaries(files)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's record, read back from the web archives written here."""
+    return warc.read_archives(warc.write_archives(_table(spark, data_dir, "pages")))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learned from two thirds of the labelled ids."""
     documents = _table(spark, data_dir, "documents")
@@ -54,6 +77,13 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document, learned from six sevenths of the ids."""
+    held_out = fold("doc_id", 7) == 2
+    scored = maxent_lm.score_documents(_table(spark, data_dir, "documents"), ~held_out)
+    return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of every document's tokens and of the text they decode to."""
     shared = spark.sparkContext.broadcast(bpe.read_definition())
