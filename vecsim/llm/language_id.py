@@ -61,7 +61,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 sums += np.bincount(grams[np.cumsum(inside)[:-1] > 0], minlength=len(sums))
     for language, sums in totals.items():
         used = np.flatnonzero(sums)
-        yield pa.RecordBatch.from_pydict({"lang": [language] * len(used), "bucket": used, "n": sums[used]})
+        yield pa.RecordBatch.from_pydict({"lang": [language] * len(used), "bucket": used.astype(np.int32), "n": sums[used]})
 
 
 def fit_text_model(documents: DataFrame) -> tuple[list[str], np.ndarray]:
