@@ -11,51 +11,44 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vecsim.llm.common import in_id_order
+from vecsim.llm.rolling import mixed
 
 #: Hashes kept per fingerprint; texts of fewer phrases keep them all and compare exactly.
 SIGNATURE_SIZE = 64
 
 
-def parse(text: str, phrases: list[str] | None = None, start: int = 0) -> list[str]:
-    """Dictionary phrases of ``text`` in order, continuing after ``phrases``, which cover ``text[:start]``.
+MULTIPLIER = 0x3C6EF35F
+MASK = (1 << 60) - 1
 
-    Every beginning of a phrase is a phrase too, so the longest known one is found
-    by doubling and halving its length rather than one character at a time.
+
+def parse(codes: list[int], phrases: set[int], current: int = 0) -> int:
+    """Add the phrases of ``codes`` to ``phrases`` and return the unfinished one, to go on from.
+
+    A phrase stands as the running hash of its characters, so the longest known
+    phrase grows by one look-up per character.
     """
-    found = phrases or []
-    known = set(found)
-    size = len(text)
-    while start < size:
-        length, step = 0, 8
-        while start + length + step <= size and text[start:start + length + step] in known:
-            length += step
-            step *= 2
-        while step > 1:
-            step //= 2
-            if start + length + step <= size and text[start:start + length + step] in known:
-                length += step
-        phrase = text[start:start + length + 1]
-        if phrase not in known:
-            known.add(phrase)
-            found.append(phrase)
-        start += length + 1
-    return found
-
-
-def hashes(phrases: list[str]) -> list[int]:
-    digest = xxhash.xxh32_intdigest
-    return [digest(p.encode("utf-8", "surrogatepass")) for p in phrases]
-
-
-def signature(phrase_hashes: list[int]) -> list[int]:
-    """The smallest distinct hashes, in ascending order."""
-    return sorted(set(phrase_hashes))[:SIGNATURE_SIZE]
+    for code in codes:
+        current = ((current + code + 1) * MULTIPLIER) & MASK
+        if current not in phrases:
+            phrases.add(current)
+            current = 0
+    return current
+
+
+def code_points(text: str) -> list[int]:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).tolist()
+
+
+def signature(phrases: set[int]) -> list[int]:
+    """The smallest distinct 32-bit hashes of the phrases, in ascending order."""
+    hashes = mixed(np.fromiter(phrases, np.uint64, len(phrases))) >> np.uint64(32)
+    return np.unique(hashes)[:SIGNATURE_SIZE].tolist()
 
 
 def as_text(values: list[int]) -> str:
@@ -72,30 +65,23 @@ def similarity(left: list[int], right: list[int]) -> float:
 
 
 class Parsed:
-    """A text with its phrases, their hashes and its signature."""
+    """A text with its signature, and the state of its parse after the first half."""
 
     def __init__(self, text: str):
         self.text = text
-        self.phrases = parse(text)
-        self.hashes = hashes(self.phrases)
-        self.signature = signature(self.hashes)
+        self.kept = len(text) - len(text) // 2
+        codes, phrases = code_points(text), set()
+        current = parse(codes[:self.kept], phrases)
+        self._half = phrases.copy(), current
+        parse(codes[self.kept:], phrases, current)
+        self.signature = signature(phrases)
 
     def edited(self, following: str) -> tuple[str, list[int]]:
-        """The text with its second half replaced by the beginning of ``following``, and that text's signature.
-
-        The parse goes on from the last phrase that ends in the unchanged half.
-        """
-        half = len(self.text) // 2
-        kept = len(self.text) - half
-        text = self.text[:kept] + following[:half]
-        count = end = 0
-        for phrase in self.phrases:
-            if end + len(phrase) > kept:
-                break
-            end += len(phrase)
-            count += 1
-        phrases = parse(text, self.phrases[:count], end)
-        return text, signature(self.hashes[:count] + hashes(phrases[count:]))
+        """The text with its second half replaced by the beginning of ``following``, and that text's signature."""
+        phrases, current = self._half
+        phrases, added = phrases.copy(), following[:len(self.text) // 2]
+        parse(code_points(added), phrases, current)
+        return self.text[:self.kept] + added, signature(phrases)
 
 
 RESULT = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "

@@ -24,7 +24,7 @@ GRAM_LENGTHS = (3, 5)
 BATCH_CHARS = 1_000_000
 SPACES = np.array([9, 10, 11, 12, 13, 32], np.uint32)
 #: Labelled documents that training reads at most.
-MAX_TRAINING_DOCUMENTS = 6_000
+MAX_TRAINING_DOCUMENTS = 4_000
 
 
 def features(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -12,7 +12,7 @@ INVERSE = pow(BASE, -1, 1 << 64)
 PAD = 8
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=4)
 def _powers(base: int, size: int) -> np.ndarray:
     steps = np.full(size, base, np.uint64)
     steps[0] = 1

@@ -27,7 +27,7 @@ from vecsim.llm.rolling import TextBatch, runs
 FEATURE_BITS = 18
 BATCH_CHARS = 1_000_000
 #: Labelled documents that training reads at most.
-MAX_TRAINING_DOCUMENTS = 8_000
+MAX_TRAINING_DOCUMENTS = 6_000
 
 
 @functools.cache
@@ -116,17 +116,33 @@ class ToxicityModel:
         return scores, spans
 
 
-def insult_words(tagged: TaggedWords, labels: np.ndarray) -> np.ndarray:
-    """Hashes of the words that stand in toxic texts beyond chance (one expected error in a thousand runs)."""
-    text = np.repeat(np.arange(len(labels)), np.diff(tagged.bounds))
-    left = np.where(np.append(True, text[1:] != text[:-1]), np.uint64(0), np.append(np.uint64(0), tagged.words[:-1]))
-    seen = pd.DataFrame({"word": tagged.words, "left": left, "toxic": np.asarray(labels)[text]})
-    seen = seen.drop_duplicates().groupby("word")["toxic"].agg(["sum", "count"])
-    rate = np.clip(np.asarray(labels)[text].mean() if len(text) else 0.5, 1e-6, 1 - 1e-6)
-    k, n = seen["sum"].to_numpy(float), seen["count"].to_numpy(float)
+def insult_words(texts: list[str], labels: np.ndarray) -> np.ndarray:
+    """Hashes of the words that stand in toxic texts beyond chance (one expected error in a thousand runs).
+
+    Only words of toxic texts can qualify, so the other texts are searched for those alone.
+    """
+    def contexts(chosen: np.ndarray, among: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, int]:
+        """Words with the number of distinct left neighbours they have, and the number of words read."""
+        found, read = [], 0
+        some = [texts[i] for i in chosen]
+        for part in batches_of_text(some, BATCH_CHARS):
+            tagged = words_of(some[part])
+            left = np.append(np.uint64(0), tagged.words[:-1])
+            left[tagged.bounds[:-1][np.diff(tagged.bounds) > 0]] = 0
+            pairs = np.stack([tagged.words, left], axis=1)
+            found.append(pairs if among is None else pairs[np.isin(tagged.words, among)])
+            read += len(left)
+        pairs = np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), np.uint64)
+        return *np.unique(pairs[:, 0], return_counts=True), read
+
+    words, toxic, toxic_read = contexts(np.flatnonzero(labels == 1), None)
+    others, plain, plain_read = contexts(np.flatnonzero(labels == 0), words)
+    k, n = toxic.astype(float), toxic.astype(float)
+    n[np.searchsorted(words, others)] += plain
+    rate = np.clip(toxic_read / max(toxic_read + plain_read, 1), 1e-6, 1 - 1e-6)
     share = np.clip(k / n, 1e-9, 1 - 1e-9)
     gain = k * np.log(share / rate) + (n - k) * np.log((1 - share) / (1 - rate))
-    return seen.index.to_numpy()[(share > max(0.8, rate)) & (gain > np.log(1000 * max(len(seen), 1)))]
+    return words[(share > max(0.8, rate)) & (gain > np.log(1000 * max(len(words), 1)))]
 
 
 def train(texts: list[str], labels: list[int], epochs: int = 4, rate: float = 0.5, decay: float = 1e-5,
@@ -141,15 +157,16 @@ def train(texts: list[str], labels: list[int], epochs: int = 4, rate: float = 0.
     label = np.asarray(labels, int)
     if not len(label):
         return model
-    insults = insult_words(words_of(texts), label)
+    insults = insult_words(texts, label)
     if not len(insults):
         return model
     speed, speed_t = np.full(len(model.weights), 1e-2), np.full((2, 2), 1.0)
     shuffled = np.random.default_rng(seed).permutation(len(texts))
-    parts = [[texts[i] for i in shuffled[k:k + 200]] for k in range(0, len(texts), 200)]
-    marks = [label[shuffled[k:k + 200]] for k in range(0, len(texts), 200)]
+    mixed_texts = [texts[i] for i in shuffled]
+    batches = list(batches_of_text(mixed_texts, BATCH_CHARS // 2))
     for _ in range(epochs):
-        for part, mark in zip(parts, marks, strict=True):
+        for batch in batches:
+            part, mark = mixed_texts[batch], label[shuffled[batch]]
             tagged = words_of(part)
             text = np.repeat(np.arange(len(part)), np.diff(tagged.bounds))
             tag = np.isin(tagged.words, insults) & (mark[text] == 1)
