@@ -67,6 +67,6 @@ def segment_sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     """Sum of ``values[start:end]`` for each segment; empty segments give 0."""
     if not len(values):
         return np.zeros(len(starts))
-    cuts = np.stack([starts, ends], axis=1).ravel()
+    cuts = np.minimum(np.stack([starts, ends], axis=1).ravel(), len(values))
     sums = np.add.reduceat(np.append(values, 0), cuts)[::2]
     return np.where(ends > starts, sums, 0)

@@ -27,7 +27,7 @@ from vecsim.llm.rolling import TextBatch, runs
 FEATURE_BITS = 18
 BATCH_CHARS = 1_000_000
 #: Labelled documents that training reads at most.
-MAX_TRAINING_DOCUMENTS = 6_000
+MAX_TRAINING_DOCUMENTS = 5_000
 
 
 @functools.cache
