@@ -38,7 +38,7 @@ HEADER = struct.Struct("<8sIIQQ")
 BLOCK_IDS = 4_096
 #: A file is closed at the first document that brings it to this many ids.
 FILE_IDS = 8_000_000
-CACHE_WORDS = 400_000
+CACHE_WORDS = 1_000_000
 MISSING_ID = -(1 << 63)
 #: How byte-level vocabularies of this kind split text into words.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -131,8 +131,6 @@ class WordEncoder:
         self._cache: dict[str, bytes] = {}
 
     def _learn(self, words: list[str]) -> None:
-        if len(self._cache) > CACHE_WORDS:
-            self._cache.clear()
         encoding = self._library.encode(words, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoding.ids, "<u4")
         word = np.array(encoding.word_ids, np.int64)
@@ -145,11 +143,12 @@ class WordEncoder:
         if not is_latin(text) or any(t in text for t in self._added):
             return np.array(self._library.encode(text, add_special_tokens=False).ids, "<u4")
         words = self._pattern.findall(text)
-        new = [w for w in set(words) if w not in self._cache]
+        new = set(words).difference(self._cache)
         if new:
-            self._learn(new)
-            if len(self._cache) < len(set(words)):
-                self._learn(list(set(words)))
+            if len(self._cache) > CACHE_WORDS:
+                self._cache.clear()
+                new = set(words)
+            self._learn(list(new))
         return np.frombuffer(b"".join(map(self._cache.__getitem__, words)), "<u4")
 
 
@@ -222,7 +221,9 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             system, inner = open_shared(path)
             with system.open_input_file(inner) as file:
                 packed = PackedFile(file)
-                checks = [zlib.crc32(packed.document(i).astype("<u4").tobytes()) for i in range(len(packed.doc_ids))]
+                data = packed.ids(0, packed.n_ids).astype("<u4").tobytes()
+                cuts = (4 * packed.starts).tolist()
+                checks = [zlib.crc32(memoryview(data)[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
             names = [None if i == MISSING_ID else i for i in packed.doc_ids.tolist()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(names, pa.int64()), pa.array(packed.starts[:-1] + start), pa.array(np.diff(packed.starts)), pa.array(checks, pa.int64())],
