@@ -80,13 +80,18 @@ def test_class_probabilities_sum_to_one_and_learn():
     texts = ["on off on off on off on off"] * 40
     weights = np.zeros(((1 << maxent_lm.BUCKET_BITS) + 1, maxent_lm.CLASSES), np.float32)
     tokens = maxent_lm.tokens_of(texts)
-    before = maxent_lm.class_log_probabilities(weights, maxent_lm.history_features(tokens))
+    before = maxent_lm.chosen_log_probabilities(weights, tokens)
     for _ in range(20):
         maxent_lm.descend(weights, tokens, 1.0)
-    after = maxent_lm.class_log_probabilities(weights, maxent_lm.history_features(tokens))
-    rows = np.arange(len(tokens.classes))
-    assert np.allclose(np.exp(after).sum(axis=1), 1, atol=1e-4)
-    assert after[rows, tokens.classes].mean() > before[rows, tokens.classes].mean() + 1
+    after = maxent_lm.chosen_log_probabilities(weights, tokens)
+    every = []
+    for chosen in range(maxent_lm.CLASSES):
+        history = maxent_lm.history_features(tokens)
+        logits = maxent_lm.class_logits(weights, history).astype(float)
+        every.append(logits[:, chosen] - np.log(np.exp(logits).sum(axis=1)))
+    assert np.allclose(np.exp(every).sum(axis=0), 1, atol=1e-4)
+    assert np.allclose(np.array(every)[tokens.classes, np.arange(len(after))], after, atol=1e-4)
+    assert after.mean() > before.mean() + 1
 
 
 def test_page_evidence_is_fused(spark):

@@ -26,7 +26,8 @@ from vecsim.llm.rolling import RollingHash, mixed, runs
 
 CLASSES = 32
 BUCKET_BITS = 14
-BATCH_CHARS = 500_000
+#: Small enough for a batch's class probabilities to stay in the processor's cache.
+BATCH_CHARS = 100_000
 #: Text per group of documents that is scored together with the counts of its words.
 BLOCK_BYTES = 24_000_000
 END_WORD = np.uint64(0x5851F42D4C957F2D)
@@ -77,23 +78,38 @@ def history_features(tokens: Tokens) -> list[np.ndarray]:
     return [(mixed(k * np.uint64(0x9E3779B97F4A7C15) + np.uint64(i + 1)) >> shift).astype(np.uint16) for i, k in enumerate(kinds)]
 
 
-def class_log_probabilities(weights: np.ndarray, features: list[np.ndarray]) -> np.ndarray:
-    """Log-probability of every class for every token; the last weight row is the bias."""
-    logits = weights[-1] + sum(weights[f] for f in features)
+def class_logits(weights: np.ndarray, features: list[np.ndarray]) -> np.ndarray:
+    """Unnormalised log-probability of every class for every token, at most 0; the last weight row is the bias."""
+    logits = np.take(weights, features[0], axis=0)
+    row = np.empty_like(logits)
+    for f in features[1:]:
+        logits += np.take(weights, f, axis=0, out=row, mode="clip")
+    logits += weights[-1]
     logits -= logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+    return logits
+
+
+def chosen_log_probabilities(weights: np.ndarray, tokens: Tokens) -> np.ndarray:
+    """Log-probability of every token's own class."""
+    logits = class_logits(weights, history_features(tokens))
+    own = logits[np.arange(len(logits)), tokens.classes]
+    return own - np.log(np.exp(logits, out=logits).sum(axis=1))
 
 
 def descend(weights: np.ndarray, tokens: Tokens, rate: float) -> None:
     """One gradient step on a batch of texts, in place.  A bucket moves by its mean slope."""
     features = history_features(tokens)
-    slope = -np.exp(class_log_probabilities(weights, features))
+    slope = class_logits(weights, features)
+    np.exp(slope, out=slope)
+    slope /= -slope.sum(axis=1, keepdims=True)
     slope[np.arange(len(slope)), tokens.classes] += 1
     for bucket in features:
         order = np.argsort(bucket, kind="stable")
-        ids, first, count = np.unique(bucket[order], return_index=True, return_counts=True)
-        weights[ids] += rate * np.add.reduceat(slope[order], first, axis=0) / (count[:, None] + 5)
-    weights[-1] += rate * slope.mean(axis=0)
+        ids = bucket[order]
+        first = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+        count = np.diff(np.append(first, len(ids))).astype(np.float32)
+        weights[ids[first]] += np.float32(rate) * np.add.reduceat(slope[order], first, axis=0) / (count[:, None] + 5)
+    weights[-1] += np.float32(rate) * slope.mean(axis=0)
 
 
 def _train(shared, rate: float):
@@ -133,7 +149,7 @@ def _block_words(table: pa.Table) -> pa.Table:
     """Distinct words of a block with their class and their count in its training texts."""
     texts, training = table.column("text").to_pylist(), np.array(table.column("training").to_pylist(), bool)
     parts = []
-    for part in batches_of_text(texts, 4 * BATCH_CHARS):
+    for part in batches_of_text(texts, 20 * BATCH_CHARS):
         tokens = tokens_of(texts[part])
         used = np.repeat(training[part], tokens.lengths)
         words, first, inverse = np.unique(tokens.words, return_index=True, return_inverse=True)
@@ -156,8 +172,7 @@ def _score(shared):
             tokens = tokens_of(texts[part])
             count = counts[np.searchsorted(words, tokens.words)]
             base = np.log10((count + 1) / (all_tokens + all_words + 1))
-            chosen = class_log_probabilities(weights, history_features(tokens))[np.arange(len(count)), tokens.classes]
-            model = chosen / np.log(10) + np.log10((count + 1) / class_total[tokens.classes])
+            model = chosen_log_probabilities(weights, tokens) / np.log(10) + np.log10((count + 1) / class_total[tokens.classes])
             out.append([tokens.lengths, *(np.add.reduceat(x, tokens.starts) for x in ((count > 0).astype(np.int64), base, model))])
         lengths, known, base, model = (np.concatenate(x) for x in zip(*out, strict=True)) if out else (np.zeros(0),) * 4
         return pa.table({"doc_id": documents.column("doc_id"), "training": documents.column("training"), "n_tokens": lengths.astype(np.int64),
