@@ -40,14 +40,18 @@ def fit_clusters(profiles: DataFrame, k: int | None = None, seed: int = 42, max_
     """Fit k-means (MLlib, k-means|| seeding) on raw, unweighted features.
 
     ``k`` defaults to :func:`cluster_count` of the usable profiles.  Returns the
-    centroid table ``(cluster_id, centroid)``.  MLlib returns fewer centres
-    when the data has fewer distinct points than ``k``.
+    centroid table ``(cluster_id, centroid)`` of ``k`` rows.  Profiles with at most
+    ``k`` distinct feature vectors get one cluster per vector instead.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
     if k is None:
         k = cluster_count(profiles.count())
+    vectors = profiles.select("features")
+    if vectors.select(F.xxhash64("features")).distinct().limit(k + 1).count() <= k:
+        rows = sorted(list(r.features) for r in vectors.distinct().collect())
+        return profiles.sparkSession.createDataFrame(list(enumerate(rows)), CENTROID_SCHEMA)
     vec = profiles.select(array_to_vector("features").alias("v"))
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="v", predictionCol="cluster_id").fit(vec)
     rows = [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())]

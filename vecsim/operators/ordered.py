@@ -14,17 +14,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Rows that one bucket's window sorts, about.
+BUCKET_ROWS = 50_000
+
+
+def _position(key: Column, cuts: list, low: int, high: int) -> Column:
+    """Number of ``cuts`` below ``key``, known to lie between ``low`` and ``high``, by halving."""
+    if low == high:
+        return F.lit(low)
+    middle = (low + high) // 2
+    return F.when(key > F.lit(cuts[middle]), _position(key, cuts, middle + 1, high)).otherwise(_position(key, cuts, low, middle))
+
+
 def range_buckets(df: DataFrame, key: str, n_buckets: int | None = None) -> DataFrame:
-    """Tag rows with ``_bucket``: ordered, contiguous key ranges of similar size."""
-    spark = df.sparkSession
+    """Tag rows with ``_bucket``: ordered, contiguous key ranges of similar size.
+
+    By default there are as many buckets as the number of rows calls for, and at
+    most one per shuffle partition.
+    """
     if n_buckets is None:
-        n_buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
+        n_buckets = max(1, min(partitions, -(-df.count() // BUCKET_ROWS)))
     probs = [i / n_buckets for i in range(1, n_buckets)]
     cuts = sorted(set(df.approxQuantile(key, probs, 0.001))) if probs else []
-    bucket: Column = F.lit(0)
-    for i, c in enumerate(cuts):
-        bucket = F.when(F.col(key) > F.lit(c), F.lit(i + 1)).otherwise(bucket)
-    return df.withColumn("_bucket", bucket)
+    return df.withColumn("_bucket", _position(F.col(key), cuts, 0, len(cuts)))
 
 
 def _before(col: str) -> Window:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from vecsim import DIMS
 from vecsim.functions.vectors import count_nans, count_nulls, features_array
 from vecsim.operators.ordered import previous_max
-from vecsim.sources.profiles import current_profiles, latest_versions
+from vecsim.sources.profiles import current_profiles
 from vecsim.sources.queries import valid_queries
 
 DAY_MICROS = 86_400_000_000
@@ -31,12 +31,16 @@ def invalid_profiles(raw: DataFrame, dims: int = DIMS) -> DataFrame:
                       count_nans(F.col("features")).alias("n_nan"))
 
 
-def latest_profiles(raw: DataFrame, dims: int = DIMS) -> DataFrame:
+def latest_profiles(raw: DataFrame) -> DataFrame:
     """Batch upsert by node_id: the latest delivery plus version and row counts.
 
     Columns: node_id, updated_at, loaded_at, n_versions, n_rows.
     """
-    return latest_versions(raw, dims).select("node_id", "updated_at", "loaded_at", "n_versions", "n_rows")
+    return raw.groupBy("node_id").agg(
+        F.max(F.struct("updated_at", "loaded_at")).alias("latest"),
+        F.countDistinct("updated_at").cast("int").alias("n_versions"),
+        F.count(F.lit(1)).cast("int").alias("n_rows"),
+    ).select("node_id", "latest.updated_at", "latest.loaded_at", "n_versions", "n_rows")
 
 
 def duplicate_profile_ids(raw: DataFrame, dims: int = DIMS) -> DataFrame:

@@ -99,7 +99,7 @@ def radius_join(profiles: DataFrame, queries: DataFrame, *, dims: int = DIMS, we
         if n_q > broadcast_max_queries:
             raise ValueError(f"{n_q} queries exceed the broadcast bound {broadcast_max_queries}")
         return _broadcast_join(spark, p, q, dims, weighted, schema, node_key, query_key)
-    n_chunks = math.ceil(n_q / max(1, broadcast_max_queries))
+    n_chunks = max(1, math.ceil(n_q / max(1, broadcast_max_queries)))
     if strategy == "chunked" or (strategy == "auto" and n_chunks <= MAX_QUERY_CHUNKS):
         size = math.ceil(n_q / n_chunks)
         return _chunked_join(spark, p, q, n_chunks, size, dims, weighted, schema, node_key, query_key)

@@ -4,7 +4,6 @@ from vecsim.sources.profiles import (
     assemble_features,
     current_profiles,
     distinct_nodes,
-    latest_versions,
     usable_distinct_nodes,
     usable_profiles,
 )
@@ -41,7 +40,6 @@ __all__ = [
     "distinct_nodes",
     "index_queries",
     "invalid_queries",
-    "latest_versions",
     "parse_queries",
     "read_back",
     "read_nodes",

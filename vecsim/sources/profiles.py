@@ -2,7 +2,7 @@
 
 A profile may be delivered several times.  The current profile is the row with
 the greatest ``updated_at`` for its ``node_id``; rows sharing both are copies.
-The merge is a hash aggregation of ``max(struct(updated_at, …))``, which Spark
+The merge is an aggregation of ``max(struct(updated_at, …))``, which Spark
 combines map-side before the shuffle, so a node id delivered a billion times
 still costs one partial row per map task rather than one huge group.
 """
@@ -16,32 +16,6 @@ from vecsim import DIMS
 from vecsim.functions.vectors import all_finite_present, features_array
 
 
-def latest_versions(raw: DataFrame, dims: int = DIMS) -> DataFrame:
-    """One row per ``node_id`` with its latest delivery and version counts.
-
-    Columns: node_id, features, updated_at, loaded_at, n_versions, n_rows.
-    """
-    latest = F.max(
-        F.struct(
-            F.col("updated_at").alias("updated_at"),
-            F.col("loaded_at").alias("loaded_at"),
-            features_array(dims).alias("features"),
-        )
-    )
-    return raw.groupBy("node_id").agg(
-        latest.alias("m"),
-        F.countDistinct("updated_at").cast("int").alias("n_versions"),
-        F.count(F.lit(1)).cast("int").alias("n_rows"),
-    ).select(
-        "node_id",
-        F.col("m.features").alias("features"),
-        F.col("m.updated_at").alias("updated_at"),
-        F.col("m.loaded_at").alias("loaded_at"),
-        "n_versions",
-        "n_rows",
-    )
-
-
 def current_profiles(raw: DataFrame, dims: int = DIMS) -> DataFrame:
     """Latest version per node: node_id, features, updated_at, loaded_at, usable."""
     latest = F.max(

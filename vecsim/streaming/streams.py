@@ -1,13 +1,13 @@
 """Structured Streaming jobs over arriving queries and profile deliveries.
 
 Every stream reads Parquet files as they land in a folder and writes through
-``foreachBatch``.  Each micro-batch's output goes to its own
-``batch_id=<n>`` folder.  The checkpoint records which files each batch
-read, so a batch replayed after a restart sees the same input; a replay whose
-folder was already committed (it holds ``_SUCCESS``) is skipped, so a restart
-neither loses nor repeats rows.  Nothing is overwritten: a folder left
-without ``_SUCCESS`` by a crash during commit stops the stream with an error
-instead of being deleted.  Readers see the union of batch folders.
+``foreachBatch``.  Each attempt at a micro-batch writes to a folder of its
+own, ``batch_id=<n>/attempt=<id>``, and counts once it holds ``_SUCCESS``.  The
+checkpoint records which files each batch read, so a batch replayed after a
+restart sees the same input.  A replay of a batch that has a finished attempt is
+skipped; one that a failed write left unfinished is written anew.  Readers see
+one finished attempt per batch, so a restart neither loses nor repeats rows,
+and nothing is overwritten or deleted.
 
 * :func:`validate_queries` — typed valid queries and a quarantine with the
   first failing reason.
@@ -27,6 +27,8 @@ instead of being deleted.  Readers see the union of batch folders.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -53,26 +55,25 @@ def read_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
     return reader.parquet(folder)
 
 
-def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to ``<folder>/batch_id=<n>``; a committed replay is skipped."""
-    target = f"{folder.rstrip('/')}/batch_id={batch_id}"
-    if path_exists(df.sparkSession, f"{target}/_SUCCESS"):
-        return
-    df.write.mode("errorifexists").parquet(target)
+def write_batch(df: DataFrame, folder: str, batch_id: int, key: str = "batch_id") -> None:
+    """Write one micro-batch's rows as a new attempt below ``<folder>/<key>=<n>``, unless an attempt has finished."""
+    if batch_id not in finished_attempts(df.sparkSession, folder, key):
+        df.write.mode("errorifexists").parquet(f"{folder.rstrip('/')}/{key}={batch_id}/attempt={uuid.uuid4().hex}")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def finished_attempts(spark: SparkSession, folder: str, key: str = "batch_id") -> dict[int, str]:
+    """The path of one finished attempt for every ``<key>=<n>`` below ``folder`` that has any, by ``n``."""
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    marks = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{key}=*/attempt=*/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks) or []
+    paths = sorted((status.getPath().getParent().toString() for status in found), reverse=True)
+    return {int(path.rsplit("/", 2)[1].split("=", 1)[1]): path for path in paths}
 
 
 def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """All micro-batch outputs under ``folder`` (empty with ``schema`` when none)."""
-    if not path_exists(spark, folder):
-        return spark.createDataFrame([], schema)
-    cols = [c.strip().split(" ")[0] for c in schema.split(",")]
-    return spark.read.parquet(folder).select(*cols)
+    """The rows of every finished micro-batch under ``folder`` (empty with ``schema`` when none)."""
+    paths = finished_attempts(spark, folder).values()
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -159,69 +160,41 @@ def upsert_profiles(deliveries: DataFrame, out_dir: str, checkpoint: str, *, ava
 
 
 def latest_per_node(rows: DataFrame) -> DataFrame:
-    """The row with the greatest updated_at per node_id (one hash aggregation)."""
+    """The row with the greatest updated_at per node_id (one aggregation)."""
     m = F.max(F.struct("updated_at", "loaded_at", "features")).alias("m")
     return rows.groupBy("node_id").agg(m).select(
         "node_id", F.col("m.features").alias("features"), F.col("m.updated_at").alias("updated_at"),
         F.col("m.loaded_at").alias("loaded_at"))
 
 
-def _numbered_folders(spark: SparkSession, folder: str, key: str) -> list[int]:
-    """The ``n`` of every committed ``<key>=<n>`` sub-folder (one listing of folder names)."""
-    if not path_exists(spark, folder):
-        return []
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{key}=") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
 def current_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current profile table: latest version per node_id.
 
     Reads the newest snapshot written by :func:`compact` plus only the change
-    batches after it (a partition filter on ``batch_id``), so the cost
-    follows the changes since the last compaction, not the whole history.
+    batches after it, so the cost follows the changes since the last
+    compaction, not the whole history.
     """
-    cols = [c.strip().split(" ")[0] for c in CHANGE_SCHEMA.split(",")]
-    snapshots = _numbered_folders(spark, f"{out_dir}/snapshots", "upto")
-    changes_dir = f"{out_dir}/changes"
-    if not path_exists(spark, changes_dir):
-        changes = spark.createDataFrame([], CHANGE_SCHEMA)
-    else:
-        changes = spark.read.parquet(changes_dir)
-        if snapshots:
-            changes = changes.where(F.col("batch_id") > snapshots[-1])
-        changes = changes.select(*cols)
-    if snapshots:
-        snap = spark.read.parquet(f"{out_dir}/snapshots/upto={snapshots[-1]}").select(*cols)
-        changes = snap.unionByName(changes)
-    return latest_per_node(changes)
+    snapshots = finished_attempts(spark, f"{out_dir}/snapshots", "upto")
+    last = max(snapshots, default=None)
+    paths = [path for n, path in finished_attempts(spark, f"{out_dir}/changes").items() if last is None or n > last]
+    if last is not None:
+        paths.append(snapshots[last])
+    rows = spark.read.schema(CHANGE_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], CHANGE_SCHEMA)
+    return latest_per_node(rows)
 
 
 def compact(spark: SparkSession, out_dir: str) -> DataFrame:
     """Write a snapshot of the current table and return it read back.
 
-    The snapshot covers every committed change batch so far and is written to
-    ``snapshots/upto=<last batch id>``; earlier snapshots and batches are
-    kept (nothing is deleted).  With no new batch since the last snapshot,
-    that snapshot is returned.
+    The snapshot covers every finished change batch so far and is numbered by
+    the last of them; earlier snapshots and batches are kept (nothing is
+    deleted).  With no new batch since the last snapshot, that one is returned.
     """
-    batches = _numbered_folders(spark, f"{out_dir}/changes", "batch_id")
-    snapshots = _numbered_folders(spark, f"{out_dir}/snapshots", "upto")
-    upto = batches[-1] if batches else -1
-    path = f"{out_dir.rstrip('/')}/snapshots/upto={upto}"
-    if upto not in snapshots:
-        # A batch committed after the listing may be included too; taking the
-        # latest version is idempotent, so reading it again later is harmless.
-        current_table(spark, out_dir).write.mode("errorifexists").parquet(path)
-    return spark.read.schema(CHANGE_SCHEMA).parquet(path)
+    upto = max(finished_attempts(spark, f"{out_dir}/changes"), default=-1)
+    # A batch that finishes meanwhile may be included too; taking the latest
+    # version is idempotent, so reading it again later is harmless.
+    write_batch(current_table(spark, out_dir), f"{out_dir}/snapshots", upto, "upto")
+    return spark.read.schema(CHANGE_SCHEMA).parquet(finished_attempts(spark, f"{out_dir}/snapshots", "upto")[upto])
 
 
 LABEL_SCHEMA = "node_id string, updated_at timestamp, cluster_id int"
