@@ -26,6 +26,8 @@ from vecsim.llm.rolling import RollingHash, mixed, runs
 
 CLASSES = 32
 BUCKET_BITS = 14
+#: Keeps exponentials of 32-bit floats finite; trained logits stay far below it.
+LOGIT_LIMIT = 60
 #: Small enough for a batch's class probabilities to stay in the processor's cache.
 BATCH_CHARS = 100_000
 #: Text per group of documents that is scored together with the counts of its words.
@@ -79,21 +81,45 @@ def history_features(tokens: Tokens) -> list[np.ndarray]:
 
 
 def class_logits(weights: np.ndarray, features: list[np.ndarray]) -> np.ndarray:
-    """Unnormalised log-probability of every class for every token, at most 0; the last weight row is the bias."""
+    """Unnormalised log-probability of every class for every token, within ``LOGIT_LIMIT``; the last weight row is the bias."""
     logits = np.take(weights, features[0], axis=0)
     row = np.empty_like(logits)
     for f in features[1:]:
         logits += np.take(weights, f, axis=0, out=row, mode="clip")
     logits += weights[-1]
-    logits -= logits.max(axis=1, keepdims=True)
-    return logits
+    return np.clip(logits, -LOGIT_LIMIT, LOGIT_LIMIT, out=logits)
 
 
 def chosen_log_probabilities(weights: np.ndarray, tokens: Tokens) -> np.ndarray:
     """Log-probability of every token's own class."""
     logits = class_logits(weights, history_features(tokens))
     own = logits[np.arange(len(logits)), tokens.classes]
-    return own - np.log(np.exp(logits, out=logits).sum(axis=1))
+    return own - np.log(np.exp(logits, out=logits) @ np.ones(CLASSES, np.float32))
+
+
+def bucket_sums(slope: np.ndarray, bucket: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct buckets, their numbers of rows, and the sums of their rows.
+
+    Buckets with equally many rows lie side by side, so one array operation adds up all of them.
+    """
+    counts = np.bincount(bucket, minlength=1 << BUCKET_BITS)
+    used = np.flatnonzero(counts)
+    used = used[np.argsort(counts[used], kind="stable")]
+    place = np.empty(len(counts), np.uint16)
+    place[used] = np.arange(len(used))
+    rows = np.take(slope, np.argsort(place[bucket], kind="stable"), axis=0)
+    sums = np.empty((len(used), slope.shape[1]), slope.dtype)
+    row = group = 0
+    for size, many in zip(*(x.tolist() for x in np.unique(counts[used], return_counts=True)), strict=True):
+        block, out = rows[row : row + size * many].reshape(many, size, -1), sums[group : group + many]
+        if size <= many:
+            out[:] = block[:, 0]
+            for i in range(1, size):
+                out += block[:, i]
+        else:
+            np.add.reduce(block, axis=1, out=out)
+        row, group = row + size * many, group + many
+    return used, counts[used], sums
 
 
 def descend(weights: np.ndarray, tokens: Tokens, rate: float) -> None:
@@ -101,15 +127,13 @@ def descend(weights: np.ndarray, tokens: Tokens, rate: float) -> None:
     features = history_features(tokens)
     slope = class_logits(weights, features)
     np.exp(slope, out=slope)
-    slope /= -slope.sum(axis=1, keepdims=True)
+    slope *= np.repeat(-1 / (slope @ np.ones(CLASSES, np.float32)), CLASSES).reshape(slope.shape)
     slope[np.arange(len(slope)), tokens.classes] += 1
     for bucket in features:
-        order = np.argsort(bucket, kind="stable")
-        ids = bucket[order]
-        first = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
-        count = np.diff(np.append(first, len(ids))).astype(np.float32)
-        weights[ids[first]] += np.float32(rate) * np.add.reduceat(slope[order], first, axis=0) / (count[:, None] + 5)
-    weights[-1] += np.float32(rate) * slope.mean(axis=0)
+        ids, count, sums = bucket_sums(slope, bucket)
+        sums *= (rate / (count + 5)).astype(np.float32)[:, None]
+        weights[ids] += sums
+    weights[-1] += np.float32(rate / len(slope)) * (np.ones(len(slope), np.float32) @ slope)
 
 
 def _train(shared, rate: float):
