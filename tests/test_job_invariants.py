@@ -76,10 +76,18 @@ def test_cluster_index_build_job(spark, data_dir):
     assert set(sizes) == {r["cluster_id"] for r in cents} and sum(sizes.values()) == len(ids)
 
 
-def test_cluster_pruned_search_job(spark, data_dir):
-    out = _out("pruned")
-    got = {(r["query_id"], r["node_id"]): (r["distance"], r["cluster_id"])
-           for r in jobs.run_cluster_pruned_search(spark, data_dir, out).collect()}
+@pytest.mark.parametrize("scale,stored", [("odd", False), ("sf0.001", False), ("sf0.01", False), ("sf0.01", True)])
+def test_cluster_pruned_search_job(spark, data_root, scale, stored):
+    data_dir, out = f"{data_root}/{scale}", _out("pruned")
+    if stored:  # one index, searched with two batches
+        jobs.run_cluster_index_build(spark, data_dir, out)
+        raw = raw_queries(spark, data_dir)
+        halves = [raw.where(F.col("query_id") % 2 == i) for i in (0, 1)]
+        found = [r for i, half in enumerate(halves)
+                 for r in jobs.search_cluster_index(spark, out, half, f"{out}/batch={i}").collect()]
+    else:
+        found = jobs.run_cluster_pruned_search(spark, data_dir, out).collect()
+    got = {(r["query_id"], r["node_id"]): (r["distance"], r["cluster_id"]) for r in found}
     members = spark.read.parquet(f"{out}/members").select("node_id", "cluster_id", "features").collect()
     ids = [r["node_id"] for r in members]
     X = np.array([r["features"] for r in members])
@@ -93,11 +101,11 @@ def test_cluster_pruned_search_job(spark, data_dir):
         d = _weighted(X, a, w)
         for i in np.nonzero((d <= radius) & np.isin(lab, list(probed)))[0]:
             want[(qid, ids[i])] = (d[i], lab[i])
-    assert set(got) == set(want)
+    assert set(got) == set(want) and (scale != "sf0.01" or got)
     for key, (dist, c) in got.items():
         assert math.isclose(dist, want[key][0], rel_tol=1e-12, abs_tol=1e-12) and c == want[key][1]
-    report = spark.read.parquet(f"{out}/report")
-    assert report.count() == raw_queries(spark, data_dir).count()
+    reports = [f"{out}/batch=0/report", f"{out}/batch=1/report"] if stored else [f"{out}/report"]
+    assert spark.read.parquet(*reports).count() == raw_queries(spark, data_dir).count()
 
 
 def _exact_counts(spark, data_dir, small=False):

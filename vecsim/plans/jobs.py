@@ -13,6 +13,8 @@ a recomputation of the whole job, and no stage is computed twice.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,26 +112,37 @@ def cluster_index_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_cluster_index_build(spark, data_dir, run_folder(spark, "cluster_index_build"))
 
 
-def run_cluster_pruned_search(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Validate, fit the k-means index, search the probed clusters, report per query."""
-    rq = raw_queries(spark, data_dir)
-    prof = _ingest_profiles(raw_profiles(spark, data_dir), out_dir)
-    queries = _ingest_queries(rq, out_dir)
-    centroids, labels = _write_cluster_index(prof, cluster.fit_clusters(prof), out_dir)
-    matches = cluster.clustered_search(prof, labels, queries, centroids)
+def search_cluster_index(spark: SparkSession, index_dir: str, raw: DataFrame, out_dir: str) -> DataFrame:
+    """Search a stored cluster index with one batch of raw queries; nothing is fitted or labelled again.
+
+    ``index_dir`` holds the ``centroids`` and ``members`` tables of an index build.
+    Writes the typed queries, their quarantine, the matches and a per-query count
+    report below ``out_dir``; returns the matches.
+    """
+    centroids = spark.read.parquet(f"{index_dir}/centroids")
+    members = spark.read.parquet(f"{index_dir}/members")
+    matches = cluster.clustered_search(members, members, _ingest_queries(raw, out_dir), centroids)
     matches = _stored(matches.select("query_id", "node_id", "distance",
                                      F.col("cluster_id").cast("int").alias("cluster_id")), out_dir, "matches")
-    write_table(results.match_counts(rq, matches), out_dir, "report")
+    write_table(results.match_counts(raw, matches), out_dir, "report")
     return matches
 
 
+def run_cluster_pruned_search(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Validate, fit the k-means index, search the probed clusters, report per query."""
+    prof = _ingest_profiles(raw_profiles(spark, data_dir), out_dir)
+    _write_cluster_index(prof, cluster.fit_clusters(prof), out_dir)
+    return search_cluster_index(spark, out_dir, raw_queries(spark, data_dir), out_dir)
+
+
 def cluster_pruned_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_cluster_pruned_search(spark, data_dir, run_folder(spark, "cluster_pruned_search"))
 
 
 def _count_pair(queries: DataFrame, a: DataFrame, b: DataFrame, name_a: str, name_b: str) -> DataFrame:
-    return results.per_query_recall(a, b, name_a, name_b, queries.select("query_id")).select(
-        "query_id", name_a, name_b)
+    """Matches per query in two searches, zeros included; only partial counts are shuffled."""
+    both = results.counts_per_query(a, name_a).join(results.counts_per_query(b, name_b), "query_id", "full")
+    return queries.select("query_id").join(both, "query_id", "left").fillna(0, subset=[name_a, name_b])
 
 
 def _exact_and_reduced(profiles: DataFrame, rq: DataFrame, queries: DataFrame, out_dir: str) -> DataFrame:
@@ -205,6 +218,20 @@ def run_csv_search(spark: SparkSession, nodes_path: str, queries_path: str, out_
     return matches
 
 
+def run_csv_cluster_search(spark: SparkSession, nodes_path: str, query_paths: list[str], out_dir: str) -> DataFrame:
+    """Cluster-pruned search over a node CSV, for any number of query CSVs.
+
+    The index is built once below ``out_dir`` and every query file is searched
+    against it.  Each file's outputs are in ``batch=<position>``; returns all
+    matches with their ``batch``.  Files are read as in :func:`run_csv_search`.
+    """
+    prof = _stored(usable_distinct_nodes(read_nodes(spark, nodes_path, fmt="csv")), out_dir, "profiles")
+    _write_cluster_index(prof, cluster.fit_clusters(prof), out_dir)
+    found = [search_cluster_index(spark, out_dir, read_queries(spark, path, fmt="csv"), f"{out_dir}/batch={i}")
+             .withColumn("batch", F.lit(i)) for i, path in enumerate(query_paths)]
+    return functools.reduce(DataFrame.unionByName, found)
+
+
 def run_knn_graph_build(spark: SparkSession, data_dir: str, out_dir: str, k: int = K_NEIGHBOURS) -> DataFrame:
     """Store the similarity graph: vertices, undirected kNN edges and one summary row."""
     prof = _ingest_profiles(raw_profiles(spark, data_dir), out_dir)
