@@ -10,11 +10,14 @@
 """
 
 import tempfile
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from vecsim.operators import blocked, cluster, graph, results, search
+from vecsim.operators import blocked, cluster, graph, kernels, results, search
 from vecsim.plans.common import raw_queries, usable
 from vecsim.sources import valid_queries, write_table
 
@@ -71,5 +74,21 @@ def test_pruned_search_reads_only_probed_blocks(spark, stored_profiles, data_dir
 def test_chunked_search_scans_profiles_in_place(spark, stored_profiles, data_dir):
     rq = raw_queries(spark, data_dir)
     plan = plan_of(spark, search.exact_matches(stored_profiles, rq, broadcast_max_queries=5))
-    assert "Exchange" not in plan
-    assert plan.count("MapInArrow") >= 2 and "Union" in plan
+    assert "Exchange" not in plan and "Union" not in plan
+    assert len([line for line in plan.splitlines() if line.startswith("Location")]) == 1
+
+
+def test_matches_leave_the_kernels_in_bounded_batches():
+    """Every query matches every profile: all pairs arrive, a piece at a time."""
+    rows = kernels.BLOCK_ENTRIES // 4_000
+    features = pa.array([[float(i), 0.0] for i in range(rows)], pa.list_(pa.float64()))
+    ids, blocks_ = pa.array([str(i) for i in range(rows)]), pa.array(np.zeros(rows, np.int32))
+    n = 300
+    queries = (np.arange(n), np.zeros((n, 2)), np.ones((n, 2)), np.full(n, 1e9))
+    batch = pa.RecordBatch.from_arrays([ids, features, blocks_], names=["node_id", "features", "block_id"])
+    plain = kernels.make_radius_map_kernel(2, True, [SimpleNamespace(value=queries)] * 2)
+    probed = kernels.make_probed_block_kernel(
+        2, SimpleNamespace(value=(*queries, np.zeros(n, np.int32), np.arange(n))))
+    for kernel, expected in ((plain, 2 * n * rows), (probed, n * rows)):
+        sizes = [found.num_rows for found in kernel(iter([batch]))]
+        assert sum(sizes) == expected and max(sizes) < 2 * kernels.PIECE

@@ -28,54 +28,61 @@ BLOCK_ENTRIES = 4_000_000
 PIECE = 65_536
 
 
-def make_radius_scorer(dims: int, weighted: bool):
-    """``score(X, A, W, R) -> (node_rows, query_rows, distances)``.
+def make_radius_pieces(dims: int, weighted: bool):
+    """``pieces(X, A, W, R)`` yields ``(node_rows, query_rows, distances)``, ``PIECE`` pairs at most each.
 
     ``X`` is n × dims profiles, ``A``/``W`` q × dims centres and weights (``W``
-    ignored when ``weighted`` is false) and ``R`` the q radii.  Returns every
-    pair with ``sqrt(Σ w·(x−a)²) <= R``; a negative radius matches nothing.
+    ignored when ``weighted`` is false) and ``R`` the q radii.  Together the
+    pieces hold every pair with ``sqrt(Σ w·(x−a)²) <= R``; a negative radius
+    matches nothing.
     """
     slack_rel, block_entries, piece = SLACK, BLOCK_ENTRIES, PIECE
 
-    def score(X, A, W, R):
+    def pieces(X, A, W, R):
         import numpy as np
 
         n, q = X.shape[0], A.shape[0]
-        empty = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.float64))
         if n == 0 or q == 0:
-            return empty
-        if not weighted:
-            W = np.ones_like(A)
+            return
         X2 = X * X
-        WA = W * A
-        Sa = np.einsum("ij,ij->i", WA, A)
-        lim_all = np.where(R >= 0, R * R, -np.inf)
-        rows_i, rows_j, dists = [], [], []
-        qc = max(1, min(q, block_entries // max(n, 1)))
+        qc = max(1, min(q, block_entries // n))
         for j0 in range(0, q, qc):
-            j1 = min(q, j0 + qc)
-            sx = X2 @ W[j0:j1].T
-            approx = sx - 2.0 * (X @ WA[j0:j1].T) + Sa[j0:j1]
-            lim = lim_all[j0:j1]
-            mask = approx <= lim * (1.0 + slack_rel) + slack_rel * (sx + Sa[j0:j1])
-            mask &= (R[j0:j1] >= 0)[None, :]
+            a, r = A[j0:j0 + qc], R[j0:j0 + qc]
+            w = W[j0:j0 + qc] if weighted else np.ones_like(a)
+            wa = w * a
+            sa = np.einsum("ij,ij->i", wa, a)
+            sx = X2 @ w.T
+            approx = sx - 2.0 * (X @ wa.T) + sa
+            lim = np.where(r >= 0, r * r, -np.inf)
+            mask = approx <= lim * (1.0 + slack_rel) + slack_rel * (sx + sa)
+            mask &= (r >= 0)[None, :]
             ii, jj = np.nonzero(mask)
-            jj = jj + j0
             for s in range(0, ii.size, piece):
                 i_, j_ = ii[s:s + piece], jj[s:s + piece]
-                xi, aj, wj = X[i_], A[j_], W[j_]
+                xi, aj, wj = X[i_], a[j_], w[j_]
                 acc = np.zeros(i_.size)
                 for k in range(dims):
                     t = xi[:, k] - aj[:, k]
                     acc += wj[:, k] * (t * t)
                 dist = np.sqrt(acc)
-                keep = dist <= R[j_]
-                rows_i.append(i_[keep])
-                rows_j.append(j_[keep])
-                dists.append(dist[keep])
-        if not rows_i:
-            return empty
-        return np.concatenate(rows_i), np.concatenate(rows_j), np.concatenate(dists)
+                keep = dist <= r[j_]
+                if keep.any():
+                    yield i_[keep], j_[keep] + j0, dist[keep]
+
+    return pieces
+
+
+def make_radius_scorer(dims: int, weighted: bool):
+    """``score(X, A, W, R)``: all pieces of :func:`make_radius_pieces` as one, for results of bounded size."""
+    pieces = make_radius_pieces(dims, weighted)
+
+    def score(X, A, W, R):
+        import numpy as np
+
+        found = list(pieces(X, A, W, R))
+        if not found:
+            return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.float64)
+        return tuple(np.concatenate(part) for part in zip(*found, strict=True))
 
     return score
 
@@ -115,20 +122,28 @@ def make_radius_cogroup_kernel(dims: int, weighted: bool, node_key: str = "node_
     return kernel
 
 
-def make_radius_map_kernel(dims: int, weighted: bool, queries_broadcast, node_key: str = "node_id",
+def make_radius_map_kernel(dims: int, weighted: bool, query_broadcasts: list, node_key: str = "node_id",
                            query_key: str = "query_id"):
-    """``mapInArrow`` kernel: profile batches against a broadcast query set.
+    """``mapInArrow`` kernel: profile batches against broadcast queries, in one pass over the profiles.
 
-    ``queries_broadcast.value`` is ``(query_ids, A, W, R)`` as NumPy arrays.
+    Each broadcast holds one chunk of the queries as ``(query_ids, A, W, R)``
+    NumPy arrays.  Matches leave in batches of less than twice ``PIECE`` rows,
+    however many there are.
     """
-    score = make_radius_scorer(dims, weighted)
+    pieces, enough = make_radius_pieces(dims, weighted), PIECE
 
     def kernel(batches):
         import numpy as np
         import pyarrow as pa
 
-        qids, A, W, R = queries_broadcast.value
-        qid_arr = pa.array(qids)
+        def flushed(nid, qid_arr, held):
+            ii, jj, dd = (np.concatenate(part) for part in zip(*held, strict=True))
+            return pa.RecordBatch.from_arrays(
+                [qid_arr.take(pa.array(jj, pa.int64())), nid.take(pa.array(ii, pa.int64())),
+                 pa.array(dd, pa.float64())],
+                names=[query_key, node_key, "distance"])
+
+        chunks = [(pa.array(b.value[0]), *b.value[1:]) for b in query_broadcasts]
         for batch in batches:
             n = batch.num_rows
             if n == 0:
@@ -138,15 +153,17 @@ def make_radius_map_kernel(dims: int, weighted: bool, queries_broadcast, node_ke
             if vals.size != n * dims:
                 raise ValueError(f"vectors must have {dims} elements")
             X = vals.reshape(n, dims)
-            ii, jj, dd = score(X, A, W, R)
-            if ii.size == 0:
-                continue
             nid = batch.column(batch.schema.get_field_index(node_key))
-            yield pa.RecordBatch.from_arrays(
-                [qid_arr.take(pa.array(jj, pa.int64())), nid.take(pa.array(ii, pa.int64())),
-                 pa.array(dd, pa.float64())],
-                names=[query_key, node_key, "distance"],
-            )
+            for qid_arr, A, W, R in chunks:
+                held, rows = [], 0
+                for found in pieces(X, A, W, R):
+                    held.append(found)
+                    rows += found[0].size
+                    if rows >= enough:
+                        yield flushed(nid, qid_arr, held)
+                        held, rows = [], 0
+                if held:
+                    yield flushed(nid, qid_arr, held)
 
     return kernel
 
@@ -377,7 +394,7 @@ def make_probed_block_kernel(dims: int, probes_broadcast, node_key: str = "node_
     same exact kernel as the full search.  Emits query_key, node_key,
     distance, block_id.
     """
-    score = make_radius_scorer(dims, True)
+    pieces, enough = make_radius_pieces(dims, True), PIECE
 
     def kernel(batches):
         import numpy as np
@@ -385,6 +402,14 @@ def make_probed_block_kernel(dims: int, probes_broadcast, node_key: str = "node_
 
         qids, A, W, R, pb, prow = probes_broadcast.value
         qid_arr = pa.array(qids)
+
+        def flushed(nid, held):
+            ii, qq, dd, bb = (np.concatenate(part) for part in zip(*held, strict=True))
+            return pa.RecordBatch.from_arrays(
+                [qid_arr.take(pa.array(qq, pa.int64())), nid.take(pa.array(ii, pa.int64())),
+                 pa.array(dd, pa.float64()), pa.array(bb, pa.int32())],
+                names=[query_key, node_key, "distance", "block_id"])
+
         order = np.argsort(pb, kind="stable")
         pb_sorted, prow_sorted = pb[order], prow[order]
         for batch in batches:
@@ -398,27 +423,20 @@ def make_probed_block_kernel(dims: int, probes_broadcast, node_key: str = "node_
             X = vals.reshape(n, dims)
             blk = batch.column(batch.schema.get_field_index("block_id")).to_numpy(zero_copy_only=False)
             nid = batch.column(batch.schema.get_field_index(node_key))
-            out_i, out_q, out_d, out_b = [], [], [], []
+            held, n_held = [], 0
             for b in np.unique(blk):
                 lo, hi = np.searchsorted(pb_sorted, b, "left"), np.searchsorted(pb_sorted, b, "right")
                 if lo == hi:
                     continue
                 rows = np.nonzero(blk == b)[0]
                 qrows = prow_sorted[lo:hi]
-                ii, jj, dd = score(X[rows], A[qrows], W[qrows], R[qrows])
-                out_i.append(rows[ii])
-                out_q.append(qrows[jj])
-                out_d.append(dd)
-                out_b.append(np.full(ii.size, b, np.int32))
-            if not out_i:
-                continue
-            ii, qq = np.concatenate(out_i), np.concatenate(out_q)
-            if ii.size == 0:
-                continue
-            yield pa.RecordBatch.from_arrays(
-                [qid_arr.take(pa.array(qq, pa.int64())), nid.take(pa.array(ii, pa.int64())),
-                 pa.array(np.concatenate(out_d), pa.float64()),
-                 pa.array(np.concatenate(out_b), pa.int32())],
-                names=[query_key, node_key, "distance", "block_id"])
+                for ii, jj, dd in pieces(X[rows], A[qrows], W[qrows], R[qrows]):
+                    held.append((rows[ii], qrows[jj], dd, np.full(ii.size, b, np.int32)))
+                    n_held += ii.size
+                    if n_held >= enough:
+                        yield flushed(nid, held)
+                        held, n_held = [], 0
+            if held:
+                yield flushed(nid, held)
 
     return kernel

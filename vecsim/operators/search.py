@@ -14,10 +14,9 @@ Physical strategies for the query × profile theta join (:func:`radius_join`):
     (``mapInArrow``): one scan, no shuffle of the large side.
 ``chunked``
     For batches up to ``MAX_QUERY_CHUNKS`` times the broadcast bound.  The
-    batch is cut into chunks of consecutive batch positions, each within the
-    broadcast bound, and each chunk is one broadcast scan of the profiles;
-    the scans are unioned.  Profiles are read once per chunk and never
-    shuffled, which costs less than shuffling them once per query tile.
+    batch is cut into chunks of consecutive batch positions, each a broadcast
+    within the bound, and one scan of the profiles scores every batch of rows
+    against all chunks.  Profiles are read once and never shuffled.
 ``tiled``
     For query batches of any size.  Profiles are hashed into node tiles and
     queries into query tiles; each (node tile, query tile) pair is one cogroup
@@ -51,7 +50,7 @@ from vecsim.sources.queries import centre_only_queries, valid_queries
 BROADCAST_MAX_QUERIES = 20_000
 # Queries per query tile in the tiled strategy.
 QUERY_TILE_ROWS = 20_000
-# Query chunks scanned one broadcast at a time before the tiled strategy is used.
+# Query chunks that one scan of the profiles holds before the tiled strategy is used (≈ 256 MB a worker).
 MAX_QUERY_CHUNKS = 16
 # Profiles per node tile in the tiled strategy (≈ 8 MB of features at 50 dimensions).
 NODE_TILE_ROWS = 20_000
@@ -98,11 +97,12 @@ def radius_join(profiles: DataFrame, queries: DataFrame, *, dims: int = DIMS, we
     if strategy == "broadcast" or (strategy == "auto" and n_q <= broadcast_max_queries):
         if n_q > broadcast_max_queries:
             raise ValueError(f"{n_q} queries exceed the broadcast bound {broadcast_max_queries}")
-        return _broadcast_join(spark, p, q, dims, weighted, schema, node_key, query_key)
+        chunk = _broadcast_queries(q, dims, weighted, query_key)
+        return p.mapInArrow(make_radius_map_kernel(dims, weighted, [chunk], node_key, query_key), schema)
     n_chunks = max(1, math.ceil(n_q / max(1, broadcast_max_queries)))
     if strategy == "chunked" or (strategy == "auto" and n_chunks <= MAX_QUERY_CHUNKS):
         size = math.ceil(n_q / n_chunks)
-        return _chunked_join(spark, p, q, n_chunks, size, dims, weighted, schema, node_key, query_key)
+        return _chunked_join(p, q, n_chunks, size, dims, weighted, schema, node_key, query_key)
     # Node tiles are bounded by rows, so a group's profiles fit in task memory.
     t_n = node_tiles or max(default_parallelism(spark), math.ceil(p.count() / NODE_TILE_ROWS))
     t_q = max(1, math.ceil(n_q / max(1, query_tile_rows)))
@@ -117,29 +117,24 @@ def radius_join(profiles: DataFrame, queries: DataFrame, *, dims: int = DIMS, we
             .applyInArrow(kernel, schema))
 
 
-def _chunked_join(spark, p, q, n_chunks, size, dims, weighted, schema, node_key, query_key):
-    """One broadcast scan of the profiles per chunk of ``size`` queries, unioned.
+def _chunked_join(p, q, n_chunks, size, dims, weighted, schema, node_key, query_key):
+    """One scan of the profiles against ``n_chunks`` broadcasts of ``size`` queries each.
 
-    Chunks are exact ranges of batch position (numbered in parallel), each
-    within the broadcast bound, so the broadcasts together hold at most
-    ``MAX_QUERY_CHUNKS`` times the bound (about 256 MB at 50 dimensions).
-    Profiles are read once per chunk and never shuffled.
+    Chunks are exact ranges of batch position (numbered in parallel), and
+    each is collected and broadcast by itself, so the driver holds one at a time.
     """
     from vecsim.operators.ordered import dense_index
 
     # Numbered once and stored, so each chunk's collect reads the stored batch.
     numbered = dense_index(q, query_key, "_pos").checkpoint()
-    parts = []
-    for c in range(n_chunks):
-        chunk = numbered.where((F.col("_pos") >= c * size) & (F.col("_pos") < (c + 1) * size)).drop("_pos")
-        parts.append(_broadcast_join(spark, p, chunk, dims, weighted, schema, node_key, query_key))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    chunks = [_broadcast_queries(
+        numbered.where((F.col("_pos") >= c * size) & (F.col("_pos") < (c + 1) * size)), dims, weighted, query_key)
+        for c in range(n_chunks)]
+    return p.mapInArrow(make_radius_map_kernel(dims, weighted, chunks, node_key, query_key), schema)
 
 
-def _broadcast_join(spark, p, q, dims, weighted, schema, node_key, query_key):
+def _broadcast_queries(q: DataFrame, dims: int, weighted: bool, query_key: str):
+    """Ship one chunk of queries to every executor as ``(query_ids, centres, weights, radii)`` arrays."""
     import numpy as np
 
     table = q.toArrow()
@@ -154,12 +149,8 @@ def _broadcast_join(spark, p, q, dims, weighted, schema, node_key, query_key):
         return vals.astype(np.float64).reshape(n, dims)
 
     qids = table.column(query_key).to_numpy(zero_copy_only=False)
-    A = matrix("center")
-    W = matrix("weights") if weighted else None
-    R = table.column("radius").to_numpy(zero_copy_only=False).astype(np.float64)
-    bc = spark.sparkContext.broadcast((qids, A, W, R))
-    kernel = make_radius_map_kernel(dims, weighted, bc, node_key, query_key)
-    return p.mapInArrow(kernel, schema)
+    radii = table.column("radius").to_numpy(zero_copy_only=False).astype(np.float64)
+    return q.sparkSession.sparkContext.broadcast((qids, matrix("center"), matrix("weights") if weighted else None, radii))
 
 
 def radius_search(profiles: DataFrame, raw_queries: DataFrame, *, dims: int = DIMS,
