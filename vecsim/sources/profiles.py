@@ -16,13 +16,14 @@ from vecsim import DIMS
 from vecsim.functions.vectors import all_finite_present, features_array
 
 
-def current_profiles(raw: DataFrame, dims: int = DIMS) -> DataFrame:
-    """Latest version per node: node_id, features, updated_at, loaded_at, usable."""
+def current_profiles(raw: DataFrame, dims: int = DIMS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Latest version per node: node_id, features, updated_at, loaded_at, usable, and the columns of ``keep``."""
     latest = F.max(
         F.struct(
             F.col("updated_at").alias("updated_at"),
             F.col("loaded_at").alias("loaded_at"),
             features_array(dims).alias("features"),
+            *keep,
         )
     )
     return (
@@ -33,6 +34,7 @@ def current_profiles(raw: DataFrame, dims: int = DIMS) -> DataFrame:
             F.col("m.features").alias("features"),
             F.col("m.updated_at").alias("updated_at"),
             F.col("m.loaded_at").alias("loaded_at"),
+            *[F.col(f"m.{name}").alias(name) for name in keep],
         )
         .withColumn("usable", all_finite_present("features"))
     )
