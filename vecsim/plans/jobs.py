@@ -24,6 +24,7 @@ from vecsim.plans.graph_queries import KNN_GRAPH_SQL
 from vecsim.session import run_folder
 from vecsim.sources import current_profiles, read_nodes, read_queries, usable_distinct_nodes, write_table
 from vecsim.sources.queries import with_validation
+from vecsim.sources.tables import read_profile_versions
 
 K_NEIGHBOURS = 5
 N_COMPONENTS = 10
@@ -232,6 +233,23 @@ def run_csv_cluster_search(spark: SparkSession, nodes_path: str, query_paths: li
     return functools.reduce(DataFrame.unionByName, found)
 
 
+def run_csv_pruned_search(spark: SparkSession, nodes_path: str, queries_path: str, out_dir: str) -> DataFrame:
+    """Cluster-pruned search over a CSV of profile versions and a query CSV, with reports.
+
+    The node file carries ``updated_at`` and ``loaded_at``, so a profile's latest
+    version counts.  Writes the index, the match counts of every query
+    (``report``) and the match report with distances at four decimals
+    (``match_report``); returns the matches with their query's label and radius.
+    """
+    prof = _ingest_profiles(read_profile_versions(spark, nodes_path, fmt="csv"), out_dir)
+    _write_cluster_index(prof, cluster.fit_clusters(prof), out_dir)
+    rq = read_queries(spark, queries_path, fmt="csv")
+    matches = search_cluster_index(spark, out_dir, rq, out_dir)
+    write_table(results.match_report(rq, matches), out_dir, "match_report")
+    labels = search.query_side(rq.select("query_id", F.col("point_A").alias("query"), F.col("D").alias("radius")))
+    return matches.join(labels, "query_id").select("query_id", "query", "radius", "node_id", "distance", "cluster_id")
+
+
 def run_knn_graph_build(spark: SparkSession, data_dir: str, out_dir: str, k: int = K_NEIGHBOURS) -> DataFrame:
     """Store the similarity graph: vertices, undirected kNN edges and one summary row."""
     prof = _ingest_profiles(raw_profiles(spark, data_dir), out_dir)

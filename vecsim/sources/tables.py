@@ -8,7 +8,7 @@ would bind by position.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vecsim import DIMS
@@ -39,14 +39,14 @@ def _load(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     raise ValueError(f"unsupported format {fmt!r}")
 
 
-def select_nodes(df: DataFrame, dims: int = DIMS) -> DataFrame:
-    """``node_id`` as text plus ``feature_1..dims`` as doubles, bound by name.
+def select_nodes(df: DataFrame, dims: int = DIMS, more: list[Column] | None = None) -> DataFrame:
+    """``node_id`` as text plus ``feature_1..dims`` as doubles, bound by name, and the columns of ``more``.
 
     Other columns are dropped; nulls and NaN are kept; every row is kept.
     """
     cols = [F.col("node_id").cast("string").alias("node_id")]
     cols += [F.col(c).try_cast("double").alias(c) for c in feature_columns(dims)]
-    return df.select(*cols)
+    return df.select(*cols, *(more or []))
 
 
 def read_nodes(spark: SparkSession, path: str, fmt: str = "parquet", dims: int = DIMS) -> DataFrame:
@@ -54,6 +54,12 @@ def read_nodes(spark: SparkSession, path: str, fmt: str = "parquet", dims: int =
     return select_nodes(_load(spark, path, fmt), dims)
 
 
+def read_profile_versions(spark: SparkSession, path: str, fmt: str = "parquet", dims: int = DIMS) -> DataFrame:
+    """Read a node file that holds several versions of a profile: also ``updated_at`` and ``loaded_at``."""
+    times = [F.col(name).try_cast("timestamp").alias(name) for name in ("updated_at", "loaded_at")]
+    return select_nodes(_load(spark, path, fmt), dims, times)
+
+
 def select_raw_queries(df: DataFrame) -> DataFrame:
     """The raw query batch: vectors stay text exactly as stored, ``D`` as double."""
     return df.select(
