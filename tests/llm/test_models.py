@@ -78,22 +78,43 @@ def test_language_model_counts_are_exact(odd_documents, odd_texts, no_documents)
 
 def test_class_probabilities_sum_to_one_and_learn():
     texts = ["on off on off on off on off"] * 40
-    weights = np.zeros(((1 << maxent_lm.BUCKET_BITS) + 1, maxent_lm.CLASSES), np.float32)
     tokens = maxent_lm.tokens_of(texts)
-    before = maxent_lm.chosen_log_probabilities(weights, tokens)
+    shares = np.full(maxent_lm.CLASSES, 1 / maxent_lm.CLASSES)
+    scales = np.zeros((maxent_lm.KINDS, maxent_lm.SIZES))
+    known = [maxent_lm.counted([m]) for m in maxent_lm.marked_keys(tokens, np.ones(len(tokens.words), bool))]
+    before = maxent_lm.chosen_log_probabilities(scales, shares, known, tokens)
     for _ in range(20):
-        maxent_lm.descend(weights, tokens, 1.0)
-    after = maxent_lm.chosen_log_probabilities(weights, tokens)
+        maxent_lm.descend(scales, shares, known, tokens)
+    after = maxent_lm.chosen_log_probabilities(scales, shares, known, tokens)
     every = []
     for chosen in range(maxent_lm.CLASSES):
         history = maxent_lm.history_features(tokens)
-        logits = maxent_lm.class_logits(weights, history).astype(float)
+        logits = maxent_lm.class_logits(scales, shares, known, history).astype(float)
         every.append(logits[:, chosen] - np.log(np.exp(logits).sum(axis=1)))
     assert np.allclose(np.exp(every).sum(axis=0), 1, atol=1e-4)
     assert np.allclose(np.array(every)[tokens.classes, np.arange(len(after))], after, atol=1e-4)
     assert after.mean() > before.mean() + 1
 
 
+def test_each_of_many_histories_is_learned_whatever_the_blocks(spark, monkeypatch):
+    rng = random.Random(8)
+    follower = {f"{i}x": rng.choice(["on", "off"]) for i in range(60_000)}
+    other = {"on": "off", "off": "on"}
+    rows = []
+    for _ in range(3):
+        words = rng.sample(sorted(follower), len(follower))
+        rows += [(len(rows) + i, " ".join(f"{w} {follower[w]}" for w in words[i * 600:][:600]), True) for i in range(100)]
+    for i in range(20):
+        words = rng.sample(sorted(follower), 300)
+        rows += [(1000 + i, " ".join(f"{w} {follower[w]}" for w in words), False), (2000 + i, " ".join(f"{w} {other[follower[w]]}" for w in words), False)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, known boolean").repartition(8, "doc_id")
+    scores = {r.doc_id: r.score for r in maxent_lm.score_documents(documents, F.col("known")).collect()}
+    assert min(scores[1000 + i] - scores[2000 + i] for i in range(20)) > 0.5 * 300
+    monkeypatch.setattr(maxent_lm, "BLOCK_BYTES", 400_000)
+    again = {r.doc_id: r.score for r in maxent_lm.score_documents(documents, F.col("known")).collect()}
+    assert again.keys() == scores.keys() and np.allclose([again[i] for i in scores], list(scores.values()), rtol=1e-4)
+
+
 def test_page_evidence_is_fused(spark):
     documents = spark.createDataFrame([("en", "the cat and the dog " * 20), ("de", "der hund und die katze " * 20), (None, "x"), ("fr", None)], "lang string, text string")
     english, german = "<html lang='en'><p>the dog and the cat</p>", "<html lang=\"de-AT\"><p>die katze und der hund</p>"

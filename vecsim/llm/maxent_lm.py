@@ -1,14 +1,17 @@
-"""Language-model scores from a hashed maximum-entropy model with class-factored softmax.
+"""Language-model scores from a maximum-entropy model with class-factored softmax.
 
 A word's probability has two factors: its class given the words before it, and the word
-given its class.  The class factor is a softmax over hashed features of the history: the
+given its class.  The class factor is a softmax over features of the history: the
 previous word, the previous two, the word before the previous one (a skip), and pairs of
 earlier classes.  A word's class follows from its ending, so unseen words have one too.
 The word factor has a single feature per word, whose maximum-entropy solution is the
 word's share of its class, with add-one smoothing; all unseen words of a class are one event.
 
-Feature weights are trained by gradient steps where the documents lie; each round averages
-the tasks' weights.  Word counts are exact and cover all training documents.
+Every history of the training texts has a bucket with exact counts of the classes that
+followed it, so what the model knows grows with the corpus.  A class seen after a history
+adds to its logit the logarithm of how far the count exceeds the class's general share,
+times a scale for the kind of history and how often it occurred.  Only these few scales
+are trained by gradient steps, each token being predicted without its own count.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,13 +29,21 @@ from vecsim.llm.common import batches_of_text, stored
 from vecsim.llm.rolling import RollingHash, mixed, runs
 
 CLASSES = 32
-BUCKET_BITS = 14
+KINDS = 5
+#: Bits of a bucket at most.  Smaller corpora use fewer, as ``bucket_bits`` says.
+BUCKET_BITS = 58
+#: Histories are grouped by the power of two of their count; the last group holds all from 2^12 on.
+SIZES = 13
+#: Occurrences of a history that its classes' general shares count for.
+PRIOR = 2
 #: Keeps exponentials of 32-bit floats finite; trained logits stay far below it.
 LOGIT_LIMIT = 60
 #: Small enough for a batch's class probabilities to stay in the processor's cache.
 BATCH_CHARS = 100_000
+#: Text whose words are cut and counted at once.
+PART_CHARS = 2_000_000
 #: Text per group of documents that is scored together with the counts of its words.
-BLOCK_BYTES = 24_000_000
+BLOCK_BYTES = 12_000_000
 END_WORD = np.uint64(0x5851F42D4C957F2D)
 IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
@@ -63,7 +75,12 @@ def tokens_of(texts: list[str]) -> Tokens:
     return Tokens(words, classes, firsts, lengths)
 
 
-def history_features(tokens: Tokens) -> list[np.ndarray]:
+def bucket_bits(corpus_bytes: int) -> int:
+    """Enough for about a hundred buckets per history of the corpus.  Only buckets in use are stored, at a cost that grows with the bits."""
+    return min(corpus_bytes.bit_length() + 5, BUCKET_BITS)
+
+
+def history_features(tokens: Tokens, bits: int = BUCKET_BITS) -> list[np.ndarray]:
     """Buckets of each kind of feature for every token; history before a text's start counts as 0."""
     position = np.arange(len(tokens.words)) - np.repeat(tokens.starts, tokens.lengths)
 
@@ -76,131 +93,225 @@ def history_features(tokens: Tokens) -> list[np.ndarray]:
     classes = [back(tokens.classes, n).astype(np.uint64) for n in (1, 2, 3, 4)]
     size = np.uint64(CLASSES)
     kinds = [one, one * np.uint64(3) + two, two + np.uint64(1), classes[0] * size + classes[1], classes[2] * size + classes[3]]
-    shift = np.uint64(64 - BUCKET_BITS)
-    return [(mixed(k * np.uint64(0x9E3779B97F4A7C15) + np.uint64(i + 1)) >> shift).astype(np.uint16) for i, k in enumerate(kinds)]
+    shift = np.uint64(64 - bits)
+    return [mixed(k * np.uint64(0x9E3779B97F4A7C15) + np.uint64(i + 1)) >> shift for i, k in enumerate(kinds)]
+
+
+@dataclass
+class Counts:
+    """Class counts of one kind of history: sorted keys, each a bucket times ``CLASSES`` plus a class, and their counts."""
+
+    keys: np.ndarray
+    n: np.ndarray
+
+    def of(self, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of all entries of the sorted distinct ``buckets``, and for each the place of its bucket."""
+        low = np.searchsorted(self.keys, buckets * np.uint64(CLASSES))
+        many = np.searchsorted(self.keys, (buckets + np.uint64(1)) * np.uint64(CLASSES)) - low
+        owner = np.repeat(np.arange(len(buckets)), many)
+        return np.arange(len(owner)) + np.repeat(low - np.cumsum(many) + many, many), owner
+
+
+def added(parts: list[Counts]) -> Counts:
+    """The sum of several counts, without entries that are 0."""
+    keys, n = np.concatenate([p.keys for p in parts]), np.concatenate([p.n for p in parts])
+    order = np.argsort(keys, kind="stable")
+    keys, n = keys[order], n[order]
+    first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    n = np.add.reduceat(n, first) if len(first) else n
+    return Counts(keys[first][n > 0], n[n > 0])
+
+
+def marked_keys(tokens: Tokens, used: np.ndarray, bits: int = BUCKET_BITS) -> list[np.ndarray]:
+    """For each kind of history, every token's key with its training mark as the lowest bit."""
+    own = tokens.classes.astype(np.uint64)
+    return [(b * np.uint64(CLASSES) + own) << np.uint64(1) | used.astype(np.uint64) for b in history_features(tokens, bits)]
+
+
+def counted(marked: list[np.ndarray]) -> Counts:
+    """Training counts of all keys, also of those that only other texts hold."""
+    marked = np.sort(np.concatenate(marked))
+    keys = marked >> np.uint64(1)
+    first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    return Counts(keys[first], np.add.reduceat((marked & np.uint64(1)).astype(np.int64), first))
+
+
+def packed(counts: Counts) -> bytes:
+    """Steps between the keys, then the counts, each with bytes of equal weight side by side, compressed."""
+    columns = np.diff(counts.keys, prepend=np.uint64(0)), counts.n.astype(np.uint64)
+    return zstandard.compress(b"".join(c.view(np.uint8).reshape(-1, 8).T.tobytes() for c in columns), 1)
+
+
+def unpacked(data: bytes) -> Counts:
+    steps, n = (np.ascontiguousarray(half.T).view(np.uint64).ravel() for half in np.frombuffer(zstandard.decompress(data), np.uint8).reshape(2, 8, -1))
+    return Counts(np.cumsum(steps, dtype=np.uint64), n.astype(np.int64))
+
+
+def count_group(n: np.ndarray) -> np.ndarray:
+    return np.minimum(np.log2(np.maximum(n, 1)).astype(np.int64), SIZES - 1)
 
 
-def class_logits(weights: np.ndarray, features: list[np.ndarray]) -> np.ndarray:
-    """Unnormalised log-probability of every class for every token, within ``LOGIT_LIMIT``; the last weight row is the bias."""
-    logits = np.take(weights, features[0], axis=0)
-    row = np.empty_like(logits)
-    for f in features[1:]:
-        logits += np.take(weights, f, axis=0, out=row, mode="clip")
-    logits += weights[-1]
-    return np.clip(logits, -LOGIT_LIMIT, LOGIT_LIMIT, out=logits)
+def evidence(counts: Counts, buckets: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per distinct bucket the unscaled weight of every class and the total count; and each token's place among them."""
+    distinct, inverse = np.unique(buckets, return_inverse=True)
+    place, owner = counts.of(distinct)
+    classes, n = (counts.keys[place] % np.uint64(CLASSES)).astype(np.int64), counts.n[place]
+    rows = np.zeros((len(distinct), CLASSES), np.float32)
+    rows[owner, classes] = np.log1p(n / (PRIOR * shares[classes]))
+    return rows, np.bincount(owner, n, len(distinct)), inverse
 
 
-def chosen_log_probabilities(weights: np.ndarray, tokens: Tokens) -> np.ndarray:
+def class_logits(scales: np.ndarray, shares: np.ndarray, known: list[Counts], features: list[np.ndarray]) -> np.ndarray:
+    """Unnormalised log-probability of every class for every token, up to ``LOGIT_LIMIT``."""
+    logits = np.tile(np.log(shares).astype(np.float32), (len(features[0]), 1))
+    for scale, counts, buckets in zip(scales, known, features, strict=True):
+        rows, total, inverse = evidence(counts, buckets, shares)
+        rows *= scale[count_group(total)].astype(np.float32)[:, None]
+        logits += np.take(rows, inverse, axis=0)
+    return np.minimum(logits, LOGIT_LIMIT, out=logits)
+
+
+def chosen_log_probabilities(scales: np.ndarray, shares: np.ndarray, known: list[Counts], tokens: Tokens, bits: int = BUCKET_BITS) -> np.ndarray:
     """Log-probability of every token's own class."""
-    logits = class_logits(weights, history_features(tokens))
+    logits = class_logits(scales, shares, known, history_features(tokens, bits))
     own = logits[np.arange(len(logits)), tokens.classes]
     return own - np.log(np.exp(logits, out=logits) @ np.ones(CLASSES, np.float32))
 
 
-def bucket_sums(slope: np.ndarray, bucket: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct buckets, their numbers of rows, and the sums of their rows.
-
-    Buckets with equally many rows lie side by side, so one array operation adds up all of them.
-    """
-    counts = np.bincount(bucket, minlength=1 << BUCKET_BITS)
-    used = np.flatnonzero(counts)
-    used = used[np.argsort(counts[used], kind="stable")]
-    place = np.empty(len(counts), np.uint16)
-    place[used] = np.arange(len(used))
-    rows = np.take(slope, np.argsort(place[bucket], kind="stable"), axis=0)
-    sums = np.empty((len(used), slope.shape[1]), slope.dtype)
-    row = group = 0
-    for size, many in zip(*(x.tolist() for x in np.unique(counts[used], return_counts=True)), strict=True):
-        block, out = rows[row : row + size * many].reshape(many, size, -1), sums[group : group + many]
-        if size <= many:
-            out[:] = block[:, 0]
-            for i in range(1, size):
-                out += block[:, i]
-        else:
-            np.add.reduce(block, axis=1, out=out)
-        row, group = row + size * many, group + many
-    return used, counts[used], sums
-
-
-def descend(weights: np.ndarray, tokens: Tokens, rate: float) -> None:
-    """One gradient step on a batch of texts, in place.  A bucket moves by its mean slope."""
-    features = history_features(tokens)
-    slope = class_logits(weights, features)
-    np.exp(slope, out=slope)
-    slope *= np.repeat(-1 / (slope @ np.ones(CLASSES, np.float32)), CLASSES).reshape(slope.shape)
-    slope[np.arange(len(slope)), tokens.classes] += 1
-    for bucket in features:
-        ids, count, sums = bucket_sums(slope, bucket)
-        sums *= (rate / (count + 5)).astype(np.float32)[:, None]
-        weights[ids] += sums
-    weights[-1] += np.float32(rate / len(slope)) * (np.ones(len(slope), np.float32) @ slope)
-
-
-def _train(shared, rate: float):
+def descend(scales: np.ndarray, shares: np.ndarray, known: list[Counts], tokens: Tokens) -> None:
+    """One step on a batch of counted texts, in place.  Each token is predicted from the counts without itself."""
+    every, own = np.arange(len(tokens.words)), tokens.classes
+    logits, kinds = np.tile(np.log(shares).astype(np.float32), (len(every), 1)), []
+    for scale, counts, buckets in zip(scales, known, history_features(tokens), strict=True):
+        rows, total, inverse = evidence(counts, buckets, shares)
+        values, group = np.take(rows, inverse, axis=0), count_group(total[inverse] - 1)
+        seen = np.expm1(values[every, own].astype(float)) * PRIOR * shares[own]
+        values[every, own] = np.log1p(np.maximum(np.rint(seen) - 1, 0) / (PRIOR * shares[own]))
+        logits += values * scale[group].astype(np.float32)[:, None]
+        kinds.append((values, group))
+    ones = np.ones(CLASSES, np.float32)
+    chance = np.exp(np.minimum(logits, LOGIT_LIMIT, out=logits), out=logits)
+    chance *= (1 / (chance @ ones))[:, None]
+    for scale, (values, group) in zip(scales, kinds, strict=True):
+        part = chance * values
+        mean = part @ ones
+        spread = np.einsum("ij,ij->i", part, values) - mean * mean
+        # The kinds move at once, so each takes its share of the full step.
+        scale += np.bincount(group, values[every, own] - mean, SIZES) / (KINDS * np.bincount(group, spread, SIZES) + 100)
+
+
+def _train(shares: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, seen = shared.value.copy(), 0
+        scales, seen = np.full((KINDS, SIZES), 1 / KINDS), 0
         for batch in batches:
             texts = [t or "" for t in batch.column("text").to_pylist()]
-            for part in batches_of_text(texts, BATCH_CHARS):
+            for part in batches_of_text(texts, PART_CHARS):
                 tokens = tokens_of(texts[part])
-                descend(weights, tokens, rate)
+                known = [counted([m]) for m in marked_keys(tokens, np.ones(len(tokens.words), bool))]
+                for few in batches_of_text(texts[part], BATCH_CHARS):
+                    descend(scales, shares, known, tokens_of(texts[part][few]))
                 seen += len(tokens.words)
         if seen:
-            yield pa.RecordBatch.from_pydict({"weights": [weights.tobytes()], "seen": [seen]})
+            yield pa.RecordBatch.from_pydict({"scales": [(scales * seen).ravel().tolist()], "seen": [seen]})
     return run
 
 
-def fit_class_weights(training: DataFrame, rounds: int = 2, rate: float = 1.0) -> np.ndarray:
-    """Train the class factor on all texts: each round, every task descends over its texts and the results are averaged.
+def fit_scales(training: DataFrame, shares: np.ndarray) -> np.ndarray:
+    """Train the scale of each kind of history and count on all texts: every task descends over its texts, and the results are averaged.
 
-    The weights have a fixed size (2 MB) and are summed in a tree across executors.
-    Without texts all classes are equally likely.
+    The scales are a few dozen numbers at any corpus size; what the histories predict is in their counts.
     """
-    context = training.sparkSession.sparkContext
-    weights = np.zeros(((1 << BUCKET_BITS) + 1, CLASSES), np.float32)
-    for turn in range(rounds):
-        shared = context.broadcast(weights)
-        trained = training.select("text").mapInArrow(_train(shared, rate / (1 + turn)), "weights binary, seen long")
-        parts = trained.rdd.map(lambda r: (np.frombuffer(r.weights, np.float32) * np.float64(r.seen), r.seen))
-        zero = (np.zeros(weights.size), 0)
-        total, seen = parts.treeAggregate(zero, lambda a, b: (a[0] + b[0], a[1] + b[1]), lambda a, b: (a[0] + b[0], a[1] + b[1]))
-        if seen:
-            weights = (total / seen).astype(np.float32).reshape(weights.shape)
-    return weights
-
-
-def _block_words(table: pa.Table) -> pa.Table:
-    """Distinct words of a block with their class and their count in its training texts."""
-    texts, training = table.column("text").to_pylist(), np.array(table.column("training").to_pylist(), bool)
-    parts = []
-    for part in batches_of_text(texts, 20 * BATCH_CHARS):
-        tokens = tokens_of(texts[part])
-        used = np.repeat(training[part], tokens.lengths)
-        words, first, inverse = np.unique(tokens.words, return_index=True, return_inverse=True)
-        parts.append((words, tokens.classes[first], np.bincount(inverse, used, len(words))))
-    words, classes, counts = (np.concatenate(x) for x in zip(*parts, strict=True))
-    distinct, first, inverse = np.unique(words, return_index=True, return_inverse=True)
-    counts = np.bincount(inverse, counts, len(distinct)).astype(np.int64)
-    block = np.full(len(distinct), table.column("block")[0].as_py(), np.int64)
-    return pa.table({"block": block, "word": distinct.view(np.int64), "class": classes[first].astype(np.int32), "n": counts})
-
-
-def _score(shared):
+    trained = training.select("text").mapInArrow(_train(shares), "scales array<double>, seen long")
+    sums = trained.agg(F.sum("seen"), *(F.sum(F.col("scales")[i]) for i in range(KINDS * SIZES))).first()
+    return np.array(sums[1:]).reshape(KINDS, SIZES) / sums[0] if sums[0] else np.full((KINDS, SIZES), 1 / KINDS)
+
+
+def _block_counts(ranges: int, bits: int):
+    """Words and histories of a block with their counts in its training texts.
+
+    A row is either a distinct word with its class, or the packed class counts of the
+    histories of one kind in one of ``ranges`` equal ranges of buckets.
+    """
+    def run(table: pa.Table) -> pa.Table:
+        texts, training = table.column("text").to_pylist(), np.array(table.column("training").to_pylist(), bool)
+        parts, marked = [], []
+        for part in batches_of_text(texts, PART_CHARS):
+            tokens = tokens_of(texts[part])
+            used = np.repeat(training[part], tokens.lengths)
+            words, first, inverse = np.unique(tokens.words, return_index=True, return_inverse=True)
+            parts.append((words, tokens.classes[first], np.bincount(inverse, used, len(words))))
+            marked.append(marked_keys(tokens, used, bits))
+        words, classes, counts = (np.concatenate(x) for x in zip(*parts, strict=True))
+        distinct, first, inverse = np.unique(words, return_index=True, return_inverse=True)
+        counts = np.bincount(inverse, counts, len(distinct)).astype(np.int64)
+        rows = []
+        for kind in range(KINDS):
+            found = counted([keys.pop(0) for keys in marked])
+            place = _range_of(found.keys, ranges, bits)
+            cuts = np.flatnonzero(np.diff(place, prepend=-1, append=-1))
+            rows += [(kind, int(place[a]), packed(Counts(found.keys[a:b], found.n[a:b]))) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        block = table.column("block")[0].as_py()
+        kinds, places, entries = zip(*rows, strict=True)
+        no_word, no_range = [None] * len(rows), len(distinct)
+        return pa.table({
+            "block": np.full(len(distinct) + len(rows), block, np.int64),
+            "word": pa.concat_arrays([pa.array(distinct.view(np.int64)), pa.array(no_word, pa.int64())]),
+            "class": pa.concat_arrays([pa.array(classes[first].astype(np.int32)), pa.array(no_word, pa.int32())]),
+            "n": pa.concat_arrays([pa.array(counts), pa.array(no_word, pa.int64())]),
+            "kind": pa.concat_arrays([pa.nulls(no_range, pa.int32()), pa.array(kinds, pa.int32())]),
+            "range": pa.concat_arrays([pa.nulls(no_range, pa.int64()), pa.array(places, pa.int64())]),
+            "entries": pa.concat_arrays([pa.nulls(no_range, pa.binary()), pa.array(entries, pa.binary())])})
+    return run
+
+
+def _range_of(keys: np.ndarray, ranges: int, bits: int) -> np.ndarray:
+    """Which of the equal ranges of buckets each key lies in."""
+    width = -(-(1 << bits) // ranges) * CLASSES
+    return (keys // np.uint64(width)).astype(np.int64)
+
+
+def _counts_elsewhere(table: pa.Table) -> pa.Table:
+    """For each block of a range, what the other blocks' training texts add to the histories it holds."""
+    rows = [unpacked(x) for x in table.column("entries").to_pylist()]
+    total, out = added(rows), []
+    for own in rows:
+        place, _ = total.of(np.unique(own.keys // np.uint64(CLASSES)))
+        keys, n = total.keys[place], total.n[place]
+        trained = own.n > 0
+        n[np.searchsorted(keys, own.keys[trained])] -= own.n[trained]
+        out.append(packed(Counts(keys[n > 0], n[n > 0])))
+    return pa.table({"block": table.column("block"), "kind": table.column("kind"), "entries": pa.array(out, pa.binary())})
+
+
+def _score(shared, bits: int):
     def run(documents: pa.Table, dictionary: pa.Table) -> pa.Table:
-        weights, class_total, all_tokens, all_words = shared.value
-        words = dictionary.column("word").to_numpy().view(np.uint64)
+        scales, class_total, all_tokens, all_words = shared.value
+        is_word = dictionary.column("word").is_valid()
+        listed, elsewhere = dictionary.filter(is_word), dictionary.filter(dictionary.column("word").is_null())
+        words = listed.column("word").to_numpy().view(np.uint64)
         order = np.argsort(words)
-        words, counts = words[order], dictionary.column("n").to_numpy()[order]
+        words, counts = words[order], listed.column("n").to_numpy()[order]
         texts, out = documents.column("text").to_pylist(), []
+        training = np.array(documents.column("training").to_pylist(), bool)
+        marked = []
+        for part in batches_of_text(texts, PART_CHARS):
+            tokens = tokens_of(texts[part])
+            marked.append(marked_keys(tokens, np.repeat(training[part], tokens.lengths), bits))
+        known = [[counted([keys.pop(0) for keys in marked])] for _ in range(KINDS)]
+        for kind, entries in zip(elsewhere.column("kind").to_pylist(), elsewhere.column("entries"), strict=True):
+            known[kind].append(unpacked(entries.as_py()))
+        known = [added(known.pop(0)) for _ in range(KINDS)]
+        shares = class_total / class_total.sum()
         for part in batches_of_text(texts, BATCH_CHARS):
             tokens = tokens_of(texts[part])
             count = counts[np.searchsorted(words, tokens.words)]
             base = np.log10((count + 1) / (all_tokens + all_words + 1))
-            model = chosen_log_probabilities(weights, tokens) / np.log(10) + np.log10((count + 1) / class_total[tokens.classes])
+            chosen = chosen_log_probabilities(scales, shares, known, tokens, bits)
+            model = chosen / np.log(10) + np.log10((count + 1) / class_total[tokens.classes])
             out.append([tokens.lengths, *(np.add.reduceat(x, tokens.starts) for x in ((count > 0).astype(np.int64), base, model))])
-        lengths, known, base, model = (np.concatenate(x) for x in zip(*out, strict=True)) if out else (np.zeros(0),) * 4
+        lengths, known_words, base, model = (np.concatenate(x) for x in zip(*out, strict=True))
         return pa.table({"doc_id": documents.column("doc_id"), "training": documents.column("training"), "n_tokens": lengths.astype(np.int64),
-                         "n_known": known.astype(np.int64), "train_tokens": np.full(len(lengths), all_tokens, np.int64),
+                         "n_known": known_words.astype(np.int64), "train_tokens": np.full(len(lengths), all_tokens, np.int64),
                          "base_score": base.astype(float), "score": model.astype(float)})
     return run
 
@@ -215,17 +326,22 @@ def score_documents(documents: DataFrame, training: Column) -> DataFrame:
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), training.alias("training"))
     size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    blocks = max(1, -(-size // BLOCK_BYTES))
+    blocks, bits = max(1, -(-size // BLOCK_BYTES)), bucket_bits(size)
     placed = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(blocks)))
-    by_block = stored(placed.groupBy("block").applyInArrow(_block_words, "block long, word long, class int, n long"), "language_model", "words")
-    counts = stored(by_block.groupBy("word").agg(F.min("class").alias("class"), F.sum("n").alias("n")), "language_model", "counts")
+    by_block = stored(placed.groupBy("block").applyInArrow(
+        _block_counts(-(-blocks // 2), bits), "block long, word long, class int, n long, kind int, range long, entries binary"), "language_model", "blocks")
+    block_words = by_block.where("word is not null")
+    counts = stored(block_words.groupBy("word").agg(F.min("class").alias("class"), F.sum("n").alias("n")), "language_model", "counts")
     totals = counts.where("n > 0").groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()
     class_total = np.ones(CLASSES)
     for row in totals:
         class_total[row["class"]] += row.n + row.words
-    weights = fit_class_weights(texts.where("training"))
-    model = (weights, class_total, sum(r.n for r in totals), sum(r.words for r in totals))
+    scales = fit_scales(texts.where("training"), class_total / class_total.sum())
+    model = (scales, class_total, sum(r.n for r in totals), sum(r.words for r in totals))
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    dictionary = by_block.select("block", "word").join(counts.select("word", "n"), "word").select("block", "word", "n")
-    return placed.groupBy("block").cogroup(dictionary.groupBy("block")).applyInArrow(
-        _score(shared), "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    dictionary = block_words.select("block", "word").join(counts.select("word", "n"), "word").select("block", "word", "n")
+    elsewhere = (by_block.where("word is null").select("block", "kind", "range", "entries").groupBy("kind", "range")
+                 .applyInArrow(_counts_elsewhere, "block long, kind int, entries binary"))
+    needed = dictionary.unionByName(elsewhere, allowMissingColumns=True)
+    return placed.groupBy("block").cogroup(needed.groupBy("block")).applyInArrow(
+        _score(shared, bits), "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
