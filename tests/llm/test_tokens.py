@@ -75,6 +75,13 @@ def test_archives_round_trip(spark):
     assert warc.read_archives(warc.write_archives(table.limit(0))).count() == 0
 
 
+def test_pages_that_repeat_an_id_keep_each_payload(spark):
+    pages = [(1, "x", "<p>a</p>"), (2, "x", "<p>bb</p>"), (5, "x", "<p>a</p>"), (5, "x", "<p>bb</p>"), (5, "x", "<p>ccc</p>")]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    got = sorted((r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in warc.read_archives(warc.write_archives(table)).collect())
+    assert got == [(1, 8, "response", None), (2, 9, "response", None), (5, 8, "revisit", 1), (5, 9, "revisit", 2), (5, 10, "response", None)]
+
+
 def test_archive_keeps_whole_payloads():
     payloads = [hashlib.sha256(str(i).encode()).digest() * i + b"\r\n\r\n" for i in range(300)]
     records = [warc.record(i, "http://a.example", p, None, "2026-01-01T00:00:00Z") for i, p in enumerate(payloads)]

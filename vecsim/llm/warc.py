@@ -20,7 +20,7 @@ from urllib.parse import quote
 import pyarrow as pa
 import zstandard
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vecsim.llm.common import stored
@@ -117,14 +117,18 @@ def _write(folder: str, date: str):
     return run
 
 
-def first_holders(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
-    """``(page_id, refers_to)`` for pages whose payload, of at least ``least_bytes``, a smaller page id holds."""
+def _payload_key() -> list[Column]:
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    digests = pages.select("page_id", F.sha1(payload).alias("digest"), F.octet_length(payload).alias("bytes")).where(F.col("bytes") >= least_bytes)
+    return [F.sha1(payload).alias("digest"), F.octet_length(payload).alias("bytes")]
+
+
+def first_holders(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
+    """``(page_id, digest, bytes, refers_to)`` for pages whose payload, of at least ``least_bytes``, a smaller page id holds."""
+    digests = pages.select("page_id", *_payload_key()).where(F.col("bytes") >= least_bytes)
     # Only payloads held more than once take part in the join; a payload held by very many pages
     # is one row on this side, so that the other side can be split.
     first = digests.groupBy("digest", "bytes").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    return digests.join(first, ["digest", "bytes"]).where("page_id > refers_to").select("page_id", "refers_to").distinct()
+    return digests.join(first, ["digest", "bytes"]).where("page_id > refers_to").select("page_id", "digest", "bytes", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, least_bytes: int = 0, date: str | None = None) -> DataFrame:
@@ -132,11 +136,11 @@ def write_archives(pages: DataFrame, least_bytes: int = 0, date: str | None = No
 
     Of the pages with an equal payload the smallest id is the response and the
     others revisit it.  Null html counts as an empty payload.  Rows that repeat an
-    id get a record each, of the same type.  Pages without an id are responses.
+    id get a record each, judged by their own payload.  Pages without an id are responses.
     ``date`` is the archiving time, by default now.
     """
     date = date or datetime.datetime.now(datetime.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    rows = pages.select("page_id", "url", "html").join(first_holders(pages, least_bytes), "page_id", "left")
+    rows = pages.select("page_id", "url", "html", *_payload_key()).join(first_holders(pages, least_bytes), ["page_id", "digest", "bytes"], "left")
     folder = run_folder(pages.sparkSession, "archives")
     return stored(rows.mapInArrow(_write(folder, date), "path string, n_records long"), "archives", "files")
 
