@@ -5,14 +5,17 @@ import io
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from vecsim.llm import bpe, packed_tokens, warc
+from vecsim.llm.common import in_id_order
 
 
 @pytest.fixture(scope="module")
@@ -88,5 +91,13 @@ def test_archive_keeps_whole_payloads():
     assert [p for _, _, p in warc.read_archive(io.BytesIO(warc.archive_bytes(records)))] == payloads
 
 
+def test_ranges_stay_even_with_clustered_and_far_ids(spark):
+    ids = [None, *range(1000), *range(10**12, 10**12 + 1000), 4 * 10**18]
+    rows = in_id_order(spark.createDataFrame([(i,) for i in ids], "id long"), "id", F.lit(1), target=100).collect()
+    ranges = Counter(r.range for r in rows)
+    assert len(rows) == len(ids) and max(ranges.values()) <= 200
+    assert [r.id for r in sorted(rows, key=lambda r: (r.range, r.id is not None, r.id))] == ids
+
+
 def test_definitions_come_from_the_tokenizer_folder():
     assert bpe.read_definition(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")) == bpe.read_definition()

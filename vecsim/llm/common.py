@@ -52,14 +52,30 @@ def in_id_order(df: DataFrame, id_column: str, size: Column, target: int = 32_00
     Adds ``range``, which ascends with the ids.  With ``borrow_next`` the last row of
     each range is followed by a copy of the next range's first row (after the last
     range: the first range's), marked by ``borrowed``.  Rows without an id come first.
-    Only a histogram of at most 20,000 equal-width id intervals reaches the driver.
+    Only a histogram of id intervals reaches the driver: 20,000 of equal width, of which
+    those with too many rows are divided and counted again, so uneven ids are dealt evenly too.
     """
     spark = df.sparkSession
     low, high = df.agg(F.min(id_column), F.max(id_column)).first()
     low, high = (0, 0) if low is None else (low, high)
     width = -(-(high - low + 1) // 20_000)
     slot = F.coalesce(F.floor((F.col(id_column) - F.lit(low)) / width), F.lit(-1))
-    sizes = df.groupBy(slot.alias("slot")).agg(F.sum(size).alias("size"), F.min(id_column).alias("first")).collect()
+    placed = df.withColumn("slot", slot)
+    while True:
+        sizes = placed.groupBy("slot").agg(F.sum(size).alias("size"), F.min(id_column).alias("first"), F.max(id_column).alias("last")).collect()
+        most = max(target, sum(r.size for r in sizes) // 10_000)
+        large = sum(r.size > most and r.first != r.last for r in sizes)
+        if not large:
+            break
+        cuts, begin = [], 0
+        for row in sorted(sizes, key=lambda r: r.slot):
+            parts = max(2, 20_000 // large) if row.size > most and row.first != row.last else 1
+            first, last = (0, 0) if row.first is None else (row.first, row.last)
+            cuts.append((row.slot, begin, first, -(-(last - first + 1) // parts)))
+            begin += parts
+        divided = spark.createDataFrame(cuts, "slot long, begin long, low long, width long")
+        inner = F.coalesce(F.floor((F.col(id_column) - F.col("low")) / F.col("width")), F.lit(0))
+        placed = placed.join(F.broadcast(divided), "slot").select(*df.columns, (F.col("begin") + inner).alias("slot"))
     slots, firsts, filled = [], [], target
     for row in sorted(sizes, key=lambda r: r.slot):
         if filled >= target:
@@ -69,7 +85,7 @@ def in_id_order(df: DataFrame, id_column: str, size: Column, target: int = 32_00
         filled += row.size
     numbered = spark.createDataFrame(
         [(s, r, firsts[r], (r - 1) % len(firsts)) for s, r in slots], "slot long, range int, first long, previous int")
-    placed = df.withColumn("slot", slot).join(F.broadcast(numbered), "slot").drop("slot")
+    placed = placed.join(F.broadcast(numbered), "slot").drop("slot")
     if borrow_next:
         own = F.struct("range", F.lit(False).alias("borrowed"))
         lent = F.struct(F.col("previous").alias("range"), F.lit(True).alias("borrowed"))
