@@ -40,6 +40,24 @@ def test_hits_equal_brute_force(spark, odd_documents, odd_texts, no_documents):
     assert {r.n_hit for r in decontaminate.benchmark_hits(odd_documents, benchmark.limit(0)).collect()} == {0}
 
 
+def test_single_words_are_matched_without_their_document(spark, odd_documents, odd_texts, monkeypatch):
+    plans, store = {}, decontaminate.stored
+
+    def noted(df, job, name="table", partition_by=None):
+        plans[name] = df._jdf.queryExecution().optimizedPlan()
+        return store(df, job, name, partition_by)
+
+    def outputs(node):
+        children = node.children()
+        return [node.output().mkString(" "), *(o for i in range(children.size()) for o in outputs(children.apply(i)))]
+
+    monkeypatch.setattr(decontaminate, "stored", noted)
+    benchmark = spark.createDataFrame([(1, dict(odd_texts)[20])], "item_id long, text string")
+    assert [r.doc_id for r in decontaminate.benchmark_hits(odd_documents, benchmark).collect() if r.n_hit] == [20]
+    by_word = [o for o in outputs(plans["found"]) if "position#" in o]
+    assert by_word and not any("words#" in o.replace("n_words#", "") or "plain#" in o for o in by_word)
+
+
 @pytest.fixture(scope="module")
 def tables(spark, odd_texts, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("corpus"))

@@ -43,6 +43,17 @@ def benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
             .select("item_id", F.slice("words", F.col("start"), F.lit(window_words)).alias("window")).distinct())
 
 
+def candidates(texts: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """``doc_id, text_key, start, end, window``: where windows fit into documents by their rarest word.
+
+    Only single words take part in the join, so what it moves is in proportion to the texts.
+    """
+    start, size = F.col("position") - F.col("offset"), F.size("window")
+    return (texts.select("doc_id", "text_key", "n_words", F.posexplode(F.split("plain", " ")).alias("position", "word"))
+            .join(prefixes, "word").where((start >= 0) & (start + size <= F.col("n_words")))
+            .select("doc_id", "text_key", start.alias("start"), (start + size).alias("end"), "window"))
+
+
 def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
     """Per row of ``documents``: words, words inside benchmark windows, and the items found.
 
@@ -69,15 +80,14 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window_words: int
         F.min(F.struct(F.coalesce("count", F.lit(0)).alias("uses"), "word", "offset")).alias("rarest"))
     prefixes = stored(ranked.where("rarest.uses > 0").select("window", "rarest.word", "rarest.offset"), "decontaminate", "prefixes")
 
-    size = F.size("window")
-    start = F.col("position") - F.col("offset")
+    possible = candidates(texts, _bounded(prefixes, n_windows)).groupBy("doc_id", "text_key").agg(
+        F.collect_set(F.struct("start", "end", "window")).alias("possible")).select(
+        F.col("doc_id").alias("in_id"), F.col("text_key").alias("in_key"), "possible")
+    holds = F.filter("possible", lambda p: F.slice("words", p.start + 1, p.end - p.start) == p.window)
     found = (
-        texts.select("doc_id", "text_key", "n_words", F.split("plain", " ").alias("words"))
-        .select("doc_id", "text_key", "n_words", "words", F.posexplode("words").alias("position", "word"))
-        .join(_bounded(prefixes, n_windows), "word")
-        .where((start >= 0) & (start + size <= F.col("n_words")))
-        .where(F.slice("words", start + 1, size) == F.col("window"))
-        .select("doc_id", "text_key", start.alias("start"), (start + size).alias("end"), "window")
+        texts.select("doc_id", "text_key", "plain").join(possible, F.col("doc_id").eqNullSafe(F.col("in_id")) & (F.col("text_key") == F.col("in_key")))
+        .select("doc_id", "text_key", "possible", F.split("plain", " ").alias("words"))
+        .select("doc_id", "text_key", F.explode(holds).alias("hit")).select("doc_id", "text_key", "hit.*")
     )
     found = stored(found.distinct(), "decontaminate", "found")
 
