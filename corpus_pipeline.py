@@ -30,21 +30,34 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(quality.quality(docs, model) >= GOOD_FROM)
 
 
+def _with_row_keys(docs: DataFrame) -> DataFrame:
+    """The rows with a ``row_key`` each, stored so that every later read sees the same keys."""
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "corpus_pipeline", "rows")
+
+
+def _by_row_key(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col("row_key").alias("doc_id"), "text")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group.
+    """Keep the document with the smallest id of each near-duplicate group, or one without an id if none has any.
 
-    Rows that repeat a kept id count as copies, and one of them stays.  Rows
-    without an id cannot be told apart by it and all stay.
+    Every row is judged by its own text, also where ids repeat or are missing.
     """
-    groups = simhash.near_duplicate_groups(docs.where("doc_id is not null"), shingle_words=4, radius=4)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionAll(docs.where("doc_id is null"))
+    rows = _with_row_keys(docs)
+    groups = simhash.near_duplicate_groups(_by_row_key(rows), shingle_words=4, radius=4)
+    ids = rows.select("row_key", F.col("doc_id").alias("own_id"))
+    members = groups.select(F.col("doc_id").alias("row_key"), "component_id").join(ids, "row_key")
+    first = F.min(F.struct(F.col("own_id").isNull(), "own_id", "row_key"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first.row_key")
+    return rows.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark passage; rows that share such a document's id go with it."""
-    hits = decontaminate.benchmark_hits(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), window_words=10)
-    return docs.join(hits.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti")
+    """Drop the documents that hold a benchmark passage, each row judged by its own text."""
+    rows = _with_row_keys(docs)
+    hits = decontaminate.benchmark_hits(_by_row_key(rows), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), window_words=10)
+    return rows.join(hits.where("n_hit > 0").select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").select(docs.columns)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

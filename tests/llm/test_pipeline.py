@@ -79,6 +79,16 @@ def test_each_stage_takes_odd_and_empty_tables(spark, tables):
 def test_pipeline_keeps_one_clean_copy(spark, tables, odd_texts):
     got = [r.doc_id for r in corpus_pipeline.run(spark, tables).collect()]
     named = [i for i in got if i is not None]
-    assert len(named) == len(set(named)) and got.count(None) == 2
+    assert len(named) == len(set(named)) and got.count(None) == 1  # the other one is an empty text, as document 10 is
     assert 13 in named and not {14, 20} & set(named)
     assert set(range(21, 31)) <= set(named)
+
+
+def test_rows_without_own_id_are_judged_by_their_text(spark, tables, odd_texts):
+    texts = dict(odd_texts)
+    rows = [(None, texts[20]), (None, texts[22]), (None, texts[22]), (7, texts[20]), (7, texts[23]), (7, texts[24]), (8, texts[24])]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = corpus_pipeline.drop_contaminated(spark, documents, tables).collect()
+    assert sorted(map(str, clean)) == sorted(str(r) for r in documents.collect() if r.text != texts[20])
+    single = corpus_pipeline.drop_near_duplicates(spark, documents, tables).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in single) == sorted([(0, texts[22]), (7, texts[20]), (7, texts[23]), (7, texts[24])])
