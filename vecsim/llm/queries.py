@@ -7,13 +7,29 @@ and returns one row per document or page.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vecsim.llm import bpe, decontaminate, language_id, lz_fingerprint, maxent_lm, packed_tokens, quality, simhash, toxicity, warc
-from vecsim.llm.common import fold
+from vecsim.llm import (
+    bpe,
+    decontaminate,
+    exact_dedup,
+    language_id,
+    lz_fingerprint,
+    maxent_lm,
+    merkle,
+    packed_tokens,
+    prefix_trie,
+    quality,
+    simhash,
+    toxicity,
+    warc,
+)
+from vecsim.llm.common import fold, stored
 
 #: Closes each document in packed id files.
 END_ID = 2
@@ -98,3 +114,49 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
     return _table(spark, data_dir, "documents").select("doc_id", digests("text").alias("d")).select("doc_id", "d.*")
+
+
+def checked_manifest(documents: DataFrame) -> DataFrame:
+    """Manifest of ``documents`` by language, and whether the copy of each text in ``received_text`` still leads to its root."""
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    leaves = documents.select(
+        F.col("lang").alias("tree"), F.col("doc_id").alias("key"), merkle.leaf(*fields, F.col("text")).alias("leaf"),
+        F.struct("doc_id", merkle.leaf(*fields, F.col("received_text")).alias("received")).alias("row"))
+    proven = merkle.manifest(leaves).withColumn("folded_root", merkle.folded(F.col("row.received"), F.col("path")))
+    return proven.select("row.doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("path")), 256).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of equal texts of every document, and the document of each group that stays."""
+    return exact_dedup.exact_duplicates(_table(spark, data_dir, "documents"))
+
+
+def _list_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """SHA-256 of each node's comma-joined ids, whose parts follow each other in order."""
+    name, digest = None, None
+    for batch in batches:
+        for node, ids in zip(batch.column("node").to_pylist(), batch.column("ids").to_pylist(), strict=True):
+            if node == name:
+                digest.update(b"," + ids.encode())
+                continue
+            if name is not None:
+                yield pa.RecordBatch.from_pydict({"of": [name], "digest": [digest.hexdigest()]})
+            name, digest = node, hashlib.sha256(ids.encode())
+    if name is not None:
+        yield pa.RecordBatch.from_pydict({"of": [name], "digest": [digest.hexdigest()]})
+
+
+def conversation_prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every distinct start of the conversations, with the tokens that sharing it saves and a digest of the conversations that end there."""
+    trie = prefix_trie.prefix_trie(turns, conversations)
+
+    def joined(ids: str) -> Column:
+        return F.array_join(F.col(ids).cast("array<string>"), ",")
+
+    parts = trie.ends.select("node", "part", joined("conv_ids").alias("ids")).repartition("node").sortWithinPartitions("node", "part")
+    digests = stored(parts.select("node", "ids").mapInArrow(_list_digests, "of string, digest string"), "prefix_trie", "digests")
+    figures = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_words").alias("saved_tokens")]
+    own = trie.nodes.where("node is null").select(*figures, F.sha2(joined("ends"), 256).alias("ends_sha256"))
+    shared = trie.nodes.where("node is not null").join(digests, F.col("node") == F.col("of"), "left")
+    return own.unionAll(shared.select(*figures, F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("ends_sha256")))
