@@ -124,7 +124,9 @@ def manifest(leaves: DataFrame) -> DataFrame:
     ``row``, so repeated rows get neighbouring places.  ``row`` is handed through.  An empty
     table gives an empty result.
     """
-    placed = in_places(leaves.select("tree", "key", F.col("leaf").alias("node"), "row"), ["key", "node", "row"])
+    # Sorting reads its input twice; stored leaves spare it the texts.
+    hashed = stored(leaves.select("tree", "key", F.col("leaf").alias("node"), "row"), "merkle", "leaves")
+    placed = in_places(hashed, ["key", "node", "row"])
     rounds = _rise(placed.select("tree", "size", "position", "node", "row"))
     subroots = rounds[-1].select(F.lit(0).alias("tree"), _top().alias("node"), F.col("tree").alias("row"))
     trees = _rise(in_places(subroots, ["row"]))
