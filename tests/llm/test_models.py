@@ -81,7 +81,7 @@ def test_class_probabilities_sum_to_one_and_learn():
     tokens = maxent_lm.tokens_of(texts)
     shares = np.full(maxent_lm.CLASSES, 1 / maxent_lm.CLASSES)
     scales = np.zeros((maxent_lm.KINDS, maxent_lm.SIZES))
-    known = [maxent_lm.counted([m]) for m in maxent_lm.marked_keys(tokens, np.ones(len(tokens.words), bool))]
+    known = [maxent_lm.fitted(maxent_lm.counted([m]), shares) for m in maxent_lm.marked_keys(tokens, np.ones(len(tokens.words), bool))]
     before = maxent_lm.chosen_log_probabilities(scales, shares, known, tokens)
     for _ in range(20):
         maxent_lm.descend(scales, shares, known, tokens)

@@ -2,16 +2,17 @@
 
 A word's probability has two factors: its class given the words before it, and the word
 given its class.  The class factor is a softmax over features of the history: the
-previous word, the previous two, the word before the previous one (a skip), and pairs of
-earlier classes.  A word's class follows from its ending, so unseen words have one too.
+previous word, the word before it (a skip), the previous three classes, and an earlier pair.  A word's class
+follows from its ending, so unseen words have one too.
 The word factor has a single feature per word, whose maximum-entropy solution is the
 word's share of its class, with add-one smoothing; all unseen words of a class are one event.
 
-Every history of the training texts has a bucket with exact counts of the classes that
-followed it, so what the model knows grows with the corpus.  A class seen after a history
-adds to its logit the logarithm of how far the count exceeds the class's general share,
-times a scale for the kind of history and how often it occurred.  Only these few scales
-are trained by gradient steps, each token being predicted without its own count.
+Every pair of a history and a class that followed it in the training texts is a feature
+with a weight of its own, so what the model learns grows with the corpus.  The gradient of
+these weights depends on the texts only through counts.  The counts are summed over all
+blocks of texts, and each block then takes the same gradient steps for the histories it
+holds.  Histories of different kinds say similar things, so a scale for each kind and
+frequency of history is trained by gradient steps on texts that the weights have not seen.
 """
 
 from __future__ import annotations
@@ -29,13 +30,14 @@ from vecsim.llm.common import batches_of_text, stored
 from vecsim.llm.rolling import RollingHash, mixed, runs
 
 CLASSES = 32
-KINDS = 5
+KINDS = 4
 #: Bits of a bucket at most.  Smaller corpora use fewer, as ``bucket_bits`` says.
 BUCKET_BITS = 58
 #: Histories are grouped by the power of two of their count; the last group holds all from 2^12 on.
 SIZES = 13
-#: Occurrences of a history that its classes' general shares count for.
-PRIOR = 2
+#: Gradient steps for the weights, and the penalty on their squares.
+STEPS = 25
+PENALTY = 0.05
 #: Keeps exponentials of 32-bit floats finite; trained logits stay far below it.
 LOGIT_LIMIT = 60
 #: Small enough for a batch's class probabilities to stay in the processor's cache.
@@ -92,7 +94,7 @@ def history_features(tokens: Tokens, bits: int = BUCKET_BITS) -> list[np.ndarray
     one, two = back(tokens.words, 1), back(tokens.words, 2)
     classes = [back(tokens.classes, n).astype(np.uint64) for n in (1, 2, 3, 4)]
     size = np.uint64(CLASSES)
-    kinds = [one, one * np.uint64(3) + two, two + np.uint64(1), classes[0] * size + classes[1], classes[2] * size + classes[3]]
+    kinds = [one, two, (classes[0] * size + classes[1]) * size + classes[2], classes[2] * size + classes[3]]
     shift = np.uint64(64 - bits)
     return [mixed(k * np.uint64(0x9E3779B97F4A7C15) + np.uint64(i + 1)) >> shift for i, k in enumerate(kinds)]
 
@@ -104,6 +106,10 @@ class Counts:
     keys: np.ndarray
     n: np.ndarray
 
+    @property
+    def classes(self) -> np.ndarray:
+        return (self.keys % np.uint64(CLASSES)).astype(np.int64)
+
     def of(self, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions of all entries of the sorted distinct ``buckets``, and for each the place of its bucket."""
         low = np.searchsorted(self.keys, buckets * np.uint64(CLASSES))
@@ -151,42 +157,63 @@ def count_group(n: np.ndarray) -> np.ndarray:
     return np.minimum(np.log2(np.maximum(n, 1)).astype(np.int64), SIZES - 1)
 
 
-def evidence(counts: Counts, buckets: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per distinct bucket the unscaled weight of every class and the total count; and each token's place among them."""
+@dataclass
+class Weights(Counts):
+    """Class counts of one kind of history with the trained weight of each."""
+
+    weight: np.ndarray
+
+
+def fitted(counts: Counts, shares: np.ndarray) -> Weights:
+    """Train the weight of every history and class by gradient steps on the likelihood of the classes that followed.
+
+    Classes never seen after a history keep a weight of 0.  Steps are as long as the
+    likelihood's curvature allows at most, so they never overshoot.
+    """
+    buckets, share = counts.keys // np.uint64(CLASSES), shares[counts.classes]
+    owner = np.cumsum(np.diff(buckets, prepend=buckets[:1]) > 0)
+    total = np.bincount(owner, counts.n)
+    unseen, weight = 1 - np.bincount(owner, share), np.zeros(len(share))
+    for _ in range(STEPS):
+        grown = share * np.exp(weight)
+        expected = grown * (total / (unseen + np.bincount(owner, grown)))[owner]
+        weight += (counts.n - expected - PENALTY * weight) / (total[owner] / 2 + PENALTY)
+    return Weights(counts.keys, counts.n, weight.astype(np.float32))
+
+
+def evidence(known: Weights, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per distinct bucket the weight of every class and the total count; and each token's place among them."""
     distinct, inverse = np.unique(buckets, return_inverse=True)
-    place, owner = counts.of(distinct)
-    classes, n = (counts.keys[place] % np.uint64(CLASSES)).astype(np.int64), counts.n[place]
+    place, owner = known.of(distinct)
     rows = np.zeros((len(distinct), CLASSES), np.float32)
-    rows[owner, classes] = np.log1p(n / (PRIOR * shares[classes]))
-    return rows, np.bincount(owner, n, len(distinct)), inverse
+    rows[owner, (known.keys[place] % np.uint64(CLASSES)).astype(np.int64)] = known.weight[place]
+    return rows, np.bincount(owner, known.n[place], len(distinct)), inverse
 
 
-def class_logits(scales: np.ndarray, shares: np.ndarray, known: list[Counts], features: list[np.ndarray]) -> np.ndarray:
+def class_logits(scales: np.ndarray, shares: np.ndarray, known: list[Weights], features: list[np.ndarray]) -> np.ndarray:
     """Unnormalised log-probability of every class for every token, up to ``LOGIT_LIMIT``."""
     logits = np.tile(np.log(shares).astype(np.float32), (len(features[0]), 1))
-    for scale, counts, buckets in zip(scales, known, features, strict=True):
-        rows, total, inverse = evidence(counts, buckets, shares)
+    for scale, weights, buckets in zip(scales, known, features, strict=True):
+        rows, total, inverse = evidence(weights, buckets)
         rows *= scale[count_group(total)].astype(np.float32)[:, None]
         logits += np.take(rows, inverse, axis=0)
     return np.minimum(logits, LOGIT_LIMIT, out=logits)
 
 
-def chosen_log_probabilities(scales: np.ndarray, shares: np.ndarray, known: list[Counts], tokens: Tokens, bits: int = BUCKET_BITS) -> np.ndarray:
+def chosen_log_probabilities(scales: np.ndarray, shares: np.ndarray, known: list[Weights], tokens: Tokens, bits: int = BUCKET_BITS) -> np.ndarray:
     """Log-probability of every token's own class."""
     logits = class_logits(scales, shares, known, history_features(tokens, bits))
     own = logits[np.arange(len(logits)), tokens.classes]
     return own - np.log(np.exp(logits, out=logits) @ np.ones(CLASSES, np.float32))
 
 
-def descend(scales: np.ndarray, shares: np.ndarray, known: list[Counts], tokens: Tokens) -> None:
-    """One step on a batch of counted texts, in place.  Each token is predicted from the counts without itself."""
+def descend(scales: np.ndarray, shares: np.ndarray, known: list[Weights], tokens: Tokens) -> None:
+    """One step of the scales on a batch of texts that the weights were not trained on, in place."""
     every, own = np.arange(len(tokens.words)), tokens.classes
     logits, kinds = np.tile(np.log(shares).astype(np.float32), (len(every), 1)), []
-    for scale, counts, buckets in zip(scales, known, history_features(tokens), strict=True):
-        rows, total, inverse = evidence(counts, buckets, shares)
-        values, group = np.take(rows, inverse, axis=0), count_group(total[inverse] - 1)
-        seen = np.expm1(values[every, own].astype(float)) * PRIOR * shares[own]
-        values[every, own] = np.log1p(np.maximum(np.rint(seen) - 1, 0) / (PRIOR * shares[own]))
+    for scale, weights, buckets in zip(scales, known, history_features(tokens), strict=True):
+        rows, total, inverse = evidence(weights, buckets)
+        values, group = np.take(rows, inverse, axis=0), count_group(total)[inverse]
         logits += values * scale[group].astype(np.float32)[:, None]
         kinds.append((values, group))
     ones = np.ones(CLASSES, np.float32)
@@ -206,11 +233,13 @@ def _train(shares: np.ndarray):
         for batch in batches:
             texts = [t or "" for t in batch.column("text").to_pylist()]
             for part in batches_of_text(texts, PART_CHARS):
-                tokens = tokens_of(texts[part])
-                known = [counted([m]) for m in marked_keys(tokens, np.ones(len(tokens.words), bool))]
-                for few in batches_of_text(texts[part], BATCH_CHARS):
-                    descend(scales, shares, known, tokens_of(texts[part][few]))
-                seen += len(tokens.words)
+                # The weights learn from every other text, the scales from the rest.
+                learned, rest = texts[part][::2], texts[part][1::2]
+                tokens = tokens_of(learned)
+                known = [fitted(counted([m]), shares) for m in marked_keys(tokens, np.ones(len(tokens.words), bool))]
+                for few in batches_of_text(rest, BATCH_CHARS):
+                    descend(scales, shares, known, tokens := tokens_of(rest[few]))
+                    seen += len(tokens.words)
         if seen:
             yield pa.RecordBatch.from_pydict({"scales": [(scales * seen).ravel().tolist()], "seen": [seen]})
     return run
@@ -219,7 +248,7 @@ def _train(shares: np.ndarray):
 def fit_scales(training: DataFrame, shares: np.ndarray) -> np.ndarray:
     """Train the scale of each kind of history and count on all texts: every task descends over its texts, and the results are averaged.
 
-    The scales are a few dozen numbers at any corpus size; what the histories predict is in their counts.
+    The scales are a few dozen numbers at any corpus size; what the histories predict is in their weights.
     """
     trained = training.select("text").mapInArrow(_train(shares), "scales array<double>, seen long")
     sums = trained.agg(F.sum("seen"), *(F.sum(F.col("scales")[i]) for i in range(KINDS * SIZES))).first()
@@ -300,8 +329,8 @@ def _score(shared, bits: int):
         known = [[counted([keys.pop(0) for keys in marked])] for _ in range(KINDS)]
         for kind, entries in zip(elsewhere.column("kind").to_pylist(), elsewhere.column("entries"), strict=True):
             known[kind].append(unpacked(entries.as_py()))
-        known = [added(known.pop(0)) for _ in range(KINDS)]
         shares = class_total / class_total.sum()
+        known = [fitted(added(known.pop(0)), shares) for _ in range(KINDS)]
         for part in batches_of_text(texts, BATCH_CHARS):
             tokens = tokens_of(texts[part])
             count = counts[np.searchsorted(words, tokens.words)]
