@@ -84,6 +84,13 @@ def box_lower_bound(lo: Column, hi: Column, a: Column, w: Column) -> Column:
     return F.sqrt(_sum(F.zip_with(gap, w, lambda g, k: k * (g * g))))
 
 
+def box_gap(lo: Column, hi: Column, other_lo: Column, other_hi: Column) -> Column:
+    """Smallest distance between any two points of two boxes; 0 where they overlap."""
+    after = F.zip_with(other_lo, hi, lambda l, h: l - h)
+    before = F.zip_with(lo, other_hi, lambda l, h: l - h)
+    return F.sqrt(_sum(F.transform(F.zip_with(after, before, lambda a, b: F.greatest(a, b, F.lit(0.0))), lambda g: g * g)))
+
+
 def split_tokens(text: Column) -> Column:
     """Split on ``;`` keeping empty tokens, each trimmed of white space."""
     return F.transform(F.split(text, ";", -1), lambda t: F.regexp_replace(t, r"^\s+|\s+$", ""))

@@ -40,6 +40,8 @@ QUERY_TILE_ROWS = 5_000
 # Broadcast bounds: probing queries (≈ 0.8 kB each) and (query, block) probes (≈ 12 B each).
 BROADCAST_MAX_QUERIES = 20_000
 BROADCAST_MAX_PROBES = 4_000_000
+# Probed blocks that are listed in a filter on the member table.
+FILTER_MAX_BLOCKS = 10_000
 
 
 def _block_kernel(dims: int):
@@ -159,7 +161,8 @@ def _broadcast_blocked(tagged: DataFrame, probe_table, queries: DataFrame, dims:
     bc = spark.sparkContext.broadcast((q_ids.to_numpy(zero_copy_only=False), A, W, R, pb, prow))
     # The probed block ids (at most one per block) become a literal set: on a
     # member table partitioned by block it is a partition filter, so the scan
-    # skips the folders of unprobed blocks.
-    members = tagged.where(F.col("block_id").isin([int(b) for b in np.unique(pb)]))
+    # skips the folders of unprobed blocks.  A longer list would only slow planning.
+    probed = np.unique(pb)
+    members = tagged.where(F.col("block_id").isin(probed.tolist())) if len(probed) <= FILTER_MAX_BLOCKS else tagged
     return members.select("node_id", "features", "block_id").mapInArrow(
         make_probed_block_kernel(dims, bc), schema)

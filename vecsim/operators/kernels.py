@@ -168,12 +168,14 @@ def make_radius_map_kernel(dims: int, weighted: bool, query_broadcasts: list, no
     return kernel
 
 
-def make_knn_cogroup_kernel(dims: int, k: int):
+def make_knn_cogroup_kernel(dims: int, k: int, bounded: bool = False):
     """Cogroup kernel: source tile × destination tile -> each source's local top k.
 
     Ranking is by exact Euclidean distance, ties to the smaller destination id;
     a source never ranks itself (matched by id, even at distance 0).  Keeping
     the exact local top k per tile pair makes the global top k a merge.
+    With ``bounded``, sources carry a ``bound`` beyond which nothing is ranked,
+    and they rank themselves like any other.
     """
     slack_rel, block_entries, piece = SLACK, BLOCK_ENTRIES, PIECE
 
@@ -201,7 +203,8 @@ def make_knn_cogroup_kernel(dims: int, k: int):
         s_list = sid.to_pylist()
         d_list = did.to_pylist()
         d_pos = {v: i for i, v in enumerate(d_list)}
-        self_pos = np.array([d_pos.get(v, -1) for v in s_list], dtype=np.int64)
+        self_pos = np.array([-1 if bounded else d_pos.get(v, -1) for v in s_list], dtype=np.int64)
+        limit = src.column("bound").to_numpy() ** 2 if bounded else np.full(ns_, np.inf)
         order = np.argsort(np.array(d_list, dtype=object), kind="stable")
         d_rank = np.empty(nd_, dtype=np.int64)
         d_rank[order] = np.arange(nd_)
@@ -226,7 +229,7 @@ def make_knn_cogroup_kernel(dims: int, k: int):
             part.sort(axis=1)
             kth = part[np.arange(r1 - r0), np.maximum(kk - 1, 0)]
             kth = np.where(kk > 0, kth, -np.inf)
-            thr = kth + 2.0 * slack_rel * (n2s[r0:r1] + n2d_max)
+            thr = np.minimum(kth, limit[r0:r1]) + 2.0 * slack_rel * (n2s[r0:r1] + n2d_max)
             cand = approx <= thr[:, None]
             ii, jj = np.nonzero(cand)
             for s in range(0, ii.size, piece):
@@ -440,3 +443,86 @@ def make_probed_block_kernel(dims: int, probes_broadcast, node_key: str = "node_
                 yield flushed(nid, held)
 
     return kernel
+
+
+def make_nearest_seed_kernel(dims: int, fanout: int, columns: list[str]):
+    """Cogroup kernel: members of a node × its seeds -> the members, each with its seed's child node."""
+    block_entries = BLOCK_ENTRIES
+
+    def kernel(members, seeds):
+        import numpy as np
+        import pyarrow as pa
+
+        def matrix(table):
+            return table.column("features").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, dims)
+
+        members = members.select(columns)
+        if not members.num_rows:
+            return members
+        X, S = matrix(members), matrix(seeds)
+        numbers = seeds.column("seed").to_numpy() - 1
+        nearest = np.empty(len(X), np.int64)
+        half = np.einsum("ij,ij->i", S, S) / 2
+        step = max(1, block_entries // len(S))
+        for i in range(0, len(X), step):
+            nearest[i:i + step] = numbers[np.argmin(half - X[i:i + step] @ S.T, axis=1)]
+        node = members.column("node").to_numpy().astype(np.int64) * fanout + nearest
+        return members.set_column(columns.index("node"), "node", pa.array(node.astype(np.int32)))
+
+    return kernel
+
+
+def make_reach_kernel(dims: int, wanted: int):
+    """Group kernel: members of a leaf -> its points, each with a distance that its ``wanted`` nearest members surely lie within.
+
+    The distance is infinite where the leaf has fewer members.
+    """
+    slack_rel, block_entries = SLACK, BLOCK_ENTRIES
+
+    def kernel(members):
+        import numpy as np
+        import pyarrow as pa
+
+        X = members.column("features").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, dims)
+        points = members.filter(members.column("is_point"))
+        P = X[members.column("is_point").to_numpy(zero_copy_only=False).astype(bool)]
+        bound, n2x, n2p = np.full(len(P), np.inf), np.einsum("ij,ij->i", X, X), np.einsum("ij,ij->i", P, P)
+        if len(X) >= wanted:
+            step = max(1, block_entries // len(X))
+            for i in range(0, len(P), step):
+                approx = n2p[i:i + step, None] + n2x - 2.0 * (P[i:i + step] @ X.T)
+                farthest = np.partition(approx, wanted - 1, axis=1)[:, wanted - 1]
+                bound[i:i + step] = np.sqrt(np.maximum(farthest, 0) + 4.0 * slack_rel * (n2p[i:i + step] + n2x.max()))
+        return pa.table({"node": points.column("node"), "slice": points.column("slice"), "src": points.column("node_id"),
+                         "features": points.column("features"), "bound": bound})
+
+    return kernel
+
+
+def make_visits_kernel(dims: int):
+    """Cogroup kernel: points of a leaf × boxes in the leaf's reach -> each point once for every box in its own reach."""
+    block_entries = BLOCK_ENTRIES
+
+    def kernel(points, boxes):
+        import numpy as np
+        import pyarrow as pa
+
+        def matrix(table, name):
+            return table.column(name).combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, dims)
+
+        X, lo, hi = matrix(points, "features"), matrix(boxes, "lo"), matrix(boxes, "hi")
+        bound, step = points.column("bound").to_numpy(), max(1, block_entries // max(len(lo), 1))
+        rows, to = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for i in range(0, len(X), step):
+            gap = np.zeros((len(X[i:i + step]), len(lo)))
+            for c in range(dims):
+                x = X[i:i + step, c, None]
+                gap += np.maximum(np.maximum(lo[:, c] - x, x - hi[:, c]), 0.0) ** 2
+            row, box = np.nonzero(np.sqrt(gap) <= bound[i:i + step, None])
+            rows.append(row + i)
+            to.append(box)
+        rows, to = pa.array(np.concatenate(rows)), pa.array(np.concatenate(to))
+        found = points.select(["src", "features", "bound"]).take(rows)
+        return found.add_column(0, "node", boxes.column("to").take(to))
+
+    return kernel

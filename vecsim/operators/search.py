@@ -17,8 +17,12 @@ Physical strategies for the query × profile theta join (:func:`radius_join`):
     batch is cut into chunks of consecutive batch positions, each a broadcast
     within the bound, and one scan of the profiles scores every batch of rows
     against all chunks.  Profiles are read once and never shuffled.
+``tree``
+    For larger batches.  Profiles are put into a tree of boxes, and each leaf meets
+    only the queries whose radius reaches it, in slices of bounded size.  A profile is
+    copied once for each slice of its own leaf's queries, not for every query tile.
 ``tiled``
-    For query batches of any size.  Profiles are hashed into node tiles and
+    The same without a tree.  Profiles are hashed into node tiles and
     queries into query tiles; each (node tile, query tile) pair is one cogroup
     group scored by the Arrow kernel.  Profiles are replicated once per query
     tile and queries once per node tile, so memory per task is bounded by the
@@ -39,12 +43,14 @@ from pyspark.sql import functions as F
 
 from vecsim import DIMS
 from vecsim.functions.vectors import euclidean_distance, scale_by_weights, weighted_distance
+from vecsim.operators import box_tree
 from vecsim.operators.kernels import (
     make_radius_cogroup_kernel,
     make_radius_map_kernel,
 )
 from vecsim.session import default_parallelism
 from vecsim.sources.queries import centre_only_queries, valid_queries
+from vecsim.sources.sinks import stored
 
 # Queries broadcast at most (about 0.8 kB each at 50 dimensions: ≈ 16 MB).
 BROADCAST_MAX_QUERIES = 20_000
@@ -91,7 +97,7 @@ def radius_join(profiles: DataFrame, queries: DataFrame, *, dims: int = DIMS, we
         return joined.select(F.col(f"q.{query_key}").alias(query_key), F.col(f"p.{node_key}").alias(node_key),
                              dist.alias("distance"))
 
-    if strategy not in ("auto", "broadcast", "chunked", "tiled"):
+    if strategy not in ("auto", "broadcast", "chunked", "tree", "tiled"):
         raise ValueError(f"unknown strategy {strategy!r}")
     n_q = q.count()
     if strategy == "broadcast" or (strategy == "auto" and n_q <= broadcast_max_queries):
@@ -103,6 +109,8 @@ def radius_join(profiles: DataFrame, queries: DataFrame, *, dims: int = DIMS, we
     if strategy == "chunked" or (strategy == "auto" and n_chunks <= MAX_QUERY_CHUNKS):
         size = math.ceil(n_q / n_chunks)
         return _chunked_join(p, q, n_chunks, size, dims, weighted, schema, node_key, query_key)
+    if strategy in ("auto", "tree"):
+        return _tree_join(p, q, dims, weighted, node_key, query_key)
     # Node tiles are bounded by rows, so a group's profiles fit in task memory.
     t_n = node_tiles or max(default_parallelism(spark), math.ceil(p.count() / NODE_TILE_ROWS))
     t_q = max(1, math.ceil(n_q / max(1, query_tile_rows)))
@@ -117,6 +125,14 @@ def radius_join(profiles: DataFrame, queries: DataFrame, *, dims: int = DIMS, we
             .applyInArrow(kernel, schema))
 
 
+def _tree_join(p: DataFrame, q: DataFrame, dims: int, weighted: bool, node_key: str, query_key: str) -> DataFrame:
+    weights = F.col("weights") if weighted else F.array_repeat(F.lit(1.0), dims)
+    queries = stored(q.select(F.col(query_key).alias("query_id"), "center", weights.alias("weights"), "radius"), "tree_join", "queries")
+    profiles = stored(p.select(F.col(node_key).alias("node_id"), "features"), "tree_join", "profiles")
+    found = box_tree.tree_search(box_tree.grow(profiles, dims), queries, dims)
+    return found.select(F.col("query_id").alias(query_key), F.col("node_id").alias(node_key), "distance")
+
+
 def _chunked_join(p, q, n_chunks, size, dims, weighted, schema, node_key, query_key):
     """One scan of the profiles against ``n_chunks`` broadcasts of ``size`` queries each.
 

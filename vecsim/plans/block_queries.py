@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vecsim.operators import blocks, cluster
+from vecsim.operators import blocks, box_tree
 from vecsim.plans.cluster_queries import REPEATABLE_INDEX_CTES, deterministic_index
 from vecsim.plans.common import EXACT_MATCH_CTE, PROFILE_CTES, QUERY_CTES, raw_queries, usable
-from vecsim.session import run_folder
-from vecsim.sources import valid_queries, write_table
+from vecsim.sources import valid_queries
+from vecsim.sources.sinks import stored
 
 
 def _tagged(spark: SparkSession, data_dir: str):
@@ -53,18 +53,9 @@ SELECT query_id, block_id, bound FROM (
 
 
 def indexed_radius_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact weighted search that skips profile blocks whose box is out of range.
-
-    Blocks come from one pass: each profile joins the nearest of K seed
-    profiles (K as for the cluster index).
-    """
-    folder = run_folder(spark, "indexed_radius_search")
-    prof = spark.read.parquet(write_table(usable(spark, data_dir), folder, "profiles"))
-    k = cluster.cluster_count(prof.count())
-    members = blocks.seed_blocks(prof, k, keep_features=True).hint("rebalance", "block_id")
-    members = spark.read.parquet(write_table(members, folder, "members", ["block_id"]))
-    q = valid_queries(raw_queries(spark, data_dir))
-    return blocks.indexed_search(prof, members, q)
+    """Exact weighted search through a tree of boxes, skipping profiles whose box is out of a query's reach."""
+    profiles = stored(usable(spark, data_dir), "indexed_radius_search", "profiles")
+    return box_tree.tree_search(box_tree.grow(profiles), valid_queries(raw_queries(spark, data_dir)))
 
 
 INDEXED_RADIUS_SEARCH_SQL = f"""WITH {PROFILE_CTES}, {QUERY_CTES}, {EXACT_MATCH_CTE}

@@ -18,7 +18,7 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vecsim.operators import blocks, cluster, graph, pca, results, search
+from vecsim.operators import box_tree, cluster, graph, pca, results, search
 from vecsim.plans.common import EXACT_MATCH_CTE, PROFILE_CTES, QUERY_CTES, raw_profiles, raw_queries, small_usable
 from vecsim.plans.graph_queries import KNN_GRAPH_SQL
 from vecsim.session import run_folder
@@ -170,15 +170,14 @@ def exact_vs_reduced_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_exact_vs_indexed(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Full-scan search against the box-pruned search over a block index."""
+    """Full-scan search against the pruned search through a tree of boxes."""
     rq = raw_queries(spark, data_dir)
     prof = _ingest_profiles(raw_profiles(spark, data_dir), out_dir)
     queries = _ingest_queries(rq, out_dir)
-    assignment = blocks.seed_blocks(prof, cluster.cluster_count(prof.count()), keep_features=True)
-    assignment = _stored(assignment.hint("rebalance", "block_id"), out_dir, "blocks", ["block_id"])
-    bounds = _stored(blocks.block_bounds(assignment), out_dir, "block_index")
+    tree = box_tree.grow(prof)
+    write_table(tree.levels[-1], out_dir, "block_index")
     exact = _stored(search.radius_join(prof, queries), out_dir, "exact_matches")
-    indexed = _stored(blocks.indexed_search(prof, assignment, queries, bounds=bounds), out_dir, "indexed_matches")
+    indexed = _stored(box_tree.tree_search(tree, queries), out_dir, "indexed_matches")
     return _count_pair(queries, exact, indexed, "n_exact", "n_indexed")
 
 

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from vecsim.session import run_folder
+
 
 def write_table(df: DataFrame, folder: str, name: str, partition_by: list[str] | None = None,
                 fmt: str = "parquet") -> str:
@@ -25,3 +27,8 @@ def write_table(df: DataFrame, folder: str, name: str, partition_by: list[str] |
 def read_back(df_like: DataFrame, path: str) -> DataFrame:
     """Re-read a written table; later stages then start from storage, not lineage."""
     return df_like.sparkSession.read.parquet(path)
+
+
+def stored(df: DataFrame, job: str, name: str) -> DataFrame:
+    """Write ``df`` to a fresh run folder and read it back with its own schema, so that an empty table stays readable."""
+    return df.sparkSession.read.schema(df.schema).parquet(write_table(df, run_folder(df.sparkSession, job), name))
