@@ -3,9 +3,12 @@
 import math
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from vecsim.llm import language_id, maxent_lm, quality, toxicity
@@ -126,3 +129,21 @@ def test_page_evidence_is_fused(spark):
     assert got[100] == "en" and got[102] == "de" and got[101] in ("en", "de")
     assert {r.lang for r in language_id.identify_languages(table, documents.limit(0)).collect()} == {None}
     assert language_id.identify_languages(table.limit(0), documents).count() == 0
+
+
+#: What the page stripper removes, as one pattern.  It takes quadratic time on elements that never close.
+REMOVED = re.compile(r"<(script|style|nav|header|footer)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.S | re.I)
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.sampled_from(["<nav>", "</nav >", "<NAV x='>'", "<header", "</header>", "<!--", "-->", "<p>", "<", ">", "a", " ", "\n", "</Script>", "<script>", "<navy>"])))
+def test_markup_is_removed_as_by_the_pattern(parts):
+    html = "".join(parts)
+    assert language_id.without_markup(html) == REMOVED.sub(" ", html)
+
+
+def test_unclosed_markup_takes_linear_time():
+    started = time.perf_counter()
+    for mark in ("<nav>a ", "<!-- a ", "<", "<header "):
+        language_id.page_text(mark * (1_000_000 // len(mark)))
+    assert time.perf_counter() - started < 10

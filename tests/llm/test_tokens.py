@@ -101,3 +101,13 @@ def test_ranges_stay_even_with_clustered_and_far_ids(spark):
 
 def test_definitions_come_from_the_tokenizer_folder():
     assert bpe.read_definition(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")) == bpe.read_definition()
+
+
+def test_ids_at_both_ends_of_the_range(spark):
+    ids = [-(2**63), -5, 0, 7, 2**63 - 1]
+    table = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string")
+    rows = in_id_order(table, "doc_id", F.lit(1), target=1).withColumn("task", F.spark_partition_id()).collect()
+    assert [r.doc_id for r in sorted(rows, key=lambda r: r.range)] == ids
+    assert len({r.task for r in rows}) == len({r.range for r in rows}) == len(ids)
+    packed = packed_tokens.read_summaries(packed_tokens.write_packed(table.where("doc_id > -9e18"), packed_tokens.read_definition(), 2))
+    assert [r.doc_id for r in packed.orderBy("start").collect()] == ids[1:]

@@ -59,7 +59,9 @@ def in_id_order(df: DataFrame, id_column: str, size: Column, target: int = 32_00
     low, high = df.agg(F.min(id_column), F.max(id_column)).first()
     low, high = (0, 0) if low is None else (low, high)
     width = -(-(high - low + 1) // 20_000)
-    slot = F.coalesce(F.floor((F.col(id_column) - F.lit(low)) / width), F.lit(-1))
+    # Ids may lie farther apart than a 64-bit number holds.
+    above = (F.col(id_column).cast("decimal(20,0)") - F.lit(low).cast("decimal(20,0)")).cast("double")
+    slot = F.coalesce(F.floor(above / width), F.lit(-1))
     placed = df.withColumn("slot", slot)
     while True:
         sizes = placed.groupBy("slot").agg(F.sum(size).alias("size"), F.min(id_column).alias("first"), F.max(id_column).alias("last")).collect()
@@ -92,8 +94,8 @@ def in_id_order(df: DataFrame, id_column: str, size: Column, target: int = 32_00
         is_first = F.col(id_column).eqNullSafe(F.col("first"))
         placed = placed.select(*df.columns, F.explode(F.when(is_first, F.array(own, lent)).otherwise(F.array(own))).alias("to"))
         placed = placed.select(*df.columns, "to.range", "to.borrowed")
-        return placed.repartition(max(len(firsts), 1), "range").sortWithinPartitions("range", "borrowed", *df.columns)
-    return placed.select(*df.columns, "range").repartition(max(len(firsts), 1), "range").sortWithinPartitions("range", *df.columns)
+        return placed.repartitionById(max(len(firsts), 1), F.col("range")).sortWithinPartitions("range", "borrowed", *df.columns)
+    return placed.select(*df.columns, "range").repartitionById(max(len(firsts), 1), F.col("range")).sortWithinPartitions("range", *df.columns)
 
 
 def batches_of_text(texts: list[str], max_chars: int) -> Iterator[slice]:
@@ -114,17 +116,19 @@ def component_roots(spark: SparkSession, links: DataFrame, job: str) -> DataFram
     Alternates two contractions until nothing moves: every node hands its
     larger neighbours, then its smaller ones, to the smallest neighbour.  The
     number of rounds grows with the logarithm of a component's size.  Each
-    round is stored, so the plan stays short and survives lost executors.
+    round is stored, so the plan stays short and survives lost executors.  The
+    smallest neighbours are stored before they are joined, so that Spark can
+    split the links of a node that has very many.
     """
     edges = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                    .where("a <> b").distinct(), job)
     state = None
     while True:
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
+        least = stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("m")), job)
         larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        larger = larger.where("a <> b").distinct()
-        lowest = larger.groupBy("a").agg(F.min("b").alias("m"))
+        larger = stored(larger.where("a <> b").distinct(), job)
+        lowest = stored(larger.groupBy("a").agg(F.min("b").alias("m")), job)
         smaller = larger.join(lowest, "a").select(F.explode(F.array(
             F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
         edges = stored(smaller.select("e.a", "e.b").where("a <> b").distinct(), job)
