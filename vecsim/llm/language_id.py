@@ -31,12 +31,37 @@ BUCKET_BITS = 14
 TEXT_WEIGHT = 0.05
 #: Pages that a parent's distribution counts as, when it smooths its children's.
 PRIOR_PAGES = 5.0
-HIDDEN = re.compile(r"<(script|style|nav|header|footer)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.S | re.I)
+HIDDEN = re.compile(r"<(script|style|nav|header|footer)\b", re.I)
+CLOSING = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "nav", "header", "footer")}
+
+
+def without_markup(html: str) -> str:
+    """A page with a space for each hidden element, comment and tag.
+
+    Elements and comments that never close count as plain tags.  A closing mark that is
+    missing is looked for only once, so the time grows with the page's length.
+    """
+    parts, start, at, missing = [], 0, html.find("<"), set()
+    while at >= 0:
+        end, opened = 0, HIDDEN.match(html, at)
+        if opened and (name := opened[1].lower()) not in missing:
+            closing = CLOSING[name].search(html, opened.end())
+            end = closing.end() if closing else missing.add(name) or 0
+        elif not opened and html.startswith("<!--", at) and "-->" not in missing:
+            end = html.find("-->", at + 4) + 3
+            if end < 3:
+                end = missing.add("-->") or 0
+        end = end or html.find(">", at) + 1
+        if not end:
+            break
+        parts.append(html[start:at])
+        start, at = end, html.find("<", end)
+    return " ".join([*parts, html[start:]])
 
 
 def page_text(html: str) -> str:
     """The text of a page without scripts, styles, navigation and tags."""
-    return " ".join(markup.unescape(HIDDEN.sub(" ", html)).split())
+    return " ".join(markup.unescape(without_markup(html)).split())
 
 
 def trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -139,6 +164,7 @@ def identify_languages(pages: DataFrame, documents: DataFrame) -> DataFrame:
     groups = stored(alone.groupBy("host", "suffix", "declared").agg(sums("p").alias("p")), "language_id", "groups")
     found = evidence.crossJoin(F.broadcast(groups.agg(sums("p").alias("all_sums"))))
     for key in ("host", "suffix", "declared"):
-        found = found.join(groups.groupBy(key).agg(sums("p").alias(f"{key}_sums")), key)
+        # Stored, so that Spark can split the pages of the largest host.
+        found = found.join(stored(groups.groupBy(key).agg(sums("p").alias(f"{key}_sums")), "language_id", key), key)
     return found.select("page_id", _fused(languages).alias("f"), F.col("declared").alias("declared_lang"), "host").select(
         "page_id", "f.*", "declared_lang", "host")
