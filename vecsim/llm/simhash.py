@@ -130,8 +130,9 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, radius:
     hashed = stored(documents.select("doc_id", fingerprints("text", shingle_words).alias("fingerprint")), "simhash", "fingerprints")
     distinct = stored(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "simhash", "distinct")
     roots = component_roots(documents.sparkSession, fingerprint_links(distinct, radius), "simhash")
-    rooted = distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    rooted = stored(distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
+        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")), "simhash", "rooted")
+    # Stored, so that Spark can split the largest group when it is joined.
+    smallest = stored(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "simhash", "smallest")
     named = rooted.join(smallest, "root").select("fingerprint", "component_id")
     return hashed.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")

@@ -125,9 +125,10 @@ def _payload_key() -> list[Column]:
 def first_holders(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     """``(page_id, digest, bytes, refers_to)`` for pages whose payload, of at least ``least_bytes``, a smaller page id holds."""
     digests = pages.select("page_id", *_payload_key()).where(F.col("bytes") >= least_bytes)
-    # Only payloads held more than once take part in the join; a payload held by very many pages
-    # is one row on this side, so that the other side can be split.
-    first = digests.groupBy("digest", "bytes").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
+    # Only payloads held more than once take part in the join.  They are stored, so that Spark can
+    # split the pages that share one payload.
+    first = stored(digests.groupBy("digest", "bytes").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1"),
+                   "archives", "repeated")
     return digests.join(first, ["digest", "bytes"]).where("page_id > refers_to").select("page_id", "digest", "bytes", "refers_to").distinct()
 
 
