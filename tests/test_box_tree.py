@@ -47,7 +47,7 @@ def test_only_asked_profiles_search(crowds):
 def test_far_leaves_are_never_compared(crowds):
     tree = box_tree.grow(crowds.withColumn("is_point", F.lit(True)), 3, leaf_rows=20)
     side = {r.node: r.lo[0] > 500 for r in tree.levels[-1].collect()}
-    visits = knn_join.leaf_visits(tree, 6, 3).where("bound < 100").select("node", "features").collect()
+    visits = knn_join.leaf_visits(tree, 6, 3)[0].where("bound < 100").select("node", "features").collect()
     assert len(side) > 10 and visits
     assert all(side[v.node] == (v.features[0] > 500) for v in visits)
 

@@ -24,7 +24,7 @@ from vecsim.operators.kernels import make_nearest_seed_kernel
 from vecsim.sources.sinks import stored
 
 #: Members a leaf may have before it is divided.
-LEAF_ROWS = 1_000
+LEAF_ROWS = 2_000
 #: A node's number is its parent's times ``FANOUT`` plus its seed's, so four levels fit into an int.
 FANOUT = 128
 MAX_DEPTH = 4

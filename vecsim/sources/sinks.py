@@ -17,7 +17,8 @@ def write_table(df: DataFrame, folder: str, name: str, partition_by: list[str] |
     path = f"{folder.rstrip('/')}/{name}"
     writer = df.write.mode("errorifexists").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True)
+        writer = writer.option("header", True).option("escape", '"').option(
+            "ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

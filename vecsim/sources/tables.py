@@ -28,12 +28,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def _has_broken_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted field of a CSV file holds a line break, which leaves a line with an odd number of quotes.
+
+    Such a file has to be read whole by one task; any other can be read in parts.
+    """
+    return not spark.read.text(path).where(F.length(F.regexp_replace("value", '[^"]', "")) % 2 == 1).isEmpty()
+
+
 def _load(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     if fmt == "parquet":
         return spark.read.parquet(path)
     if fmt == "csv":
-        # Text as stored: keep surrounding white space in ids and vector texts.
-        return (spark.read.option("header", True)
+        # Text as stored: keep surrounding white space in ids and vector texts.  Quotes are doubled, as most tools do.
+        return (spark.read.option("header", True).option("escape", '"').option("multiLine", _has_broken_lines(spark, path))
                 .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
                 .csv(path))
     raise ValueError(f"unsupported format {fmt!r}")
