@@ -9,24 +9,26 @@ from rowcompare import assert_same_rows, rows_of_spark
 
 from vecsim.operators import blocks, cluster, ordered, search
 from vecsim.plans import table_queries
-from vecsim.plans.common import usable
+from vecsim.plans.common import raw_queries, usable
+from vecsim.sources import valid_queries
 from vecsim.streaming import streams
 
 
 def _streams(spark, data_dir):
     """Each stream's table, schema, source file and a function that drains it into a folder."""
-    profiles = usable(spark, data_dir)
+    profiles, standing = usable(spark, data_dir), valid_queries(raw_queries(spark, data_dir))
     centroids = spark.createDataFrame([(0, [0.0] * 50), (1, [1.0] * 50)], cluster.CENTROID_SCHEMA)
     return {
         "validated": (streams.VALIDATION_SCHEMA, "profile_queries", lambda src, *to: streams.validate_queries(src, *to)),
         "matches": (streams.MATCH_SCHEMA, "profile_queries", lambda src, *to: streams.search_queries(src, profiles, *to)),
         "counts": (streams.COUNT_SCHEMA, "profile_queries", lambda src, *to: streams.count_matches(src, profiles, *to)),
         "changes": (streams.CHANGE_SCHEMA, "ad_profiles", lambda src, *to: streams.upsert_profiles(src, *to)),
+        "alerts": (streams.ALERT_SCHEMA, "ad_profiles", lambda src, *to: streams.alert_queries(src, standing, *to)),
         "labels": (streams.LABEL_SCHEMA, "ad_profiles", lambda src, *to: streams.assign_profiles(src, centroids, *to)),
     }
 
 
-@pytest.mark.parametrize("table", ["validated", "matches", "counts", "changes", "labels"])
+@pytest.mark.parametrize("table", ["validated", "matches", "counts", "changes", "labels", "alerts"])
 def test_stream_resumes_after_a_half_written_batch(spark, data_root, table):
     data_dir = f"{data_root}/sf0.001"
     schema, source, start = _streams(spark, data_dir)[table]

@@ -128,9 +128,11 @@ def radius_join(profiles: DataFrame, queries: DataFrame, *, dims: int = DIMS, we
 def _tree_join(p: DataFrame, q: DataFrame, dims: int, weighted: bool, node_key: str, query_key: str) -> DataFrame:
     weights = F.col("weights") if weighted else F.array_repeat(F.lit(1.0), dims)
     queries = stored(q.select(F.col(query_key).alias("query_id"), "center", weights.alias("weights"), "radius"), "tree_join", "queries")
-    profiles = stored(p.select(F.col(node_key).alias("node_id"), "features"), "tree_join", "profiles")
+    # Profiles are dealt out by row: very many may share what ``node_key`` holds.
+    row = F.struct(F.monotonically_increasing_id().alias("row"), F.col(node_key).alias("key"))
+    profiles = stored(p.select(row.alias("node_id"), "features"), "tree_join", "profiles")
     found = box_tree.tree_search(box_tree.grow(profiles, dims), queries, dims)
-    return found.select(F.col("query_id").alias(query_key), F.col("node_id").alias(node_key), "distance")
+    return found.select(F.col("query_id").alias(query_key), F.col("node_id.key").alias(node_key), "distance")
 
 
 def _chunked_join(p, q, n_chunks, size, dims, weighted, schema, node_key, query_key):

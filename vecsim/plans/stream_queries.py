@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vecsim.plans.cluster_queries import REPEATABLE_INDEX_CTES, deterministic_index
-from vecsim.plans.common import EXACT_MATCH_CTE, FEATURE_LIST, PROFILE_CTES, QUERY_CTES, usable
+from vecsim.plans.common import EXACT_MATCH_CTE, FEATURE_LIST, PROFILE_CTES, QUERY_CTES, WEIGHTED_DISTANCE_SQL, raw_queries, usable
 from vecsim.session import run_folder
-from vecsim.sources import PROFILES, QUERIES, write_table
+from vecsim.sources import PROFILES, QUERIES, valid_queries, write_table
 from vecsim.streaming import streams
 
 
@@ -105,3 +105,20 @@ SELECT node_id, updated_at, cluster_id FROM (
          sqrt(list_sum(list_transform(range(1, 51), lambda i: (f[i] - c[i]) * (f[i] - c[i])))) AS distance
   FROM ok o, (SELECT cluster_id, centroid AS c FROM centroids) k
 ) QUALIFY row_number() OVER (PARTITION BY node_id, updated_at ORDER BY distance, cluster_id) = 1"""
+
+
+def streaming_profile_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches of streamed profile versions and the standing queries, each version reported once."""
+    out = run_folder(spark, "streaming_profile_alerts")
+    standing = _stored(valid_queries(raw_queries(spark, data_dir)), out, "standing_queries")
+    src = streams.read_stream(spark, data_dir, _file(PROFILES))
+    _drain(streams.alert_queries(src, standing, out, f"{out}/_checkpoint"))
+    return streams.read_batches(spark, f"{out}/alerts", streams.ALERT_SCHEMA)
+
+
+STREAMING_PROFILE_ALERTS_SQL = f"""WITH {QUERY_CTES},
+delivered AS (SELECT DISTINCT node_id, updated_at, [{FEATURE_LIST}]::DOUBLE[] AS f FROM ad_profiles)
+SELECT query_id, node_id, updated_at, distance FROM (
+  SELECT v.query_id, v.D, d.node_id, d.updated_at, {WEIGHTED_DISTANCE_SQL} AS distance FROM valid v, delivered d
+  WHERE list_bool_and(list_transform(f, lambda x: x IS NOT NULL AND NOT isnan(x)))
+) WHERE distance <= D"""

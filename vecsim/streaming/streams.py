@@ -20,6 +20,8 @@ and nothing is overwritten or deleted.
   table is the latest version per node_id over the newest snapshot and the
   batches after it (:func:`current_table`, :func:`compact`), whatever the
   arrival order.
+* :func:`alert_queries` — usable deliveries searched against standing queries,
+  each version reported once.
 * :func:`assign_profiles` — usable deliveries labelled with the nearest
   centroid of a fixed index; exact repeats are dropped by the stream's
   state store, keyed by (node_id, updated_at).
@@ -57,14 +59,14 @@ def read_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
 
 def write_batch(df: DataFrame, folder: str, batch_id: int, key: str = "batch_id") -> None:
     """Write one micro-batch's rows as a new attempt below ``<folder>/<key>=<n>``, unless an attempt has finished."""
-    if batch_id not in finished_attempts(df.sparkSession, folder, key):
+    if not finished_attempts(df.sparkSession, folder, key, str(batch_id)):
         df.write.mode("errorifexists").parquet(f"{folder.rstrip('/')}/{key}={batch_id}/attempt={uuid.uuid4().hex}")
 
 
-def finished_attempts(spark: SparkSession, folder: str, key: str = "batch_id") -> dict[int, str]:
-    """The path of one finished attempt for every ``<key>=<n>`` below ``folder`` that has any, by ``n``."""
+def finished_attempts(spark: SparkSession, folder: str, key: str = "batch_id", number: str = "*") -> dict[int, str]:
+    """The path of one finished attempt for every ``<key>=<n>`` below ``folder`` that has any, by ``n``; with ``number``, for that one alone."""
     jvm = spark.sparkContext._jvm
-    marks = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{key}=*/attempt=*/_SUCCESS")
+    marks = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{key}={number}/attempt=*/_SUCCESS")
     found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks) or []
     paths = sorted((status.getPath().getParent().toString() for status in found), reverse=True)
     return {int(path.rsplit("/", 2)[1].split("=", 1)[1]): path for path in paths}
@@ -197,6 +199,13 @@ def compact(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(CHANGE_SCHEMA).parquet(finished_attempts(spark, f"{out_dir}/snapshots", "upto")[upto])
 
 
+def _usable_versions(deliveries: DataFrame, dims: int) -> DataFrame:
+    """Each usable version once: node_id, updated_at, features."""
+    return (deliveries.select("node_id", "updated_at", features_array(dims).alias("features"))
+            .where(all_finite_present("features"))
+            .dropDuplicates(["node_id", "updated_at"]))
+
+
 LABEL_SCHEMA = "node_id string, updated_at timestamp, cluster_id int"
 
 
@@ -209,9 +218,7 @@ def assign_profiles(deliveries: DataFrame, centroids: DataFrame, out_dir: str, c
     stateful de-duplication, so each version is labelled once across batches
     and restarts.
     """
-    rows = (deliveries.select("node_id", "updated_at", features_array(dims).alias("features"))
-            .where(all_finite_present("features"))
-            .dropDuplicates(["node_id", "updated_at"]))
+    rows = _usable_versions(deliveries, dims)
     fixed = centroids.select("cluster_id", "centroid")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -223,3 +230,23 @@ def assign_profiles(deliveries: DataFrame, centroids: DataFrame, out_dir: str, c
         write_batch(out, f"{out_dir}/labels", batch_id)
 
     return _start(rows, handle, checkpoint, available_now)
+
+
+ALERT_SCHEMA = "query_id bigint, node_id string, updated_at timestamp, distance double"
+
+
+def alert_queries(deliveries: DataFrame, queries: DataFrame, out_dir: str, checkpoint: str, *, available_now: bool = True,
+                  dims: int = DIMS) -> StreamingQuery:
+    """Report each usable version that matches a standing query as it arrives; writes ``alerts``.
+
+    ``queries`` are parsed valid queries in a stored table.  Copies of a version are
+    dropped by the stream's state, across batches and restarts; older versions that
+    arrive late are reported too.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        versions = batch.select(F.struct("node_id", "updated_at").alias("version"), "features")
+        found = search.radius_join(versions, queries, dims=dims, node_key="version")
+        write_batch(found.select("query_id", "version.*", "distance"), f"{out_dir}/alerts", batch_id)
+
+    return _start(_usable_versions(deliveries, dims), handle, checkpoint, available_now)
