@@ -24,19 +24,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are more likely of good quality than not."""
+    """Keep the documents that are more likely of good quality than not; null and empty texts are scored like any other."""
     model = quality.fit(spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.read.parquet(f"{sf_dir}/labels.parquet"),
                         fold("doc_id", 3) != 1)
     return docs.where(quality.quality(docs, model) >= GOOD_FROM)
 
 
 def _with_row_keys(docs: DataFrame) -> DataFrame:
-    """The rows with a ``row_key`` each, stored so that every later read sees the same keys."""
-    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "corpus_pipeline", "rows")
+    """Each row as ``row`` with a ``row_key``, stored so that every later read sees the same keys."""
+    return stored(docs.select(F.struct(*docs.columns).alias("row"), F.monotonically_increasing_id().alias("row_key")), "corpus_pipeline", "rows")
 
 
 def _by_row_key(rows: DataFrame) -> DataFrame:
-    return rows.select(F.col("row_key").alias("doc_id"), "text")
+    return rows.select(F.col("row_key").alias("doc_id"), "row.text")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,18 +46,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     rows = _with_row_keys(docs)
     groups = simhash.near_duplicate_groups(_by_row_key(rows), shingle_words=4, radius=4)
-    ids = rows.select("row_key", F.col("doc_id").alias("own_id"))
+    ids = rows.select("row_key", F.col("row.doc_id").alias("own_id"))
     members = groups.select(F.col("doc_id").alias("row_key"), "component_id").join(ids, "row_key")
     first = F.min(F.struct(F.col("own_id").isNull(), "own_id", "row_key"))
     kept = members.groupBy("component_id").agg(first.alias("first")).select("first.row_key")
-    return rows.join(kept, "row_key", "left_semi").select(docs.columns)
+    return rows.join(kept, "row_key", "left_semi").select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark passage, each row judged by its own text."""
     rows = _with_row_keys(docs)
     hits = decontaminate.benchmark_hits(_by_row_key(rows), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), window_words=10)
-    return rows.join(hits.where("n_hit > 0").select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").select(docs.columns)
+    return rows.join(hits.where("n_hit > 0").select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").select("row.*")
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -92,3 +92,9 @@ def test_rows_without_own_id_are_judged_by_their_text(spark, tables, odd_texts):
     assert sorted(map(str, clean)) == sorted(str(r) for r in documents.collect() if r.text != texts[20])
     single = corpus_pipeline.drop_near_duplicates(spark, documents, tables).collect()
     assert sorted((r.doc_id or 0, r.text) for r in single) == sorted([(0, texts[22]), (7, texts[20]), (7, texts[23]), (7, texts[24])])
+
+
+def test_input_columns_keep_their_values_whatever_their_names(spark, tables, odd_texts):
+    documents = spark.createDataFrame([(i, dict(odd_texts)[i], f"k{i}", i) for i in (21, 22)], "doc_id long, text string, row_key string, row long")
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.drop_contaminated):
+        assert sorted(map(tuple, stage(spark, documents, tables).collect())) == sorted(map(tuple, documents.collect()))
