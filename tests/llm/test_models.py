@@ -4,7 +4,7 @@ import math
 import random
 import re
 import time
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 from hypothesis import given, settings
@@ -79,6 +79,55 @@ def test_language_model_counts_are_exact(odd_documents, odd_texts, no_documents)
     assert maxent_lm.score_documents(no_documents, F.lit(True)).count() == 0
 
 
+def plain_weights(after, shares):
+    """Gradient steps for one history: ``after`` counts the classes that followed it."""
+    total, weights = after.total(), dict.fromkeys(after, 0.0)
+    for _ in range(maxent_lm.STEPS):
+        norm = 1 + sum(shares[c] * (math.exp(w) - 1) for c, w in weights.items())
+        weights = {c: w + (after[c] - total * shares[c] * math.exp(w) / norm - maxent_lm.PENALTY * w) / (total / 2 + maxent_lm.PENALTY)
+                   for c, w in weights.items()}
+    return weights
+
+
+def test_language_model_scores_equal_a_plain_version(spark, odd_documents, odd_texts, monkeypatch):
+    monkeypatch.setattr(maxent_lm, "bucket_bits", lambda size: maxent_lm.BUCKET_BITS)
+    monkeypatch.setattr(maxent_lm, "BLOCK_BYTES", 3_000)
+    training = F.coalesce(F.col("doc_id") % 3 > 0, F.lit(False))
+    got = sorted((r.doc_id or 0, r.score) for r in maxent_lm.score_documents(odd_documents, training).collect())
+    histories, words, class_of, texts = defaultdict(Counter), Counter(), {}, []
+    for i, text in odd_texts:
+        tokens = [*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")), None]
+        classes = maxent_lm.tokens_of([text or ""]).classes.tolist()
+        past, c = [0, 0, *tokens], [0, 0, 0, 0, *classes]
+        seen = [[("one", past[k + 1]), ("two", past[k]), ("classes", *c[k + 1:k + 4]), ("pair", *c[k:k + 2])] for k in range(len(tokens))]
+        texts.append((i or 0, tokens, classes, seen))
+        class_of.update(zip(tokens, classes, strict=True))
+        if i is not None and i % 3 > 0:
+            words.update(tokens)
+            for own, kinds in zip(classes, seen, strict=True):
+                for history in kinds:
+                    histories[history][own] += 1
+    class_total = np.ones(maxent_lm.CLASSES)
+    for word, n in words.items():
+        class_total[class_of[word]] += n + 1
+    shares = class_total / class_total.sum()
+    scales = maxent_lm.fit_scales(odd_documents.where(training), shares)
+    weights = {h: plain_weights(after, shares) for h, after in histories.items()}
+    want = []
+    for i, tokens, classes, seen in texts:
+        score = 0
+        for word, own, kinds in zip(tokens, classes, seen, strict=True):
+            logits = np.log(shares)
+            for scale, history in zip(scales, kinds, strict=True):
+                size = min(int(math.log2(max(histories[history].total(), 1))), maxent_lm.SIZES - 1) if history in histories else 0
+                for c, w in weights.get(history, {}).items():
+                    logits[c] += scale[size] * w
+            score += (logits[own] - np.log(np.exp(logits).sum())) / math.log(10) + math.log10((words[word] + 1) / class_total[own])
+        want.append((i, score))
+    assert [i for i, _ in got] == [i for i, _ in sorted(want)]
+    assert np.allclose([s for _, s in got], [s for _, s in sorted(want)], rtol=1e-4)
+
+
 def test_class_probabilities_sum_to_one_and_learn():
     texts = ["on off on off on off on off"] * 40
     tokens = maxent_lm.tokens_of(texts)

@@ -22,7 +22,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,8 @@ from vecsim.llm.rolling import RollingHash, mixed, runs
 
 CLASSES = 32
 KINDS = 4
+#: Words are counted beside the kinds of histories, under this number.
+WORDS = KINDS
 #: Bits of a bucket at most.  Smaller corpora use fewer, as ``bucket_bits`` says.
 BUCKET_BITS = 58
 #: Histories are grouped by the power of two of their count; the last group holds all from 2^12 on.
@@ -45,7 +49,9 @@ BATCH_CHARS = 100_000
 #: Text whose words are cut and counted at once.
 PART_CHARS = 2_000_000
 #: Text per group of documents that is scored together with the counts of its words.
-BLOCK_BYTES = 12_000_000
+BLOCK_BYTES = 10_000_000
+#: Tasks that score blocks at most; each then takes several blocks, one after the other.
+MAX_TASKS = 20_000
 END_WORD = np.uint64(0x5851F42D4C957F2D)
 IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
@@ -117,6 +123,13 @@ class Counts:
         owner = np.repeat(np.arange(len(buckets)), many)
         return np.arange(len(owner)) + np.repeat(low - np.cumsum(many) + many, many), owner
 
+    def each(self, keys: np.ndarray) -> np.ndarray:
+        """The count of every key, 0 for those without an entry."""
+        if not len(self.keys):
+            return np.zeros(len(keys), np.int64)
+        place = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[place] == keys, self.n[place], 0)
+
 
 def added(parts: list[Counts]) -> Counts:
     """The sum of several counts, without entries that are 0."""
@@ -134,6 +147,11 @@ def marked_keys(tokens: Tokens, used: np.ndarray, bits: int = BUCKET_BITS) -> li
     return [(b * np.uint64(CLASSES) + own) << np.uint64(1) | used.astype(np.uint64) for b in history_features(tokens, bits)]
 
 
+def word_keys(tokens: Tokens) -> np.ndarray:
+    """Every token's own word as a key of counts: a bucket that words practically never share, and the word's class."""
+    return (mixed(tokens.words) >> np.uint64(64 - BUCKET_BITS)) * np.uint64(CLASSES) + tokens.classes.astype(np.uint64)
+
+
 def counted(marked: list[np.ndarray]) -> Counts:
     """Training counts of all keys, also of those that only other texts hold."""
     marked = np.sort(np.concatenate(marked))
@@ -255,41 +273,55 @@ def fit_scales(training: DataFrame, shares: np.ndarray) -> np.ndarray:
     return np.array(sums[1:]).reshape(KINDS, SIZES) / sums[0] if sums[0] else np.full((KINDS, SIZES), 1 / KINDS)
 
 
-def _block_counts(ranges: int, bits: int):
-    """Words and histories of a block with their counts in its training texts.
-
-    A row is either a distinct word with its class, or the packed class counts of the
-    histories of one kind in one of ``ranges`` equal ranges of buckets.
+def block_counts(texts: list[str], training: np.ndarray, bits: int) -> list[Counts]:
+    """Training counts of all histories, by kind, and then of all words that the texts hold."""
+    marked = []
+    for part in batches_of_text(texts, PART_CHARS):
+        tokens = tokens_of(texts[part])
+        used = np.repeat(training[part], tokens.lengths)
+        marked.append([*marked_keys(tokens, used, bits), word_keys(tokens) << np.uint64(1) | used.astype(np.uint64)])
+    return [counted([keys.pop(0) for keys in marked]) for _ in range(KINDS + 1)]
+
+
+def blocks_of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Cut rows into tables of at most ``BLOCK_BYTES`` of text, or of one longer text."""
+    pending, size = [], 0
+    for batch in batches:
+        begin = 0
+        for i, length in enumerate(pc.binary_length(batch.column("text")).to_pylist()):
+            if size and size + length >= BLOCK_BYTES:
+                yield pa.Table.from_batches([*pending, batch.slice(begin, i - begin)])
+                pending, size, begin = [], 0, i
+            size += length + 1
+        pending.append(batch.slice(begin))
+    if size:
+        yield pa.Table.from_batches(pending)
+
+
+def _write_blocks(ranges: int, bits: int):
+    """Pack texts into blocks where they lie, without a shuffle.
+
+    A block has one row with its compressed documents, whose ``kind`` is null, and for
+    each kind of history, and for words, the packed counts in each of ``ranges`` equal
+    ranges of buckets.
     """
-    def run(table: pa.Table) -> pa.Table:
-        texts, training = table.column("text").to_pylist(), np.array(table.column("training").to_pylist(), bool)
-        parts, marked = [], []
-        for part in batches_of_text(texts, PART_CHARS):
-            tokens = tokens_of(texts[part])
-            used = np.repeat(training[part], tokens.lengths)
-            words, first, inverse = np.unique(tokens.words, return_index=True, return_inverse=True)
-            parts.append((words, tokens.classes[first], np.bincount(inverse, used, len(words))))
-            marked.append(marked_keys(tokens, used, bits))
-        words, classes, counts = (np.concatenate(x) for x in zip(*parts, strict=True))
-        distinct, first, inverse = np.unique(words, return_index=True, return_inverse=True)
-        counts = np.bincount(inverse, counts, len(distinct)).astype(np.int64)
-        rows = []
-        for kind in range(KINDS):
-            found = counted([keys.pop(0) for keys in marked])
-            place = _range_of(found.keys, ranges, bits)
-            cuts = np.flatnonzero(np.diff(place, prepend=-1, append=-1))
-            rows += [(kind, int(place[a]), packed(Counts(found.keys[a:b], found.n[a:b]))) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-        block = table.column("block")[0].as_py()
-        kinds, places, entries = zip(*rows, strict=True)
-        no_word, no_range = [None] * len(rows), len(distinct)
-        return pa.table({
-            "block": np.full(len(distinct) + len(rows), block, np.int64),
-            "word": pa.concat_arrays([pa.array(distinct.view(np.int64)), pa.array(no_word, pa.int64())]),
-            "class": pa.concat_arrays([pa.array(classes[first].astype(np.int32)), pa.array(no_word, pa.int32())]),
-            "n": pa.concat_arrays([pa.array(counts), pa.array(no_word, pa.int64())]),
-            "kind": pa.concat_arrays([pa.nulls(no_range, pa.int32()), pa.array(kinds, pa.int32())]),
-            "range": pa.concat_arrays([pa.nulls(no_range, pa.int64()), pa.array(places, pa.int64())]),
-            "entries": pa.concat_arrays([pa.nulls(no_range, pa.binary()), pa.array(entries, pa.binary())])})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Unique over all tasks; the result is stored, so a block keeps its number.
+        number = TaskContext.get().partitionId() << 33
+        for documents in blocks_of_rows(batches):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, documents.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+                writer.write_table(documents.combine_chunks())
+            rows = [(None, None, sink.getvalue().to_pybytes())]
+            training = documents.column("training").to_numpy()
+            for kind, found in enumerate(block_counts(documents.column("text").to_pylist(), training, bits)):
+                place = _range_of(found.keys, ranges, BUCKET_BITS if kind == WORDS else bits)
+                cuts = np.flatnonzero(np.diff(place, prepend=-1, append=-1))
+                rows += [(kind, int(place[a]), packed(Counts(found.keys[a:b], found.n[a:b]))) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+            kinds, places, content = zip(*rows, strict=True)
+            yield pa.record_batch({"block": np.full(len(rows), number, np.int64), "kind": pa.array(kinds, pa.int32()),
+                                   "range": pa.array(places, pa.int64()), "content": pa.array(content, pa.binary())})
+            number += 1
     return run
 
 
@@ -300,8 +332,12 @@ def _range_of(keys: np.ndarray, ranges: int, bits: int) -> np.ndarray:
 
 
 def _counts_elsewhere(table: pa.Table) -> pa.Table:
-    """For each block of a range, what the other blocks' training texts add to the histories it holds."""
-    rows = [unpacked(x) for x in table.column("entries").to_pylist()]
+    """For each block of a range, what the other blocks' training texts add to the histories or words it holds.
+
+    A range of words has one more row, without a block: the number of training tokens
+    and of distinct training words in each class.
+    """
+    rows = [unpacked(x) for x in table.column("content").to_pylist()]
     total, out = added(rows), []
     for own in rows:
         place, _ = total.of(np.unique(own.keys // np.uint64(CLASSES)))
@@ -309,31 +345,33 @@ def _counts_elsewhere(table: pa.Table) -> pa.Table:
         trained = own.n > 0
         n[np.searchsorted(keys, own.keys[trained])] -= own.n[trained]
         out.append(packed(Counts(keys[n > 0], n[n > 0])))
-    return pa.table({"block": table.column("block"), "kind": table.column("kind"), "entries": pa.array(out, pa.binary())})
+    kind, blocks, sums = table.column("kind")[0].as_py(), table.column("block").to_pylist(), [None] * len(rows)
+    if kind == WORDS:
+        tokens = np.bincount(total.classes, total.n, CLASSES).astype(np.int64)
+        sums.append([*tokens.tolist(), *np.bincount(total.classes, minlength=CLASSES).tolist()])
+        blocks.append(None)
+        out.append(None)
+    return pa.table({"block": pa.array(blocks, pa.int64()), "kind": np.full(len(out), kind, np.int32),
+                     "content": pa.array(out, pa.binary()), "sums": pa.array(sums, pa.list_(pa.int64()))})
 
 
 def _score(shared, bits: int):
-    def run(documents: pa.Table, dictionary: pa.Table) -> pa.Table:
+    def run(block: pa.Table) -> pa.Table:
         scales, class_total, all_tokens, all_words = shared.value
-        is_word = dictionary.column("word").is_valid()
-        listed, elsewhere = dictionary.filter(is_word), dictionary.filter(dictionary.column("word").is_null())
-        words = listed.column("word").to_numpy().view(np.uint64)
-        order = np.argsort(words)
-        words, counts = words[order], listed.column("n").to_numpy()[order]
+        elsewhere = [[] for _ in range(KINDS + 1)]
+        for kind, content in zip(block.column("kind").to_pylist(), block.column("content"), strict=True):
+            if kind is None:
+                documents = pa.ipc.open_stream(content.as_buffer()).read_all()
+            else:
+                elsewhere[kind].append(unpacked(content.as_py()))
         texts, out = documents.column("text").to_pylist(), []
-        training = np.array(documents.column("training").to_pylist(), bool)
-        marked = []
-        for part in batches_of_text(texts, PART_CHARS):
-            tokens = tokens_of(texts[part])
-            marked.append(marked_keys(tokens, np.repeat(training[part], tokens.lengths), bits))
-        known = [[counted([keys.pop(0) for keys in marked])] for _ in range(KINDS)]
-        for kind, entries in zip(elsewhere.column("kind").to_pylist(), elsewhere.column("entries"), strict=True):
-            known[kind].append(unpacked(entries.as_py()))
+        own = block_counts(texts, documents.column("training").to_numpy(), bits)
+        words = added([own.pop(), *elsewhere.pop()])
         shares = class_total / class_total.sum()
-        known = [fitted(added(known.pop(0)), shares) for _ in range(KINDS)]
+        known = [fitted(added([own.pop(0), *elsewhere.pop(0)]), shares) for _ in range(KINDS)]
         for part in batches_of_text(texts, BATCH_CHARS):
             tokens = tokens_of(texts[part])
-            count = counts[np.searchsorted(words, tokens.words)]
+            count = words.each(word_keys(tokens))
             base = np.log10((count + 1) / (all_tokens + all_words + 1))
             chosen = chosen_log_probabilities(scales, shares, known, tokens, bits)
             model = chosen / np.log(10) + np.log10((count + 1) / class_total[tokens.classes])
@@ -352,25 +390,23 @@ def score_documents(documents: DataFrame, training: Column) -> DataFrame:
     scores are log10 probabilities of the whole text, ``base_score`` by add-one word
     counts alone.  Null texts count as empty and hold the end token only.  Each row is
     scored by itself, repeated ones too.
+
+    Texts are packed into compressed blocks where they lie.  Only packed counts are
+    exchanged by history and word; each block then gets back the counts it needs.
     """
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), training.alias("training"))
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     blocks, bits = max(1, -(-size // BLOCK_BYTES)), bucket_bits(size)
-    placed = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(blocks)))
-    by_block = stored(placed.groupBy("block").applyInArrow(
-        _block_counts(-(-blocks // 2), bits), "block long, word long, class int, n long, kind int, range long, entries binary"), "language_model", "blocks")
-    block_words = by_block.where("word is not null")
-    counts = stored(block_words.groupBy("word").agg(F.min("class").alias("class"), F.sum("n").alias("n")), "language_model", "counts")
-    totals = counts.where("n > 0").groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()
-    class_total = np.ones(CLASSES)
-    for row in totals:
-        class_total[row["class"]] += row.n + row.words
+    packed_blocks = stored(texts.mapInArrow(_write_blocks(-(-blocks // 2), bits), "block long, kind int, range long, content binary"), "language_model", "blocks")
+    elsewhere = stored(packed_blocks.where("kind is not null").groupBy("kind", "range").applyInArrow(
+        _counts_elsewhere, "block long, kind int, content binary, sums array<long>"), "language_model", "counts")
+    sums = elsewhere.where("block is null").agg(*(F.coalesce(F.sum(F.col("sums")[i]), F.lit(0)) for i in range(2 * CLASSES))).first()
+    tokens, words = np.array(sums[:CLASSES]), np.array(sums[CLASSES:])
+    class_total = 1.0 + tokens + words
     scales = fit_scales(texts.where("training"), class_total / class_total.sum())
-    model = (scales, class_total, sum(r.n for r in totals), sum(r.words for r in totals))
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-    dictionary = block_words.select("block", "word").join(counts.select("word", "n"), "word").select("block", "word", "n")
-    elsewhere = (by_block.where("word is null").select("block", "kind", "range", "entries").groupBy("kind", "range")
-                 .applyInArrow(_counts_elsewhere, "block long, kind int, entries binary"))
-    needed = dictionary.unionByName(elsewhere, allowMissingColumns=True)
-    return placed.groupBy("block").cogroup(needed.groupBy("block")).applyInArrow(
+    shared = documents.sparkSession.sparkContext.broadcast((scales, class_total, int(tokens.sum()), int(words.sum())))
+    columns = ["block", "kind", "content"]
+    needed = packed_blocks.where("kind is null").select(columns).unionAll(elsewhere.where("block is not null").select(columns))
+    # Packed rows are small for the work they bring, so the number of tasks follows the blocks, not the bytes.
+    return needed.repartition(min(blocks, MAX_TASKS), "block").groupBy("block").applyInArrow(
         _score(shared, bits), "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
