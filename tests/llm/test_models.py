@@ -141,7 +141,7 @@ def test_class_probabilities_sum_to_one_and_learn():
     every = []
     for chosen in range(maxent_lm.CLASSES):
         history = maxent_lm.history_features(tokens)
-        logits = maxent_lm.class_logits(scales, shares, known, history).astype(float)
+        logits = np.concatenate(list(maxent_lm.class_logits(scales, shares, known, history))).astype(float)
         every.append(logits[:, chosen] - np.log(np.exp(logits).sum(axis=1)))
     assert np.allclose(np.exp(every).sum(axis=0), 1, atol=1e-4)
     assert np.allclose(np.array(every)[tokens.classes, np.arange(len(after))], after, atol=1e-4)

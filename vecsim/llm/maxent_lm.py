@@ -45,7 +45,7 @@ PENALTY = 0.05
 #: Keeps exponentials of 32-bit floats finite; trained logits stay far below it.
 LOGIT_LIMIT = 60
 #: Small enough for a batch's class probabilities to stay in the processor's cache.
-BATCH_CHARS = 100_000
+BATCH_TOKENS = 8_000
 #: Text whose words are cut and counted at once.
 PART_CHARS = 2_000_000
 #: Text per group of documents that is scored together with the counts of its words.
@@ -131,6 +131,10 @@ class Counts:
         return np.where(self.keys[place] == keys, self.n[place], 0)
 
 
+def distinct(ascending: np.ndarray) -> np.ndarray:
+    return ascending[np.flatnonzero(np.diff(ascending, prepend=~ascending[:1]))]
+
+
 def added(parts: list[Counts]) -> Counts:
     """The sum of several counts, without entries that are 0."""
     keys, n = np.concatenate([p.keys for p in parts]), np.concatenate([p.n for p in parts])
@@ -171,6 +175,28 @@ def unpacked(data: bytes) -> Counts:
     return Counts(np.cumsum(steps, dtype=np.uint64), n.astype(np.int64))
 
 
+def answer(total: Counts, asked: Counts) -> bytes:
+    """What ``total`` holds for each bucket in ``asked``, without the buckets: who asks knows them in the same order."""
+    buckets = distinct(asked.keys // np.uint64(CLASSES))
+    place, owner = total.of(buckets)
+    many, n = np.bincount(owner, minlength=len(buckets)).astype(np.uint8), total.n[place]
+    return zstandard.compress(b"".join([np.int64(len(buckets)).tobytes(), many.tobytes(), total.classes[place].astype(np.uint8).tobytes(),
+                                        n.view(np.uint8).reshape(-1, 8).T.tobytes()]), 1)
+
+
+def answered(asked: Counts, answers: list[bytes]) -> Counts:
+    """Counts for the buckets in ``asked`` from the answers for each range of buckets, in ascending order."""
+    many, classes, n = [], [], []
+    for data in map(zstandard.decompress, answers):
+        size = 8 + int(np.frombuffer(data, np.int64, 1)[0])
+        many.append(np.frombuffer(data, np.uint8, size - 8, 8))
+        entries = (len(data) - size) // 9
+        classes.append(np.frombuffer(data, np.uint8, entries, size))
+        n.append(np.ascontiguousarray(np.frombuffer(data, np.uint8, 8 * entries, size + entries).reshape(8, -1).T).view(np.int64).ravel())
+    buckets = np.repeat(distinct(asked.keys // np.uint64(CLASSES)), np.concatenate(many))
+    return Counts(buckets * np.uint64(CLASSES) + np.concatenate(classes), np.concatenate(n))
+
+
 def count_group(n: np.ndarray) -> np.ndarray:
     return np.minimum(np.log2(np.maximum(n, 1)).astype(np.int64), SIZES - 1)
 
@@ -188,15 +214,24 @@ def fitted(counts: Counts, shares: np.ndarray) -> Weights:
     Classes never seen after a history keep a weight of 0.  Steps are as long as the
     likelihood's curvature allows at most, so they never overshoot.
     """
-    buckets, share = counts.keys // np.uint64(CLASSES), shares[counts.classes]
-    owner = np.cumsum(np.diff(buckets, prepend=buckets[:1]) > 0)
-    total = np.bincount(owner, counts.n)
-    unseen, weight = 1 - np.bincount(owner, share), np.zeros(len(share))
+    if not len(counts.keys):
+        return Weights(counts.keys, counts.n, np.zeros(0, np.float32))
+    buckets, share = counts.keys // np.uint64(CLASSES), shares[counts.classes].astype(np.float32)
+    first = np.flatnonzero(np.diff(buckets, prepend=~buckets[:1]))
+    many = np.diff(first, append=len(buckets))
+    total = np.add.reduceat(counts.n, first).astype(np.float32)
+    unseen, weight = 1 - np.add.reduceat(share, first), np.zeros(len(share), np.float32)
+    # Counts and steps relative to the history's total.
+    pull = np.repeat(1 / (total / 2 + np.float32(PENALTY)), many)
+    kept, n, moved = 1 - np.float32(PENALTY) * pull, counts.n.astype(np.float32) * pull, total / (total / 2 + np.float32(PENALTY))
     for _ in range(STEPS):
-        grown = share * np.exp(weight)
-        expected = grown * (total / (unseen + np.bincount(owner, grown)))[owner]
-        weight += (counts.n - expected - PENALTY * weight) / (total[owner] / 2 + PENALTY)
-    return Weights(counts.keys, counts.n, weight.astype(np.float32))
+        grown = np.exp(weight)
+        grown *= share
+        grown *= np.repeat(moved / (unseen + np.add.reduceat(grown, first)), many)
+        weight *= kept
+        weight += n
+        weight -= grown
+    return Weights(counts.keys, counts.n, weight)
 
 
 def evidence(known: Weights, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -208,41 +243,52 @@ def evidence(known: Weights, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return rows, np.bincount(owner, known.n[place], len(distinct)), inverse
 
 
-def class_logits(scales: np.ndarray, shares: np.ndarray, known: list[Weights], features: list[np.ndarray]) -> np.ndarray:
-    """Unnormalised log-probability of every class for every token, up to ``LOGIT_LIMIT``."""
-    logits = np.tile(np.log(shares).astype(np.float32), (len(features[0]), 1))
+def class_logits(scales: np.ndarray, shares: np.ndarray, known: list[Weights], features: list[np.ndarray]) -> Iterator[np.ndarray]:
+    """Unnormalised log-probability of every class for each batch of tokens, up to ``LOGIT_LIMIT``."""
+    kinds = []
     for scale, weights, buckets in zip(scales, known, features, strict=True):
         rows, total, inverse = evidence(weights, buckets)
         rows *= scale[count_group(total)].astype(np.float32)[:, None]
-        logits += np.take(rows, inverse, axis=0)
-    return np.minimum(logits, LOGIT_LIMIT, out=logits)
+        kinds.append((rows, inverse))
+    start = np.log(shares).astype(np.float32)
+    for begin in range(0, len(features[0]), BATCH_TOKENS):
+        logits = start
+        for rows, inverse in kinds:
+            logits = logits + np.take(rows, inverse[begin:begin + BATCH_TOKENS], axis=0)
+        yield np.minimum(logits, LOGIT_LIMIT, out=logits)
 
 
 def chosen_log_probabilities(scales: np.ndarray, shares: np.ndarray, known: list[Weights], tokens: Tokens, bits: int = BUCKET_BITS) -> np.ndarray:
     """Log-probability of every token's own class."""
-    logits = class_logits(scales, shares, known, history_features(tokens, bits))
-    own = logits[np.arange(len(logits)), tokens.classes]
-    return own - np.log(np.exp(logits, out=logits) @ np.ones(CLASSES, np.float32))
+    chosen, ones = [], np.ones(CLASSES, np.float32)
+    for batch, logits in enumerate(class_logits(scales, shares, known, history_features(tokens, bits))):
+        begin = batch * BATCH_TOKENS
+        own = logits[np.arange(len(logits)), tokens.classes[begin:begin + len(logits)]]
+        chosen.append(own - np.log(np.exp(logits, out=logits) @ ones))
+    return np.concatenate(chosen)
 
 
 def descend(scales: np.ndarray, shares: np.ndarray, known: list[Weights], tokens: Tokens) -> None:
-    """One step of the scales on a batch of texts that the weights were not trained on, in place."""
-    every, own = np.arange(len(tokens.words)), tokens.classes
-    logits, kinds = np.tile(np.log(shares).astype(np.float32), (len(every), 1)), []
-    for scale, weights, buckets in zip(scales, known, history_features(tokens), strict=True):
-        rows, total, inverse = evidence(weights, buckets)
-        values, group = np.take(rows, inverse, axis=0), count_group(total)[inverse]
-        logits += values * scale[group].astype(np.float32)[:, None]
-        kinds.append((values, group))
-    ones = np.ones(CLASSES, np.float32)
-    chance = np.exp(np.minimum(logits, LOGIT_LIMIT, out=logits), out=logits)
-    chance *= (1 / (chance @ ones))[:, None]
-    for scale, (values, group) in zip(scales, kinds, strict=True):
-        part = chance * values
-        mean = part @ ones
-        spread = np.einsum("ij,ij->i", part, values) - mean * mean
-        # The kinds move at once, so each takes its share of the full step.
-        scale += np.bincount(group, values[every, own] - mean, SIZES) / (KINDS * np.bincount(group, spread, SIZES) + 100)
+    """Steps of the scales over texts that the weights were not trained on, one for each batch of tokens, in place."""
+    found = [evidence(weights, buckets) for weights, buckets in zip(known, history_features(tokens), strict=True)]
+    found = [(rows, count_group(total), inverse) for rows, total, inverse in found]
+    ones, start = np.ones(CLASSES, np.float32), np.log(shares).astype(np.float32)
+    for begin in range(0, len(tokens.words), BATCH_TOKENS):
+        own = tokens.classes[begin:begin + BATCH_TOKENS]
+        every, logits, kinds = np.arange(len(own)), start, []
+        for scale, (rows, groups, inverse) in zip(scales, found, strict=True):
+            place = inverse[begin:begin + BATCH_TOKENS]
+            values, group = np.take(rows, place, axis=0), groups[place]
+            logits = logits + values * scale[group].astype(np.float32)[:, None]
+            kinds.append((values, group))
+        chance = np.exp(np.minimum(logits, LOGIT_LIMIT, out=logits), out=logits)
+        chance *= (1 / (chance @ ones))[:, None]
+        for scale, (values, group) in zip(scales, kinds, strict=True):
+            part = chance * values
+            mean = part @ ones
+            spread = np.einsum("ij,ij->i", part, values) - mean * mean
+            # The kinds move at once, so each takes its share of the full step.
+            scale += np.bincount(group, values[every, own] - mean, SIZES) / (KINDS * np.bincount(group, spread, SIZES) + 100)
 
 
 def _train(shares: np.ndarray):
@@ -255,8 +301,8 @@ def _train(shares: np.ndarray):
                 learned, rest = texts[part][::2], texts[part][1::2]
                 tokens = tokens_of(learned)
                 known = [fitted(counted([m]), shares) for m in marked_keys(tokens, np.ones(len(tokens.words), bool))]
-                for few in batches_of_text(rest, BATCH_CHARS):
-                    descend(scales, shares, known, tokens := tokens_of(rest[few]))
+                if rest:
+                    descend(scales, shares, known, tokens := tokens_of(rest))
                     seen += len(tokens.words)
         if seen:
             yield pa.RecordBatch.from_pydict({"scales": [(scales * seen).ravel().tolist()], "seen": [seen]})
@@ -331,45 +377,39 @@ def _range_of(keys: np.ndarray, ranges: int, bits: int) -> np.ndarray:
     return (keys // np.uint64(width)).astype(np.int64)
 
 
-def _counts_elsewhere(table: pa.Table) -> pa.Table:
-    """For each block of a range, what the other blocks' training texts add to the histories or words it holds.
+def _total_counts(table: pa.Table) -> pa.Table:
+    """For each block of a range, the counts over all training texts of the histories or words it holds.
 
     A range of words has one more row, without a block: the number of training tokens
     and of distinct training words in each class.
     """
     rows = [unpacked(x) for x in table.column("content").to_pylist()]
-    total, out = added(rows), []
-    for own in rows:
-        place, _ = total.of(np.unique(own.keys // np.uint64(CLASSES)))
-        keys, n = total.keys[place], total.n[place]
-        trained = own.n > 0
-        n[np.searchsorted(keys, own.keys[trained])] -= own.n[trained]
-        out.append(packed(Counts(keys[n > 0], n[n > 0])))
+    total = added(rows)
+    out = [answer(total, own) for own in rows]
     kind, blocks, sums = table.column("kind")[0].as_py(), table.column("block").to_pylist(), [None] * len(rows)
     if kind == WORDS:
         tokens = np.bincount(total.classes, total.n, CLASSES).astype(np.int64)
         sums.append([*tokens.tolist(), *np.bincount(total.classes, minlength=CLASSES).tolist()])
         blocks.append(None)
         out.append(None)
-    return pa.table({"block": pa.array(blocks, pa.int64()), "kind": np.full(len(out), kind, np.int32),
+    return pa.table({"block": pa.array(blocks, pa.int64()), "kind": np.full(len(out), kind, np.int32), "range": np.full(len(out), table.column("range")[0].as_py(), np.int64),
                      "content": pa.array(out, pa.binary()), "sums": pa.array(sums, pa.list_(pa.int64()))})
 
 
 def _score(shared, bits: int):
     def run(block: pa.Table) -> pa.Table:
         scales, class_total, all_tokens, all_words = shared.value
-        elsewhere = [[] for _ in range(KINDS + 1)]
-        for kind, content in zip(block.column("kind").to_pylist(), block.column("content"), strict=True):
-            if kind is None:
-                documents = pa.ipc.open_stream(content.as_buffer()).read_all()
+        answers = [[] for _ in range(KINDS + 1)]
+        for row in block.select(["kind", "content"]).take(pc.sort_indices(block.column("range"))).to_pylist():
+            if row["kind"] is None:
+                documents = pa.ipc.open_stream(row["content"]).read_all()
             else:
-                elsewhere[kind].append(unpacked(content.as_py()))
+                answers[row["kind"]].append(row["content"])
         texts, out = documents.column("text").to_pylist(), []
-        own = block_counts(texts, documents.column("training").to_numpy(), bits)
-        words = added([own.pop(), *elsewhere.pop()])
-        shares = class_total / class_total.sum()
-        known = [fitted(added([own.pop(0), *elsewhere.pop(0)]), shares) for _ in range(KINDS)]
-        for part in batches_of_text(texts, BATCH_CHARS):
+        asked = block_counts(texts, documents.column("training").to_numpy(), bits)
+        words, shares = answered(asked.pop(), answers.pop()), class_total / class_total.sum()
+        known = [fitted(answered(asked.pop(0), answers.pop(0)), shares) for _ in range(KINDS)]
+        for part in batches_of_text(texts, PART_CHARS):
             tokens = tokens_of(texts[part])
             count = words.each(word_keys(tokens))
             base = np.log10((count + 1) / (all_tokens + all_words + 1))
@@ -398,15 +438,15 @@ def score_documents(documents: DataFrame, training: Column) -> DataFrame:
     size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     blocks, bits = max(1, -(-size // BLOCK_BYTES)), bucket_bits(size)
     packed_blocks = stored(texts.mapInArrow(_write_blocks(-(-blocks // 2), bits), "block long, kind int, range long, content binary"), "language_model", "blocks")
-    elsewhere = stored(packed_blocks.where("kind is not null").groupBy("kind", "range").applyInArrow(
-        _counts_elsewhere, "block long, kind int, content binary, sums array<long>"), "language_model", "counts")
-    sums = elsewhere.where("block is null").agg(*(F.coalesce(F.sum(F.col("sums")[i]), F.lit(0)) for i in range(2 * CLASSES))).first()
+    totals = stored(packed_blocks.where("kind is not null").groupBy("kind", "range").applyInArrow(
+        _total_counts, "block long, kind int, range long, content binary, sums array<long>"), "language_model", "counts")
+    sums = totals.where("block is null").agg(*(F.coalesce(F.sum(F.col("sums")[i]), F.lit(0)) for i in range(2 * CLASSES))).first()
     tokens, words = np.array(sums[:CLASSES]), np.array(sums[CLASSES:])
     class_total = 1.0 + tokens + words
     scales = fit_scales(texts.where("training"), class_total / class_total.sum())
     shared = documents.sparkSession.sparkContext.broadcast((scales, class_total, int(tokens.sum()), int(words.sum())))
-    columns = ["block", "kind", "content"]
-    needed = packed_blocks.where("kind is null").select(columns).unionAll(elsewhere.where("block is not null").select(columns))
+    columns = ["block", "kind", "range", "content"]
+    needed = packed_blocks.where("kind is null").select(columns).unionAll(totals.where("block is not null").select(columns))
     # Packed rows are small for the work they bring, so the number of tasks follows the blocks, not the bytes.
     return needed.repartition(min(blocks, MAX_TASKS), "block").groupBy("block").applyInArrow(
         _score(shared, bits), "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
