@@ -49,7 +49,7 @@ BATCH_TOKENS = 8_000
 #: Text whose words are cut and counted at once.
 PART_CHARS = 2_000_000
 #: Text per group of documents that is scored together with the counts of its words.
-BLOCK_BYTES = 10_000_000
+BLOCK_BYTES = 17_000_000
 #: Tasks that score blocks at most; each then takes several blocks, one after the other.
 MAX_TASKS = 20_000
 END_WORD = np.uint64(0x5851F42D4C957F2D)
@@ -180,7 +180,9 @@ def answer(total: Counts, asked: Counts) -> bytes:
     buckets = distinct(asked.keys // np.uint64(CLASSES))
     place, owner = total.of(buckets)
     many, n = np.bincount(owner, minlength=len(buckets)).astype(np.uint8), total.n[place]
-    return zstandard.compress(b"".join([np.int64(len(buckets)).tobytes(), many.tobytes(), total.classes[place].astype(np.uint8).tobytes(),
+    # Steps between classes repeat more than the classes do, so they take fewer bits.
+    steps = np.diff(total.classes[place].astype(np.uint8), prepend=np.uint8(0))
+    return zstandard.compress(b"".join([np.int64(len(buckets)).tobytes(), many.tobytes(), steps.tobytes(),
                                         n.view(np.uint8).reshape(-1, 8).T.tobytes()]), 1)
 
 
@@ -191,7 +193,7 @@ def answered(asked: Counts, answers: list[bytes]) -> Counts:
         size = 8 + int(np.frombuffer(data, np.int64, 1)[0])
         many.append(np.frombuffer(data, np.uint8, size - 8, 8))
         entries = (len(data) - size) // 9
-        classes.append(np.frombuffer(data, np.uint8, entries, size))
+        classes.append(np.cumsum(np.frombuffer(data, np.uint8, entries, size), dtype=np.uint8))
         n.append(np.ascontiguousarray(np.frombuffer(data, np.uint8, 8 * entries, size + entries).reshape(8, -1).T).view(np.int64).ravel())
     buckets = np.repeat(distinct(asked.keys // np.uint64(CLASSES)), np.concatenate(many))
     return Counts(buckets * np.uint64(CLASSES) + np.concatenate(classes), np.concatenate(n))
@@ -378,22 +380,17 @@ def _range_of(keys: np.ndarray, ranges: int, bits: int) -> np.ndarray:
 
 
 def _total_counts(table: pa.Table) -> pa.Table:
-    """For each block of a range, the counts over all training texts of the histories or words it holds.
-
-    A range of words has one more row, without a block: the number of training tokens
-    and of distinct training words in each class.
-    """
+    """For each block of a range, the counts over all training texts of the histories or words it holds."""
     rows = [unpacked(x) for x in table.column("content").to_pylist()]
     total = added(rows)
-    out = [answer(total, own) for own in rows]
-    kind, blocks, sums = table.column("kind")[0].as_py(), table.column("block").to_pylist(), [None] * len(rows)
-    if kind == WORDS:
-        tokens = np.bincount(total.classes, total.n, CLASSES).astype(np.int64)
-        sums.append([*tokens.tolist(), *np.bincount(total.classes, minlength=CLASSES).tolist()])
-        blocks.append(None)
-        out.append(None)
-    return pa.table({"block": pa.array(blocks, pa.int64()), "kind": np.full(len(out), kind, np.int32), "range": np.full(len(out), table.column("range")[0].as_py(), np.int64),
-                     "content": pa.array(out, pa.binary()), "sums": pa.array(sums, pa.list_(pa.int64()))})
+    return table.select(["block", "kind", "range"]).append_column("content", pa.array([answer(total, own) for own in rows], pa.binary()))
+
+
+def _class_sums(table: pa.Table) -> pa.Table:
+    """Number of training tokens, then of distinct training words, in each class over one range of words."""
+    total = added([unpacked(x) for x in table.column("content").to_pylist()])
+    tokens = np.bincount(total.classes, total.n, CLASSES).astype(np.int64)
+    return pa.table({"sums": [[*tokens.tolist(), *np.bincount(total.classes, minlength=CLASSES).tolist()]]})
 
 
 def _score(shared, bits: int):
@@ -438,15 +435,14 @@ def score_documents(documents: DataFrame, training: Column) -> DataFrame:
     size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     blocks, bits = max(1, -(-size // BLOCK_BYTES)), bucket_bits(size)
     packed_blocks = stored(texts.mapInArrow(_write_blocks(-(-blocks // 2), bits), "block long, kind int, range long, content binary"), "language_model", "blocks")
-    totals = stored(packed_blocks.where("kind is not null").groupBy("kind", "range").applyInArrow(
-        _total_counts, "block long, kind int, range long, content binary, sums array<long>"), "language_model", "counts")
-    sums = totals.where("block is null").agg(*(F.coalesce(F.sum(F.col("sums")[i]), F.lit(0)) for i in range(2 * CLASSES))).first()
+    sums = packed_blocks.where(F.col("kind") == WORDS).select("range", "content").groupBy("range").applyInArrow(_class_sums, "sums array<long>")
+    sums = sums.agg(*(F.coalesce(F.sum(F.col("sums")[i]), F.lit(0)) for i in range(2 * CLASSES))).first()
     tokens, words = np.array(sums[:CLASSES]), np.array(sums[CLASSES:])
     class_total = 1.0 + tokens + words
     scales = fit_scales(texts.where("training"), class_total / class_total.sum())
     shared = documents.sparkSession.sparkContext.broadcast((scales, class_total, int(tokens.sum()), int(words.sum())))
-    columns = ["block", "kind", "range", "content"]
-    needed = packed_blocks.where("kind is null").select(columns).unionAll(totals.where("block is not null").select(columns))
+    totals = packed_blocks.where("kind is not null").groupBy("kind", "range").applyInArrow(_total_counts, packed_blocks.schema)
+    needed = packed_blocks.where("kind is null").unionAll(totals)
     # Packed rows are small for the work they bring, so the number of tasks follows the blocks, not the bytes.
     return needed.repartition(min(blocks, MAX_TASKS), "block").groupBy("block").applyInArrow(
         _score(shared, bits), "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
