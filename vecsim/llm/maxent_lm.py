@@ -42,6 +42,8 @@ SIZES = 13
 #: Gradient steps for the weights, and the penalty on their squares.
 STEPS = 25
 PENALTY = 0.05
+#: Histories trained at once.
+FIT_HISTORIES = 20_000
 #: Keeps exponentials of 32-bit floats finite; trained logits stay far below it.
 LOGIT_LIMIT = 60
 #: Small enough for a batch's class probabilities to stay in the processor's cache.
@@ -195,8 +197,10 @@ def answered(asked: Counts, answers: list[bytes]) -> Counts:
         entries = (len(data) - size) // 9
         classes.append(np.cumsum(np.frombuffer(data, np.uint8, entries, size), dtype=np.uint8))
         n.append(np.ascontiguousarray(np.frombuffer(data, np.uint8, 8 * entries, size + entries).reshape(8, -1).T).view(np.int64).ravel())
-    buckets = np.repeat(distinct(asked.keys // np.uint64(CLASSES)), np.concatenate(many))
-    return Counts(buckets * np.uint64(CLASSES) + np.concatenate(classes), np.concatenate(n))
+    keys = np.repeat(distinct(asked.keys // np.uint64(CLASSES)), np.concatenate(many))
+    keys *= np.uint64(CLASSES)
+    keys += np.concatenate(classes)
+    return Counts(keys, np.concatenate(n))
 
 
 def count_group(n: np.ndarray) -> np.ndarray:
@@ -204,9 +208,13 @@ def count_group(n: np.ndarray) -> np.ndarray:
 
 
 @dataclass
-class Weights(Counts):
-    """Class counts of one kind of history with the trained weight of each."""
+class Weights:
+    """Trained weights of one kind of history: each ascending bucket's total count and first entry, and the entries' classes and weights."""
 
+    buckets: np.ndarray
+    total: np.ndarray
+    first: np.ndarray
+    classes: np.ndarray
     weight: np.ndarray
 
 
@@ -214,35 +222,52 @@ def fitted(counts: Counts, shares: np.ndarray) -> Weights:
     """Train the weight of every history and class by gradient steps on the likelihood of the classes that followed.
 
     Classes never seen after a history keep a weight of 0.  Steps are as long as the
-    likelihood's curvature allows at most, so they never overshoot.
+    likelihood's curvature allows at most, so they never overshoot.  Histories do not
+    depend on each other and are trained a slice at a time.
     """
-    if not len(counts.keys):
-        return Weights(counts.keys, counts.n, np.zeros(0, np.float32))
-    buckets, share = counts.keys // np.uint64(CLASSES), shares[counts.classes].astype(np.float32)
-    first = np.flatnonzero(np.diff(buckets, prepend=~buckets[:1]))
-    many = np.diff(first, append=len(buckets))
-    total = np.add.reduceat(counts.n, first).astype(np.float32)
+    classes = (counts.keys & np.uint64(CLASSES - 1)).astype(np.uint8)
+    buckets = counts.keys // np.uint64(CLASSES)
+    first = np.append(np.flatnonzero(np.diff(buckets, prepend=~buckets[:1])), len(buckets))
+    buckets, weight, total = buckets[first[:-1]], np.zeros(len(buckets), np.float32), np.zeros(len(first) - 1, np.int64)
+    for begin in range(0, len(total), FIT_HISTORIES):
+        cuts = first[begin:begin + FIT_HISTORIES + 1]
+        own = slice(cuts[0], cuts[-1])
+        total[begin:begin + FIT_HISTORIES] = np.add.reduceat(counts.n[own], cuts[:-1] - cuts[0])
+        weight[own] = _descended(counts.n[own], shares[classes[own]].astype(np.float32), cuts - cuts[0])
+    return Weights(buckets, total, first, classes, weight)
+
+
+def _descended(n: np.ndarray, share: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Weights after all steps, for histories whose entries lie between ``cuts``."""
+    first, many = cuts[:-1], np.diff(cuts)
+    total = np.add.reduceat(n, first).astype(np.float32)
     unseen, weight = 1 - np.add.reduceat(share, first), np.zeros(len(share), np.float32)
-    # Counts and steps relative to the history's total.
-    pull = np.repeat(1 / (total / 2 + np.float32(PENALTY)), many)
-    kept, n, moved = 1 - np.float32(PENALTY) * pull, counts.n.astype(np.float32) * pull, total / (total / 2 + np.float32(PENALTY))
+    # Counts and penalties are multiplied by the length of the history's step.
+    step = 1 / (total / 2 + np.float32(PENALTY))
+    kept, seen = np.repeat(1 - np.float32(PENALTY) * step, many), n.astype(np.float32) * np.repeat(step, many)
     for _ in range(STEPS):
-        grown = np.exp(weight)
-        grown *= share
-        grown *= np.repeat(moved / (unseen + np.add.reduceat(grown, first)), many)
+        expected = np.exp(weight)
+        expected *= share
+        expected *= np.repeat(total * step / (unseen + np.add.reduceat(expected, first)), many)
         weight *= kept
-        weight += n
-        weight -= grown
-    return Weights(counts.keys, counts.n, weight)
+        weight += seen
+        weight -= expected
+    return weight
 
 
 def evidence(known: Weights, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per distinct bucket the weight of every class and the total count; and each token's place among them."""
-    distinct, inverse = np.unique(buckets, return_inverse=True)
-    place, owner = known.of(distinct)
-    rows = np.zeros((len(distinct), CLASSES), np.float32)
-    rows[owner, (known.keys[place] % np.uint64(CLASSES)).astype(np.int64)] = known.weight[place]
-    return rows, np.bincount(owner, known.n[place], len(distinct)), inverse
+    asked, inverse = np.unique(buckets, return_inverse=True)
+    rows, total = np.zeros((len(asked), CLASSES), np.float32), np.zeros(len(asked), np.int64)
+    if len(known.buckets):
+        place = np.minimum(np.searchsorted(known.buckets, asked), len(known.buckets) - 1)
+        held = np.flatnonzero(known.buckets[place] == asked)
+        place = place[held]
+        total[held] = known.total[place]
+        low, many = known.first[place], known.first[place + 1] - known.first[place]
+        entries = np.arange(many.sum()) + np.repeat(low - np.cumsum(many) + many, many)
+        rows[np.repeat(held, many), known.classes[entries]] = known.weight[entries]
+    return rows, total, inverse
 
 
 def class_logits(scales: np.ndarray, shares: np.ndarray, known: list[Weights], features: list[np.ndarray]) -> Iterator[np.ndarray]:
