@@ -217,6 +217,25 @@ class Weights:
     classes: np.ndarray
     weight: np.ndarray
 
+    def __post_init__(self):
+        # Buckets are hashes and spread evenly, so their leading bits lead close to their place.
+        size = int(self.buckets[-1]).bit_length() if len(self.buckets) else 0
+        self._shift = np.uint64(max(0, size - len(self.buckets).bit_length()))
+        leading = (self.buckets >> self._shift).astype(np.int64)
+        self._begins = np.append(0, np.cumsum(np.bincount(leading)))
+
+    def places(self, buckets: np.ndarray) -> np.ndarray:
+        """Where each bucket lies, or the number of known buckets for an unknown one."""
+        unknown = len(self.buckets)
+        cell = np.minimum(buckets >> self._shift, np.uint64(len(self._begins) - 1)).astype(np.int64)
+        place, closed = self._begins[cell], np.append(self.buckets, ~np.uint64(0))
+        behind = np.flatnonzero(closed[place] < buckets)
+        while len(behind):
+            place[behind] += 1
+            behind = behind[closed[place[behind]] < buckets[behind]]
+        place[closed[place] != buckets] = unknown
+        return place
+
 
 def fitted(counts: Counts, shares: np.ndarray) -> Weights:
     """Train the weight of every history and class by gradient steps on the likelihood of the classes that followed.
@@ -256,18 +275,19 @@ def _descended(n: np.ndarray, share: np.ndarray, cuts: np.ndarray) -> np.ndarray
 
 
 def evidence(known: Weights, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per distinct bucket the weight of every class and the total count; and each token's place among them."""
-    asked, inverse = np.unique(buckets, return_inverse=True)
-    rows, total = np.zeros((len(asked), CLASSES), np.float32), np.zeros(len(asked), np.int64)
-    if len(known.buckets):
-        place = np.minimum(np.searchsorted(known.buckets, asked), len(known.buckets) - 1)
-        held = np.flatnonzero(known.buckets[place] == asked)
-        place = place[held]
-        total[held] = known.total[place]
-        low, many = known.first[place], known.first[place + 1] - known.first[place]
-        entries = np.arange(many.sum()) + np.repeat(low - np.cumsum(many) + many, many)
-        rows[np.repeat(held, many), known.classes[entries]] = known.weight[entries]
-    return rows, total, inverse
+    """Per distinct known bucket the weight of every class and the total count, then a row of zeros for unknown ones; and each token's row."""
+    place = known.places(buckets)
+    asked = np.zeros(len(known.buckets) + 1, bool)
+    asked[place] = True
+    asked[-1] = False
+    row = np.cumsum(asked) - 1
+    held = np.flatnonzero(asked)
+    row[-1] = len(held)
+    rows, total = np.zeros((len(held) + 1, CLASSES), np.float32), np.append(known.total[held], 0)
+    low, many = known.first[held], known.first[held + 1] - known.first[held]
+    entries = np.arange(many.sum()) + np.repeat(low - np.cumsum(many) + many, many)
+    rows[np.repeat(np.arange(len(held)), many), known.classes[entries]] = known.weight[entries]
+    return rows, total, row[place]
 
 
 def class_logits(scales: np.ndarray, shares: np.ndarray, known: list[Weights], features: list[np.ndarray]) -> Iterator[np.ndarray]:
