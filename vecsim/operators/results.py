@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 from vecsim import DIMS
 from vecsim.sources.queries import index_queries, parse_queries
+from vecsim.sources.sinks import stored
+
+#: Entries of one part of a long list at most (about 0.5 MB of ids and distances).
+PART_ROWS = 10_000
 
 
 def counts_per_query(matches: DataFrame, name: str = "n") -> DataFrame:
@@ -50,6 +54,35 @@ def collect_results(raw_queries: DataFrame, matches: DataFrame, dims: int = DIMS
         "query_id", "query", "radius", "valid", F.coalesce("found_nodes", empty).alias("found_nodes"))
 
 
+def list_parts(rows: DataFrame, group: str, columns: list[str], max_rows: int = PART_ROWS) -> DataFrame:
+    """The rows of each ``group`` as sorted lists of at most ``max_rows`` entries: group, part, n_parts, entries.
+
+    ``entries`` holds structs of ``columns``.  A group that fits has one part, 0.
+    Larger ones are dealt out by a hash of the entry before anything is
+    collected, so no task ever holds a whole group, however large it is.  Rows
+    with a null group form a group of their own.
+    """
+    entry = F.struct(*columns)
+    # A quarter more slices than needed leaves room for uneven ones; what still overflows gets a part of its own.
+    slices = F.when(F.col("n") <= max_rows, 1).otherwise(F.ceil(F.col("n") * 1.25 / max_rows))
+    counts = rows.groupBy(F.col(group).alias("key")).agg(F.count(F.lit(1)).alias("n")).select("key", slices.alias("slices"))
+    # Spark splits a hot key of a join only if the other side is stored.
+    counts = stored(counts, "list_parts", "slices")
+    keyed = rows.select(F.col(group).alias("key"), entry.alias("entry"))
+    dealt = keyed.join(counts.withColumnRenamed("key", "counted"), F.col("key").eqNullSafe(F.col("counted"))).select(
+        "key", "entry", F.pmod(F.xxhash64("entry"), "slices").alias("slice"))
+    position = F.row_number().over(Window.partitionBy("key", "slice").orderBy("entry")) - 1
+    cut = dealt.withColumn("piece", F.floor(position / max_rows))
+    lists = stored(cut.groupBy("key", "slice", "piece").agg(F.array_sort(F.collect_list("entry")).alias("entries")), "list_parts", "lists")
+    # Numbered without their entries.
+    every = Window.partitionBy("key")
+    numbers = lists.select(F.col("key").alias("own"), F.col("slice").alias("own_slice"), F.col("piece").alias("own_piece"),
+                           (F.row_number().over(every.orderBy("slice", "piece")) - 1).alias("part"),
+                           F.count(F.lit(1)).over(every).cast("int").alias("n_parts"))
+    same = F.col("key").eqNullSafe(F.col("own")) & (F.col("slice") == F.col("own_slice")) & (F.col("piece") == F.col("own_piece"))
+    return lists.join(numbers, same).select(F.col("key").alias(group), "part", "n_parts", "entries")
+
+
 def match_report(raw_queries: DataFrame, matches: DataFrame, include_empty: bool = False,
                  dims: int = DIMS) -> DataFrame:
     """The per-query match report: label, radius, count and each match at 4 decimals.
