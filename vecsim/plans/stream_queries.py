@@ -59,7 +59,7 @@ def streaming_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per received query, its number of exact matches."""
     out = run_folder(spark, "streaming_match_counts")
     profiles = _stored(usable(spark, data_dir), out, "profiles")
-    src = streams.read_stream(spark, data_dir, _file(QUERIES))
+    src = streams.read_table_stream(spark, data_dir, QUERIES)
     _drain(streams.count_matches(src, profiles, out, f"{out}/_checkpoint"))
     return streams.read_batches(spark, f"{out}/counts", streams.COUNT_SCHEMA)
 

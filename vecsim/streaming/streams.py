@@ -40,6 +40,7 @@ from vecsim import DIMS
 from vecsim.functions.vectors import all_finite_present, features_array
 from vecsim.operators import cluster, results, search
 from vecsim.sources.queries import with_validation
+from vecsim.sources.tables import read_table
 
 
 def read_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
@@ -57,6 +58,12 @@ def read_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
     return reader.parquet(folder)
 
 
+def read_table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Stream the table ``<data_dir>/<name>.parquet``, whether it is one file or a folder of files."""
+    # Written as a pattern, the path may lead to a file; a plain one must be a folder.
+    return read_stream(spark, f"{data_dir.rstrip('/')}/{{{name}.parquet}}", "*", schema=read_table(spark, data_dir, name).schema)
+
+
 def write_batch(df: DataFrame, folder: str, batch_id: int, key: str = "batch_id") -> None:
     """Write one micro-batch's rows as a new attempt below ``<folder>/<key>=<n>``, unless an attempt has finished."""
     if not finished_attempts(df.sparkSession, folder, key, str(batch_id)):
