@@ -11,6 +11,7 @@ from vecsim.plans import stream_queries
 #: Rows that each stream returns: three queries, one of them invalid, and two profiles, one of them delivered twice.
 ROWS = {
     "streaming_match_counts": {(1, 1), (2, 2), (3, 0)},
+    "streaming_profile_alerts": {(1, "a"), (2, "a"), (2, "b")},
 }
 
 

@@ -111,7 +111,7 @@ def streaming_profile_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches of streamed profile versions and the standing queries, each version reported once."""
     out = run_folder(spark, "streaming_profile_alerts")
     standing = _stored(valid_queries(raw_queries(spark, data_dir)), out, "standing_queries")
-    src = streams.read_stream(spark, data_dir, _file(PROFILES))
+    src = streams.read_table_stream(spark, data_dir, PROFILES)
     _drain(streams.alert_queries(src, standing, out, f"{out}/_checkpoint"))
     return streams.read_batches(spark, f"{out}/alerts", streams.ALERT_SCHEMA)
 
