@@ -13,6 +13,7 @@ ROWS = {
     "streaming_match_counts": {(1, 1), (2, 2), (3, 0)},
     "streaming_profile_alerts": {(1, "a"), (2, "a"), (2, "b")},
     "streaming_profile_upsert": {("a",), ("b",)},
+    "streaming_profile_assignment": {("a",), ("b",)},
 }
 
 
