@@ -14,6 +14,7 @@ ROWS = {
     "streaming_profile_alerts": {(1, "a"), (2, "a"), (2, "b")},
     "streaming_profile_upsert": {("a",), ("b",)},
     "streaming_profile_assignment": {("a",), ("b",)},
+    "streaming_query_search": {(1, "a"), (2, "a"), (2, "b")},
 }
 
 
