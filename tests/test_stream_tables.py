@@ -15,6 +15,7 @@ ROWS = {
     "streaming_profile_upsert": {("a",), ("b",)},
     "streaming_profile_assignment": {("a",), ("b",)},
     "streaming_query_search": {(1, "a"), (2, "a"), (2, "b")},
+    "streaming_query_validation": {(1, True), (2, True), (3, False)},
 }
 
 
