@@ -84,3 +84,11 @@ def test_box_search_in_two_dimensions_and_empty_chunked_batch(spark):
     assert want
     assert_same_rows(rows_of_spark(blocks.indexed_search(profiles, members, queries, dims=2)), want, rel=0, abs_=0)
     assert search.radius_join(profiles, queries.limit(0), dims=2, strategy="chunked").count() == 0
+
+
+def test_large_batch_of_queries_named_by_text(spark):
+    # Two parts of the batch, each above the rows that one bucket of numbers holds.
+    queries = spark.range(120_000).select(F.col("id").cast("string").alias("name"), F.array(F.col("id").cast("double")).alias("center"), F.lit(0.25).alias("radius"))
+    profiles = spark.createDataFrame([("a", [7.0]), ("b", [119_999.25]), ("c", [-1.0])], "node_id string, features array<double>")
+    found = search.radius_join(profiles, queries, dims=1, weighted=False, query_key="name", broadcast_max_queries=60_000)
+    assert {tuple(row) for row in found.collect()} == {("7", "a", 0.0), ("119999", "b", 0.25)}
