@@ -44,6 +44,21 @@ def test_only_asked_profiles_search(crowds):
     assert_same_rows(rows_of_spark(graph.knn_edges(crowds, 4, 3, sources=sources)), want, rel=1e-12)
 
 
+def test_leaves_grow_with_the_table(spark, monkeypatch):
+    """Otherwise the visits of every profile would grow with the number of profiles."""
+    asked = []
+
+    def grow(members, dims, leaf_rows):
+        asked.append(leaf_rows)
+        raise InterruptedError
+
+    monkeypatch.setattr(box_tree, "grow", grow)
+    for n in (1_000, 400_000):
+        with pytest.raises(InterruptedError):
+            knn_join.pruned_knn_edges(spark.range(n).select(F.col("id").cast("string").alias("node_id"), F.array(F.col("id").cast("double")).alias("features")), 5, 1)
+    assert asked == [2_000, 4_000]
+
+
 def test_far_leaves_are_never_compared(crowds):
     tree = box_tree.grow(crowds.withColumn("is_point", F.lit(True)), 3, leaf_rows=20)
     side = {r.node: r.lo[0] > 500 for r in tree.levels[-1].collect()}
