@@ -4,11 +4,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from rowcompare import assert_same_rows, rows_of_spark
+from test_plans import plan_of
 
 from vecsim.operators import box_tree, graph, knn_join, search
 from vecsim.plans.common import raw_queries, small_usable, usable
 from vecsim.plans.upkeep_jobs import graph_refresh_job
 from vecsim.sources import usable_profiles, valid_queries
+from vecsim.sources.sinks import stored
 
 SCHEMA = "node_id string, features array<double>"
 
@@ -67,6 +69,20 @@ def test_far_leaves_are_never_compared(crowds):
     assert all(side[v.node] == (v.features[0] > 500) for v in visits)
 
 
+def test_profiles_are_not_sent_to_the_leaves_they_visit(spark, crowds, monkeypatch):
+    """Leaves are read in place: only a short list of them is dealt out, whatever a profile has to visit."""
+    plans = {}
+
+    def noted(df, job, name):
+        plans[name] = plan_of(spark, df)
+        return stored(df, job, name)
+
+    monkeypatch.setattr(knn_join, "stored", noted)
+    knn_join.pruned_knn_edges(crowds, 5, 3, leaf_rows=20)
+    assert "Scan parquet" in plans["lists"]
+    assert "hashpartitioning" not in plans["lists"] and "features" not in plans["lists"]
+
+
 def test_leaves_are_bounded_and_boxes_hold_their_members(crowds):
     tree = box_tree.grow(crowds, 3, leaf_rows=12)
     leaves = {r.node: r for r in tree.levels[-1].collect()}
