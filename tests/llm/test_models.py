@@ -4,9 +4,11 @@ import math
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -167,6 +169,18 @@ def test_each_of_many_histories_is_learned_whatever_the_blocks(spark, monkeypatc
     assert again.keys() == scores.keys() and np.allclose([again[i] for i in scores], list(scores.values()), rtol=1e-4)
 
 
+def test_histories_are_counted_one_kind_at_a_time():
+    words = [" ".join(f"{i}w" for i in range(begin, begin + 1_000)) for begin in range(0, 600_000, 1_000)]
+    parts = maxent_lm.tokens_by_part(pa.chunked_array([words]))
+    tracemalloc.start()
+    entries = [int(counts.n.sum()) for counts in maxent_lm.block_counts(parts, np.ones(len(words), bool), 40)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert entries == [600_600] * 5
+    # Marked keys of all kinds alone would take 40 bytes a token, besides what sorting and counting need.
+    assert peak < 60 * 600_600
+
+
 def test_page_evidence_is_fused(spark):
     documents = spark.createDataFrame([("en", "the cat and the dog " * 20), ("de", "der hund und die katze " * 20), (None, "x"), ("fr", None)], "lang string, text string")
     english, german = "<html lang='en'><p>the dog and the cat</p>", "<html lang=\"de-AT\"><p>die katze und der hund</p>"

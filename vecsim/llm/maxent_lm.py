@@ -92,6 +92,11 @@ def bucket_bits(corpus_bytes: int) -> int:
 
 def history_features(tokens: Tokens, bits: int = BUCKET_BITS) -> list[np.ndarray]:
     """Buckets of each kind of feature for every token; history before a text's start counts as 0."""
+    return [history_feature(tokens, kind, bits) for kind in range(KINDS)]
+
+
+def history_feature(tokens: Tokens, kind: int, bits: int) -> np.ndarray:
+    """Buckets of one kind of feature for every token."""
     position = np.arange(len(tokens.words)) - np.repeat(tokens.starts, tokens.lengths)
 
     def back(values: np.ndarray, n: int) -> np.ndarray:
@@ -99,12 +104,13 @@ def history_features(tokens: Tokens, bits: int = BUCKET_BITS) -> list[np.ndarray
         shifted[position < n] = 0
         return shifted
 
-    one, two = back(tokens.words, 1), back(tokens.words, 2)
-    classes = [back(tokens.classes, n).astype(np.uint64) for n in (1, 2, 3, 4)]
-    size = np.uint64(CLASSES)
-    kinds = [one, two, (classes[0] * size + classes[1]) * size + classes[2], classes[2] * size + classes[3]]
-    shift = np.uint64(64 - bits)
-    return [mixed(k * np.uint64(0x9E3779B97F4A7C15) + np.uint64(i + 1)) >> shift for i, k in enumerate(kinds)]
+    if kind < 2:
+        history = back(tokens.words, kind + 1)
+    else:
+        history = np.zeros(len(tokens.words), np.uint64)
+        for n in ((1, 2, 3), (3, 4))[kind - 2]:
+            history = history * np.uint64(CLASSES) + back(tokens.classes, n).astype(np.uint64)
+    return mixed(history * np.uint64(0x9E3779B97F4A7C15) + np.uint64(kind + 1)) >> np.uint64(64 - bits)
 
 
 @dataclass
@@ -149,8 +155,21 @@ def added(parts: list[Counts]) -> Counts:
 
 def marked_keys(tokens: Tokens, used: np.ndarray, bits: int = BUCKET_BITS) -> list[np.ndarray]:
     """For each kind of history, every token's key with its training mark as the lowest bit."""
-    own = tokens.classes.astype(np.uint64)
-    return [(b * np.uint64(CLASSES) + own) << np.uint64(1) | used.astype(np.uint64) for b in history_features(tokens, bits)]
+    return [marked(history_keys(tokens, kind, bits), used) for kind in range(KINDS)]
+
+
+def marked(keys: np.ndarray, used: np.ndarray) -> np.ndarray:
+    keys <<= np.uint64(1)
+    keys |= used.astype(np.uint64)
+    return keys
+
+
+def history_keys(tokens: Tokens, kind: int, bits: int) -> np.ndarray:
+    """Every token's history of one kind and its own class as a key of counts."""
+    keys = history_feature(tokens, kind, bits)
+    keys *= np.uint64(CLASSES)
+    keys += tokens.classes.astype(np.uint64)
+    return keys
 
 
 def word_keys(tokens: Tokens) -> np.ndarray:
@@ -160,10 +179,12 @@ def word_keys(tokens: Tokens) -> np.ndarray:
 
 def counted(marked: list[np.ndarray]) -> Counts:
     """Training counts of all keys, also of those that only other texts hold."""
-    marked = np.sort(np.concatenate(marked))
-    keys = marked >> np.uint64(1)
-    first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-    return Counts(keys[first], np.add.reduceat((marked & np.uint64(1)).astype(np.int64), first))
+    marked = np.concatenate(marked)
+    marked.sort()
+    used = (marked & np.uint64(1)).astype(np.uint8)
+    marked >>= np.uint64(1)
+    first = np.flatnonzero(np.append(True, marked[1:] != marked[:-1])[:len(marked)])
+    return Counts(marked[first], np.add.reduceat(used, first, dtype=np.int64))
 
 
 def packed(counts: Counts) -> bytes:
@@ -209,10 +230,10 @@ def count_group(n: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Weights:
-    """Trained weights of one kind of history: each ascending bucket's total count and first entry, and the entries' classes and weights."""
+    """Trained weights of one kind of history: each ascending bucket's group by count and first entry, and the entries' classes and weights."""
 
     buckets: np.ndarray
-    total: np.ndarray
+    group: np.ndarray
     first: np.ndarray
     classes: np.ndarray
     weight: np.ndarray
@@ -247,13 +268,13 @@ def fitted(counts: Counts, shares: np.ndarray) -> Weights:
     classes = (counts.keys & np.uint64(CLASSES - 1)).astype(np.uint8)
     buckets = counts.keys // np.uint64(CLASSES)
     first = np.append(np.flatnonzero(np.diff(buckets, prepend=~buckets[:1])), len(buckets))
-    buckets, weight, total = buckets[first[:-1]], np.zeros(len(buckets), np.float32), np.zeros(len(first) - 1, np.int64)
-    for begin in range(0, len(total), FIT_HISTORIES):
+    buckets, weight, group = buckets[first[:-1]], np.zeros(len(buckets), np.float32), np.zeros(len(first) - 1, np.uint8)
+    for begin in range(0, len(group), FIT_HISTORIES):
         cuts = first[begin:begin + FIT_HISTORIES + 1]
         own = slice(cuts[0], cuts[-1])
-        total[begin:begin + FIT_HISTORIES] = np.add.reduceat(counts.n[own], cuts[:-1] - cuts[0])
+        group[begin:begin + FIT_HISTORIES] = count_group(np.add.reduceat(counts.n[own], cuts[:-1] - cuts[0]))
         weight[own] = _descended(counts.n[own], shares[classes[own]].astype(np.float32), cuts - cuts[0])
-    return Weights(buckets, total, first, classes, weight)
+    return Weights(buckets, group, first, classes, weight)
 
 
 def _descended(n: np.ndarray, share: np.ndarray, cuts: np.ndarray) -> np.ndarray:
@@ -275,7 +296,7 @@ def _descended(n: np.ndarray, share: np.ndarray, cuts: np.ndarray) -> np.ndarray
 
 
 def evidence(known: Weights, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per distinct known bucket the weight of every class and the total count, then a row of zeros for unknown ones; and each token's row."""
+    """Per distinct known bucket the weight of every class and the group by count, then a row of zeros for unknown ones; and each token's row."""
     place = known.places(buckets)
     asked = np.zeros(len(known.buckets) + 1, bool)
     asked[place] = True
@@ -283,19 +304,19 @@ def evidence(known: Weights, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     row = np.cumsum(asked) - 1
     held = np.flatnonzero(asked)
     row[-1] = len(held)
-    rows, total = np.zeros((len(held) + 1, CLASSES), np.float32), np.append(known.total[held], 0)
+    rows, group = np.zeros((len(held) + 1, CLASSES), np.float32), np.append(known.group[held], np.uint8(0))
     low, many = known.first[held], known.first[held + 1] - known.first[held]
     entries = np.arange(many.sum()) + np.repeat(low - np.cumsum(many) + many, many)
     rows[np.repeat(np.arange(len(held)), many), known.classes[entries]] = known.weight[entries]
-    return rows, total, row[place]
+    return rows, group, row[place]
 
 
 def class_logits(scales: np.ndarray, shares: np.ndarray, known: list[Weights], features: list[np.ndarray]) -> Iterator[np.ndarray]:
     """Unnormalised log-probability of every class for each batch of tokens, up to ``LOGIT_LIMIT``."""
     kinds = []
     for scale, weights, buckets in zip(scales, known, features, strict=True):
-        rows, total, inverse = evidence(weights, buckets)
-        rows *= scale[count_group(total)].astype(np.float32)[:, None]
+        rows, group, inverse = evidence(weights, buckets)
+        rows *= scale[group].astype(np.float32)[:, None]
         kinds.append((rows, inverse))
     start = np.log(shares).astype(np.float32)
     for begin in range(0, len(features[0]), BATCH_TOKENS):
@@ -318,7 +339,6 @@ def chosen_log_probabilities(scales: np.ndarray, shares: np.ndarray, known: list
 def descend(scales: np.ndarray, shares: np.ndarray, known: list[Weights], tokens: Tokens) -> None:
     """Steps of the scales over texts that the weights were not trained on, one for each batch of tokens, in place."""
     found = [evidence(weights, buckets) for weights, buckets in zip(known, history_features(tokens), strict=True)]
-    found = [(rows, count_group(total), inverse) for rows, total, inverse in found]
     ones, start = np.ones(CLASSES, np.float32), np.log(shares).astype(np.float32)
     for begin in range(0, len(tokens.words), BATCH_TOKENS):
         own = tokens.classes[begin:begin + BATCH_TOKENS]
@@ -366,14 +386,25 @@ def fit_scales(training: DataFrame, shares: np.ndarray) -> np.ndarray:
     return np.array(sums[1:]).reshape(KINDS, SIZES) / sums[0] if sums[0] else np.full((KINDS, SIZES), 1 / KINDS)
 
 
-def block_counts(texts: list[str], training: np.ndarray, bits: int) -> list[Counts]:
-    """Training counts of all histories, by kind, and then of all words that the texts hold."""
-    marked = []
-    for part in batches_of_text(texts, PART_CHARS):
-        tokens = tokens_of(texts[part])
-        used = np.repeat(training[part], tokens.lengths)
-        marked.append([*marked_keys(tokens, used, bits), word_keys(tokens) << np.uint64(1) | used.astype(np.uint64)])
-    return [counted([keys.pop(0) for keys in marked]) for _ in range(KINDS + 1)]
+def tokens_by_part(texts: pa.ChunkedArray) -> list[Tokens]:
+    """Tokens of all texts, cut a part at a time, with classes in single bytes."""
+    parts = []
+    size = pc.cumulative_sum(pc.binary_length(texts).cast(pa.int64())).to_numpy() // PART_CHARS
+    cuts = np.flatnonzero(np.diff(size, prepend=-1, append=-1))
+    for begin, end in zip(cuts[:-1], cuts[1:], strict=True):
+        tokens = tokens_of(texts[begin:end].to_pylist())
+        tokens.classes = tokens.classes.astype(np.uint8)
+        parts.append(tokens)
+    return parts
+
+
+def block_counts(parts: list[Tokens], training: np.ndarray, bits: int) -> Iterator[Counts]:
+    """Training counts of all histories, one kind after the other, and then of all words that the texts hold."""
+    cuts = np.cumsum([0, *(len(tokens.lengths) for tokens in parts)])
+    used = [np.repeat(training[a:b], tokens.lengths) for a, b, tokens in zip(cuts[:-1], cuts[1:], parts, strict=True)]
+    for kind in range(KINDS + 1):
+        yield counted([marked(word_keys(tokens) if kind == WORDS else history_keys(tokens, kind, bits), own)
+                       for tokens, own in zip(parts, used, strict=True)])
 
 
 def blocks_of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -407,7 +438,7 @@ def _write_blocks(ranges: int, bits: int):
                 writer.write_table(documents.combine_chunks())
             rows = [(None, None, sink.getvalue().to_pybytes())]
             training = documents.column("training").to_numpy()
-            for kind, found in enumerate(block_counts(documents.column("text").to_pylist(), training, bits)):
+            for kind, found in enumerate(block_counts(tokens_by_part(documents.column("text")), training, bits)):
                 place = _range_of(found.keys, ranges, BUCKET_BITS if kind == WORDS else bits)
                 cuts = np.flatnonzero(np.diff(place, prepend=-1, append=-1))
                 rows += [(kind, int(place[a]), packed(Counts(found.keys[a:b], found.n[a:b]))) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
@@ -447,12 +478,13 @@ def _score(shared, bits: int):
                 documents = pa.ipc.open_stream(row["content"]).read_all()
             else:
                 answers[row["kind"]].append(row["content"])
-        texts, out = documents.column("text").to_pylist(), []
-        asked = block_counts(texts, documents.column("training").to_numpy(), bits)
-        words, shares = answered(asked.pop(), answers.pop()), class_total / class_total.sum()
-        known = [fitted(answered(asked.pop(0), answers.pop(0)), shares) for _ in range(KINDS)]
-        for part in batches_of_text(texts, PART_CHARS):
-            tokens = tokens_of(texts[part])
+        parts, out = tokens_by_part(documents.column("text")), []
+        documents, shares = documents.select(["doc_id", "training"]), class_total / class_total.sum()
+        # One kind at a time, so that only its trained weights stay in memory.
+        asked = block_counts(parts, documents.column("training").to_numpy(), bits)
+        known = [fitted(answered(next(asked), answers.pop(0)), shares) for _ in range(KINDS)]
+        words = answered(next(asked), answers.pop())
+        for tokens in parts:
             count = words.each(word_keys(tokens))
             base = np.log10((count + 1) / (all_tokens + all_words + 1))
             chosen = chosen_log_probabilities(scales, shares, known, tokens, bits)
