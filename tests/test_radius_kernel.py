@@ -1,10 +1,14 @@
 """The radius kernel finds exactly the pairs within reach, in little memory."""
 
 import tracemalloc
+from collections import defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from vecsim.operators import kernels
 from vecsim.operators.kernels import make_radius_pieces
 
 
@@ -48,3 +52,24 @@ def test_memory_does_not_grow_with_the_pairs():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 40e6
+
+
+@pytest.mark.parametrize("weighted", [True, False])
+def test_nearest_search_returns_no_more_than_each_querys_closest(weighted, monkeypatch):
+    monkeypatch.setattr(kernels, "PIECE", 500)
+    rng = np.random.default_rng(6)
+    # Coarse coordinates, so that many distances are equal.
+    X = rng.integers(0, 3, (4_000, 4)).astype(float)
+    A, W, R = rng.integers(0, 3, (30, 4)).astype(float), rng.integers(0, 3, (30, 4)).astype(float), rng.choice([-1.0, 0.0, 1.0, 2.0], 30)
+    names = [f"n{i}" for i in rng.permutation(len(X))]
+    queries = [SimpleNamespace(value=(np.arange(a, b), A[a:b], W[a:b], R[a:b])) for a, b in ((0, 20), (20, 30))]
+    batches = [pa.record_batch({"node_id": names[i:i + 700], "features": X[i:i + 700].tolist()}) for i in range(0, len(X), 700)]
+    found = [r for b in kernels.make_nearest_map_kernel(4, weighted, queries, 5)(iter(batches)) for r in b.to_pylist()]
+    want = defaultdict(list)
+    for (i, j), distance in _plain(X, A, W, R, weighted).items():
+        want[j].append((distance, names[i]))
+    got = defaultdict(list)
+    for row in found:
+        got[row["query_id"]].append((row["distance"], row["node_id"]))
+    assert {q: sorted(m) for q, m in got.items()} == {q: sorted(m)[:5] for q, m in want.items()}
+    assert max(map(len, want.values())) > 100
