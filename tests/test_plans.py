@@ -17,7 +17,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from vecsim.operators import blocked, cluster, graph, kernels, results, search
+from vecsim.operators import blocked, cluster, graph, kernels, pca, results, search
 from vecsim.plans.common import raw_queries, usable
 from vecsim.sources import valid_queries, write_table
 
@@ -38,6 +38,11 @@ def stored_profiles(spark, data_dir):
     return spark.read.parquet(write_table(usable(spark, data_dir), folder, "profiles"))
 
 
+def test_checked_search_measures_candidates_in_the_scan(spark, stored_profiles, data_dir):
+    found = pca.checked_reduced_search(stored_profiles, raw_queries(spark, data_dir), pca.fit_pca(stored_profiles, 10))
+    assert "Join" not in plan_of(spark, found)
+
+
 def test_top_k_uses_group_limit(spark, stored_profiles, data_dir):
     m = search.exact_matches(stored_profiles, raw_queries(spark, data_dir))
     assert "WindowGroupLimit" in plan_of(spark, results.top_matches(m, 10))
