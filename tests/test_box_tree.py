@@ -39,6 +39,22 @@ def test_pruned_neighbours_equal_brute_force(crowds, k, leaf_rows):
     assert_same_rows(rows_of_spark(got), brute_force([tuple(r) for r in crowds.collect()], k), rel=1e-12)
 
 
+@pytest.mark.parametrize("tiles", [1, 7])
+def test_all_pairs_and_their_ranking_equal_brute_force(crowds, tiles):
+    rows = [tuple(r) for r in crowds.collect()]
+    pairs = rows_of_spark(graph.pairwise_distances(crowds, 3, tiles))
+    assert_same_rows(pairs, [(src, dst, d) for src, _, dst, d in brute_force(rows, len(rows))] + [(src, src, 0.0) for src, _ in rows], rel=1e-12)
+    few = graph.pairwise_distances(crowds, 3, tiles, nearest=4)
+    assert few.count() <= len(rows) * 5 * tiles
+    assert_same_rows(rows_of_spark(graph.rank_neighbors(few.where("src <> dst"), 4)), brute_force(rows, 4), rel=1e-12)
+
+
+def test_all_pairs_shuffle_profiles_once(spark, crowds):
+    """Otherwise each profile would be sent to every other block."""
+    assert "CartesianProduct" in plan_of(spark, graph.pairwise_distances(crowds, 3, 7))
+    assert "Generate" not in plan_of(spark, graph.pairwise_distances(crowds, 3, 7))
+
+
 def test_only_asked_profiles_search(crowds):
     sources = crowds.where("node_id in ('p0001', 'p0320', 'p0340')").select("node_id")
     want = [r for r in brute_force([tuple(r) for r in crowds.collect()], 4) if r[0] in ("p0001", "p0320", "p0340")]
